@@ -35,6 +35,10 @@ def money_sum(c: str | Column) -> Column:
     return F.sum(money(c))
 
 
+def zero_money() -> Column:
+    return F.lit(0).cast(MONEY)
+
+
 def to_double(c: str | Column) -> Column:
     return col(c).cast("double")
 

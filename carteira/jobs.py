@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carteira.plans import approx, kpis, portfolio, quality, runs, stages
-from carteira.sources import claim_feed, tables
+from carteira.session import new_work_dir
 from carteira.sources.tables import read_portfolio, read_table
 
 
@@ -115,3 +115,194 @@ def policy_payment_age(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def premiums_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.premiums_by_customer(read_table(spark, data_dir, "policies"))
+
+
+# ------------------------------------------------------------- further analyses
+
+
+def claims_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+    return portfolio.claims_by_cause(read_table(spark, data_dir, "claims"))
+
+
+def loss_ratio_by_line_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = read_portfolio(spark, data_dir)
+    return portfolio.loss_ratio_by_line_state(p.policies, p.claims, p.policyholders)
+
+
+def monthly_claims_trend_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = read_portfolio(spark, data_dir)
+    return portfolio.monthly_claims_trend_by_line(p.claims, p.policies)
+
+
+def state_risk_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = read_portfolio(spark, data_dir)
+    return portfolio.state_risk_leaders(p.policyholders, p.policies, p.claims)
+
+
+def risk_quartile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = read_portfolio(spark, data_dir)
+    return portfolio.risk_quartile_summary(p.policyholders, p.policies, p.claims, p.premium_payments)
+
+
+def lapse_exposure_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = read_portfolio(spark, data_dir)
+    return portfolio.lapse_exposure_by_line(p.policies, p.premium_payments)
+
+
+def customer_portfolio_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = read_portfolio(spark, data_dir)
+    summary = portfolio.customer_portfolio_summary(p.policyholders, p.policies, p.claims, p.premium_payments)
+    return runs.write_result(spark, summary, "customer_portfolio_summary")
+
+
+def segment_ltv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = read_portfolio(spark, data_dir)
+    return portfolio.segment_ltv_summary(p.policyholders, p.policies)
+
+
+def monthly_payment_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return portfolio.monthly_payment_status(read_table(spark, data_dir, "premium_payments"))
+
+
+def default_rate_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = read_portfolio(spark, data_dir)
+    return portfolio.default_rate_by_state(p.policyholders, p.policies, p.premium_payments)
+
+
+def claims_by_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = read_portfolio(spark, data_dir)
+    return portfolio.claims_by_risk_score(p.policyholders, p.policies, p.claims)
+
+
+def policy_start_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return portfolio.policy_start_cohorts(read_table(spark, data_dir, "policies"))
+
+
+def late_claims_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return portfolio.late_claims_by_month(read_table(spark, data_dir, "claims"))
+
+
+def lines_without_active_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = read_portfolio(spark, data_dir)
+    return portfolio.lines_without_active_premium(p.policies, p.claims)
+
+
+def expired_active_policies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return portfolio.expired_active_policies(read_table(spark, data_dir, "policies"))
+
+
+def unbilled_active_policies(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = read_portfolio(spark, data_dir)
+    return portfolio.unbilled_active_policies(p.policies, p.premium_payments)
+
+
+def claims_outside_policy_term(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = read_portfolio(spark, data_dir)
+    return portfolio.claims_outside_policy_term(p.claims, p.policies)
+
+
+def payments_outside_policy_term(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = read_portfolio(spark, data_dir)
+    return portfolio.payments_outside_policy_term(p.premium_payments, p.policies)
+
+
+# ------------------------------------------------------------- data quality
+
+
+def orphan_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = read_portfolio(spark, data_dir)
+    return quality.orphan_claims(p.claims, p.policies)
+
+
+def orphan_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = read_portfolio(spark, data_dir)
+    return quality.orphan_payments(p.premium_payments, p.policies)
+
+
+def orphan_policies(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = read_portfolio(spark, data_dir)
+    return quality.orphan_policies(p.policies, p.policyholders)
+
+
+def claims_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    deduped = quality.distinct_rows(read_table(spark, data_dir, "claims"))
+    return runs.write_result(spark, deduped, "claims_dedup")
+
+
+def payments_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    deduped = quality.distinct_rows(read_table(spark, data_dir, "premium_payments"))
+    return runs.write_result(spark, deduped, "payments_dedup")
+
+
+def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = read_portfolio(spark, data_dir)
+    return quality.duplicate_deliveries(p.claims, p.premium_payments)
+
+
+def label_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.label_conformance(read_portfolio(spark, data_dir).tables())
+
+
+def policy_term_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.policy_term_check(read_table(spark, data_dir, "policies"))
+
+
+def paid_amount_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.paid_amount_consistency(read_table(spark, data_dir, "claims"))
+
+
+def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.null_profile(read_portfolio(spark, data_dir).tables())
+
+
+# ------------------------------------------------------------- approximate figures
+
+
+def approx_distinct_policies_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_policies_by_line(read_table(spark, data_dir, "policies"))
+
+
+def approx_billed_policies_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_billed_policies_by_month(read_table(spark, data_dir, "premium_payments"))
+
+
+def approx_ltv_quantiles_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = read_portfolio(spark, data_dir)
+    return approx.approx_ltv_quantiles_by_segment(p.policyholders, p.policies)
+
+
+def approx_claimed_quantiles_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_claimed_quantiles_by_cause(read_table(spark, data_dir, "claims"))
+
+
+# ------------------------------------------------------------- feed, files and runs
+
+
+def claim_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the claims feed; write loaded claims and quarantined lines; return the loaded."""
+    out = runs.claim_feed_ingest(spark, read_table(spark, data_dir, "claim_feed"))
+    return out["loaded"]
+
+
+def claim_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the claims feed; write loaded claims and quarantined lines; return the rejected."""
+    out = runs.claim_feed_ingest(spark, read_table(spark, data_dir, "claim_feed"))
+    return out["quarantine"]
+
+
+def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    tabs = read_portfolio(spark, data_dir).tables()
+    tabs["claim_feed"] = read_table(spark, data_dir, "claim_feed")
+    return runs.table_row_counts(tabs)
+
+
+def portfolio_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.portfolio_csv_export(read_portfolio(spark, data_dir), new_work_dir(spark, "csv-export"))
+
+
+def portfolio_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.portfolio_reports_run(spark, read_portfolio(spark, data_dir), new_work_dir(spark, "reports"))
+
+
+def portfolio_analyses_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.portfolio_analyses_run(spark, read_portfolio(spark, data_dir), new_work_dir(spark, "analyses"))

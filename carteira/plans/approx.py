@@ -1 +1,65 @@
-"""placeholder"""
+"""Approximate counts and quantiles, cheap enough to run on every load.
+
+Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``) and quantiles use
+mergeable quantile summaries (``percentile_approx``). Both aggregate partially in every
+task and merge small sketches after the shuffle, so a group holding most rows costs no
+more than any other, and memory per group is fixed rather than growing with the rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from carteira.functions import columns as C
+from carteira.plans import kpis, stages
+
+# Relative standard deviation of the distinct-count sketches: 1%, so an estimate is
+# within 5% of the exact count with overwhelming probability.
+DISTINCT_RSD = 0.01
+# Accuracy of the quantile summaries: rank error at most rows / 10,000.
+QUANTILE_ACCURACY = 10_000
+
+
+def approx_distinct_policies_by_line(policies: DataFrame) -> DataFrame:
+    """Estimated distinct active policies per line."""
+    return (
+        stages.active_policies(policies)
+        .groupBy("line")
+        .agg(F.approx_count_distinct("policy_id", DISTINCT_RSD).cast("double").alias("approx_policy_count"))
+    )
+
+
+def approx_billed_policies_by_month(payments: DataFrame) -> DataFrame:
+    """Estimated distinct billed policies per due month."""
+    return payments.groupBy(C.month_start("due_date").alias("month")).agg(
+        F.approx_count_distinct("policy_id", DISTINCT_RSD).cast("double").alias("approx_policies")
+    )
+
+
+def approx_ltv_quantiles_by_segment(policyholders: DataFrame, policies: DataFrame) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of customer lifetime value per segment."""
+    revenue = kpis.customer_revenue(policyholders, policies).where(F.col("revenue").isNotNull())
+    q = F.percentile_approx(C.to_double("revenue"), [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
+    return (
+        revenue.groupBy("segment")
+        .agg(F.count(F.lit(1)).alias("customers"), q.alias("_q"))
+        .select(
+            "segment",
+            "customers",
+            F.col("_q")[0].alias("ltv_p50"),
+            F.col("_q")[1].alias("ltv_p90"),
+            F.col("_q")[2].alias("ltv_p99"),
+        )
+    )
+
+
+def approx_claimed_quantiles_by_cause(claims: DataFrame) -> DataFrame:
+    """Approximate median and 95th percentile of claimed amount per cause of loss."""
+    q = F.percentile_approx("claimed_amount", [0.5, 0.95], QUANTILE_ACCURACY)
+    return (
+        claims.where(F.col("claimed_amount").isNotNull())
+        .groupBy("cause")
+        .agg(F.count(F.lit(1)).alias("claims"), q.alias("_q"))
+        .select("cause", "claims", F.col("_q")[0].alias("claimed_p50"), F.col("_q")[1].alias("claimed_p95"))
+    )

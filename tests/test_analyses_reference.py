@@ -1,43 +1,36 @@
-"""Each analysis and stage against its reference SQL, on sf0.01 and on the odd tables
-(nulls, label variants, repeated deliveries, unknown keys)."""
+"""Each job that has reference SQL, against DuckDB running that SQL over the same tables:
+sf0.01, and the odd tables (nulls, label variants, repeated deliveries, unknown keys).
+
+A reference statement that ends with a top-level ORDER BY makes the order part of the
+answer; its sort keys are total, so rows are compared in order.
+"""
+
+import re
 
 import pytest
 
 from carteira import jobs
+from carteira.plans.reference import reference_names, reference_sql
 from compare import assert_matches_reference
 
-# name -> whether the result order is part of the answer
-ANALYSES = {
-    "loss_ratio_by_line": True,
-    "premiums_by_line": False,
-    "paid_claims_by_line": False,
-    "claims_by_customer": False,
-    "defaults_by_customer": False,
-    "customer_risk_profile": False,
-    "customer_risk_ranking": True,
-    "customer_risk_ranking_all": True,
-    "customer_risk_report": True,
-    "monthly_paid_claims": False,
-    "monthly_claims_trend": True,
-    "monthly_claims_report": True,
-    "payment_recency": False,
-    "policy_payment_age": False,
-    "lapse_risk": True,
-    "lapse_risk_report": True,
-    "premiums_by_customer": False,
-    "customer_ltv": True,
-    "customer_ltv_all": True,
-    "customer_ltv_report": True,
-}
-
-
-@pytest.mark.parametrize("name", sorted(ANALYSES))
+NAMES = [n for n in reference_names() if hasattr(jobs, n)]
+
+
+def is_ordered(name: str) -> bool:
+    return re.search(r"(?m)^ORDER BY", reference_sql(name)) is not None
+
+
+def test_every_reference_has_a_job():
+    assert set(reference_names()) <= {n for n in dir(jobs) if not n.startswith("_")}
+
+
+@pytest.mark.parametrize("name", NAMES)
 def test_matches_reference_sf001(spark, sf001, name):
     df = getattr(jobs, name)(spark, sf001)
-    assert_matches_reference(df, sf001, name, ordered=ANALYSES[name])
+    assert_matches_reference(df, sf001, name, ordered=is_ordered(name))
 
 
-@pytest.mark.parametrize("name", sorted(ANALYSES))
+@pytest.mark.parametrize("name", NAMES)
 def test_matches_reference_odd(spark, odd_dir, name):
     df = getattr(jobs, name)(spark, odd_dir)
-    assert_matches_reference(df, odd_dir, name, ordered=ANALYSES[name])
+    assert_matches_reference(df, odd_dir, name, ordered=is_ordered(name))
