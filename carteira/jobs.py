@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carteira.plans import approx, kpis, portfolio, quality, runs, stages
+from carteira.plans import approx, generate, kpis, portfolio, quality, runs, stages
 from carteira.session import new_work_dir
 from carteira.sources.tables import read_portfolio, read_table
 
@@ -306,3 +306,15 @@ def portfolio_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def portfolio_analyses_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.portfolio_analyses_run(spark, read_portfolio(spark, data_dir), new_work_dir(spark, "analyses"))
+
+
+def generate_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generate a synthetic portfolio as large as the given one, write it, and count it."""
+    p = read_portfolio(spark, data_dir)
+    sizes = {name: df.count() for name, df in p.tables().items()}
+    generated = generate.generate_portfolio(
+        spark, sizes["policyholders"], sizes["policies"], sizes["claims"], sizes["premium_payments"]
+    )
+    out = new_work_dir(spark, "generated")
+    written = {name: runs.write_table(df, f"{out}/{name}") for name, df in generated.items()}
+    return runs.table_row_counts(written)

@@ -67,3 +67,20 @@ def read_source_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
         F.col(f"`{h}`").cast(f.dataType).alias(f.name) for h, f in zip(headers, fields) if h in present
     ]
     return raw.select(*selected)
+
+
+def read_source_portfolio(spark: SparkSession, folder: str, register: bool = True) -> dict[str, DataFrame]:
+    """Load the four tables of a source-system export: ``clientes``, ``apolices``,
+    ``sinistros`` and ``pagamentos`` CSV files (or folders of them) under ``folder``.
+
+    Returns the tables under this engine's names and column names, with declared types;
+    with ``register`` they are also made queryable by name in Spark SQL.
+    """
+    base = folder.rstrip("/")
+    tables = {}
+    for table in schemas.PORTFOLIO_TABLES:
+        path = f"{base}/{schemas.SOURCE_FILE_NAMES[table]}*"
+        tables[table] = read_source_csv(spark, path, table)
+        if register:
+            tables[table].createOrReplaceTempView(table)
+    return tables
