@@ -69,12 +69,17 @@ def safe_ratio(numerator: str | Column, denominator: str | Column) -> Column:
 
 
 def is_label(c: str | Column, label: str) -> Column:
-    """Exact label match: case, blanks and accent form all count; NULL never matches."""
-    return F.coalesce(col(c) == F.lit(label), F.lit(False))
+    """Exact label match: case, blanks and accent form all count.
+
+    A plain equality, so that filters on it reach the Parquet scan; for a NULL label it is
+    NULL, which filters and ``when`` treat as no match.
+    """
+    return col(c) == F.lit(label)
 
 
 def is_any_label(c: str | Column, labels: Sequence[str]) -> Column:
-    return F.coalesce(col(c).isin(*labels), F.lit(False))
+    """Exact match of any of ``labels`` (NULL for a NULL label, i.e. no match)."""
+    return col(c).isin(*labels)
 
 
 def count_where(condition: Column) -> Column:

@@ -67,7 +67,7 @@ def label_conformance(tables: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for (table, column), labels in schemas.KNOWN_LABELS.items():
         df = tables[table]
-        odd = df.where(~C.is_any_label(column, labels))
+        odd = df.where(F.col(column).isNull() | ~C.is_any_label(column, labels))
         parts.append(
             odd.groupBy(F.col(column).alias("value"))
             .agg(F.count(F.lit(1)).alias("row_count"))
