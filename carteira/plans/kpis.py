@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from carteira.functions import columns as C
 from carteira.operators import ordered
 from carteira.plans import stages
+from carteira.session import materialize
 
 # ---------------------------------------------------------------- loss ratio
 
@@ -55,7 +56,7 @@ SCORE_ORDER = [("risk_score", True)]
 def _ranked_holders(
     policyholders: DataFrame, policies: DataFrame, claims: DataFrame, payments: DataFrame, state_rank: bool
 ) -> DataFrame:
-    profile = stages.customer_risk_profile_exact(policyholders, policies, claims, payments)
+    profile = materialize(stages.customer_risk_profile_exact(policyholders, policies, claims, payments))
     ranked = ordered.value_rank(profile, RISK_ORDER, name="risk_rank")
     if state_rank:
         ranked = ordered.value_rank(ranked, SCORE_ORDER, partition_by=["state"], name="state_risk_rank")
@@ -183,8 +184,8 @@ def lapsing_policies(policies: DataFrame, payments: DataFrame, as_of=None) -> Da
 
 def lapse_risk(policies: DataFrame, payments: DataFrame, as_of=None) -> DataFrame:
     """Lapse-risk policies with the running premium at risk per line, stalest first."""
-    lapsing = lapsing_policies(policies, payments, as_of).withColumn(
-        "_premium", C.money("annual_premium")
+    lapsing = materialize(
+        lapsing_policies(policies, payments, as_of).withColumn("_premium", C.money("annual_premium"))
     )
     with_total = ordered.running_sum(
         lapsing,
@@ -237,7 +238,7 @@ def customer_ltv(policyholders: DataFrame, policies: DataFrame, limit: int | Non
     """Lifetime value and average ticket per customer against the customer's segment:
     segment mean, distance from it and percentile. Segment figures use every qualifying
     customer; ``limit`` cuts the ordered result (``None`` keeps every row)."""
-    revenue = customer_revenue(policyholders, policies)
+    revenue = materialize(customer_revenue(policyholders, policies))
     segment_stats = (
         revenue.groupBy("segment")
         .agg(F.sum("revenue").alias("_seg_sum"), F.count("revenue").alias("_seg_n"))

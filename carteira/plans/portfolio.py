@@ -17,6 +17,7 @@ from carteira import schemas
 from carteira.functions import columns as C
 from carteira.operators import ordered, skew
 from carteira.plans import kpis, stages
+from carteira.session import materialize
 
 
 def claims_by_cause(claims: DataFrame) -> DataFrame:
@@ -127,7 +128,7 @@ def risk_quartile_summary(
     policyholders: DataFrame, policies: DataFrame, claims: DataFrame, payments: DataFrame
 ) -> DataFrame:
     """Size, score range, claims and defaults of each risk quartile of all holders."""
-    profile = stages.customer_risk_profile_exact(policyholders, policies, claims, payments)
+    profile = materialize(stages.customer_risk_profile_exact(policyholders, policies, claims, payments))
     tiled = ordered.ntile_total_order(profile, 4, kpis.SCORE_ORDER, "customer_id", name="risk_quartile")
     return (
         tiled.groupBy("risk_quartile")

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and shuffle sizes from
 # runtime statistics (it is what turns a small join side into a broadcast after measuring
@@ -70,3 +70,14 @@ def _join(root: str, *parts: str) -> str:
     if "://" in root:
         return "/".join([root.rstrip("/"), *parts])
     return os.path.join(root, *parts)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and continue from the files.
+
+    Used for an intermediate table that several later branches read (ranks, tiles and
+    their join-backs): without it every branch would recompute the table from the base
+    tables. A reliable checkpoint survives the loss of executors, unlike a cached copy.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
