@@ -318,3 +318,12 @@ def generate_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_work_dir(spark, "generated")
     written = {name: runs.write_table(df, f"{out}/{name}") for name, df in generated.items()}
     return runs.table_row_counts(written)
+
+
+def loss_ratio_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = read_portfolio(spark, data_dir)
+    return portfolio.loss_ratio_by_segment(p.policies, p.claims, p.policyholders)
+
+
+def resolution_days_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+    return portfolio.resolution_days_by_cause(read_table(spark, data_dir, "claims"))

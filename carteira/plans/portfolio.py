@@ -53,30 +53,33 @@ def policies_with_state(policies: DataFrame, policyholders: DataFrame) -> DataFr
 
 def loss_ratio_by_line_state(policies: DataFrame, claims: DataFrame, policyholders: DataFrame) -> DataFrame:
     """Loss ratio per line and holder state, with the per-line loss ratio's populations:
-    active premium against paid claims on policies of any status."""
-    located = policies_with_state(policies, policyholders)
-    premium = (
-        stages.active_policies(located)
-        .groupBy("line", "state")
-        .agg(F.count("policy_id").alias("policy_count"), C.money_sum("annual_premium").alias("premium"))
-    )
-    paid = (
-        stages.claims_per_policy(stages.paid_claims(claims))
-        .join(located.select("policy_id", "line", "state"), "policy_id")
-        .groupBy("line", "state")
-        .agg(F.sum("claim_count").alias("_claims"), F.sum("paid").alias("paid"))
-        .select(F.col("line").alias("_pline"), F.col("state").alias("_pstate"), "_claims", "paid")
+    active premium against paid claims on policies of any status.
+
+    One pass over the policies: paid claims are first reduced to one row per policy and
+    attached to it, the holder's state is attached through a split join, and one grouping
+    by (line, state) sums the active premium and the paid claims together. Claims count only
+    for a non-NULL line and state, as they would in a join on both.
+    """
+    paid = stages.claims_per_policy(stages.paid_claims(claims))
+    per_policy = policies.select("policy_id", "customer_id", "line", "status", "annual_premium").join(
+        paid, "policy_id", "left"
     )
-    joined = premium.join(
-        paid, (premium["line"] == paid["_pline"]) & (premium["state"] == paid["_pstate"]), "left"
+    located = policies_with_state(per_policy, policyholders)
+    active = C.is_label("status", schemas.POLICY_ACTIVE)
+    grouped = located.groupBy("line", "state").agg(
+        F.count(F.when(active, F.lit(1))).alias("policy_count"),
+        F.sum(F.when(active, C.money("annual_premium"))).alias("premium"),
+        F.sum("claim_count").alias("_claims"),
+        F.sum("paid").alias("_paid"),
     )
-    paid_or_zero = F.coalesce(F.col("paid"), C.zero_money())
-    return joined.select(
+    keyed = F.col("line").isNotNull() & F.col("state").isNotNull()
+    paid_or_zero = F.coalesce(F.when(keyed, F.col("_paid")), C.zero_money())
+    return grouped.where(F.col("policy_count") > 0).select(
         "line",
         "state",
         "policy_count",
         C.round_half_up("premium", 2).alias("total_premium"),
-        F.coalesce(F.col("_claims"), F.lit(0)).cast("long").alias("claim_count"),
+        F.coalesce(F.when(keyed, F.col("_claims")), F.lit(0)).cast("long").alias("claim_count"),
         C.round_half_up(paid_or_zero, 2).alias("total_paid"),
         C.ratio_pct(paid_or_zero, "premium").alias("loss_ratio_pct"),
     ).orderBy(
@@ -370,3 +373,58 @@ def payments_outside_policy_term(payments: DataFrame, policies: DataFrame) -> Da
         F.min("due_date").alias("first_due"),
         F.max("due_date").alias("last_due"),
     )
+
+
+def loss_ratio_by_segment(policies: DataFrame, claims: DataFrame, policyholders: DataFrame) -> DataFrame:
+    """Loss ratio per policyholder segment (individuals against companies), with the
+    per-line loss ratio's populations: active premium against paid claims on policies of any
+    status. Policies of unknown holders form the NULL segment, which gets no claims."""
+    paid = stages.claims_per_policy(stages.paid_claims(claims))
+    per_policy = policies.select("policy_id", "customer_id", "status", "annual_premium").join(
+        paid, "policy_id", "left"
+    )
+    located = skew.split_join(
+        per_policy, policyholders.select("customer_id", "segment"), "customer_id", how="left"
+    )
+    active = C.is_label("status", schemas.POLICY_ACTIVE)
+    grouped = located.groupBy("segment").agg(
+        F.count(F.when(active, F.lit(1))).alias("policy_count"),
+        F.sum(F.when(active, C.money("annual_premium"))).alias("premium"),
+        F.sum("claim_count").alias("_claims"),
+        F.sum("paid").alias("_paid"),
+    )
+    keyed = F.col("segment").isNotNull()
+    paid_or_zero = F.coalesce(F.when(keyed, F.col("_paid")), C.zero_money())
+    return grouped.where(F.col("policy_count") > 0).select(
+        "segment",
+        "policy_count",
+        C.round_half_up("premium", 2).alias("total_premium"),
+        F.coalesce(F.when(keyed, F.col("_claims")), F.lit(0)).cast("long").alias("claim_count"),
+        C.round_half_up(paid_or_zero, 2).alias("total_paid"),
+        C.ratio_pct(paid_or_zero, "premium").alias("loss_ratio_pct"),
+    ).orderBy(F.col("loss_ratio_pct").desc_nulls_last(), F.col("segment").asc_nulls_last())
+
+
+def resolution_days_by_cause(claims: DataFrame) -> DataFrame:
+    """How long claims take to resolve, per cause of loss and claim status: rows, rows with
+    a day count, mean (2 decimals), shortest and longest resolution in days."""
+    return (
+        claims.groupBy("cause", "status")
+        .agg(
+            F.count(F.lit(1)).alias("claim_count"),
+            F.count("resolution_days").alias("with_days"),
+            F.avg("resolution_days").alias("_mean"),
+            F.min("resolution_days").alias("min_days"),
+            F.max("resolution_days").alias("max_days"),
+        )
+        .select(
+            "cause",
+            "status",
+            "claim_count",
+            "with_days",
+            C.round_half_up("_mean", 2).alias("mean_days"),
+            "min_days",
+            "max_days",
+        )
+        .orderBy(F.col("cause").asc_nulls_last(), F.col("status").asc_nulls_last())
+    )
