@@ -4,18 +4,21 @@ In the portfolio one fleet policy carries about a tenth of all premium payments,
 company a large share of the policies. A shuffle join sends every row of a key to one
 task, so such a key makes one task as large as a tenth of the table. Where an analysis
 aggregates, the facts are first aggregated per key (partial aggregation collapses a hot key
-to one row per map task before anything is shuffled). Where the result is row level, this
-module splits the join:
+to one row per map task before anything is shuffled). Where the result is row level, the
+join is salted:
 
 * a sample of the fact keys finds the *hot* keys: those holding at least ``min_share`` of
   the sampled rows. There can be at most ``1 / min_share`` of them whatever the data size,
-  so the list, and the dimension rows of those keys (the dimension is unique on its key),
-  are small enough to broadcast;
-* fact rows of hot keys join the broadcast dimension rows without a shuffle, in as many
-  tasks as the fact table has splits;
-* all other fact rows take an ordinary shuffle join, now free of the hot keys.
+  so the list is small enough to broadcast;
+* each fact row of a hot key gets a salt in ``[0, salts)`` hashed from the row, other fact
+  rows get salt 0;
+* the dimension row of a hot key is repeated once per salt (at most ``salts / min_share``
+  extra rows in all), other dimension rows keep salt 0;
+* one shuffle join on (key, salt) then spreads every hot key over ``salts`` tasks, in a
+  single pass over the facts.
 
-The split only decides how rows travel; every fact row is joined exactly once.
+Every fact row meets exactly the one copy of its dimension row that carries its salt, so
+the join keeps its meaning for inner, left, semi and anti joins.
 """
 
 from __future__ import annotations
@@ -23,6 +26,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+SALT = "_salt"
+
 
 def hot_keys(
     facts: DataFrame,
@@ -40,26 +45,32 @@ def hot_keys(
     return counts.where(F.col("_n") >= F.greatest(sampled_rows * F.lit(min_share), F.lit(2))).select(key)
 
 
-def split_join(
+def salted_join(
     facts: DataFrame,
     dimension: DataFrame,
     key: str,
     how: str = "inner",
+    salts: int = 64,
     sample_fraction: float = 0.02,
     min_share: float = 0.001,
 ) -> DataFrame:
-    """``facts.join(dimension, key, how)`` with hot keys joined by broadcast.
+    """``facts.join(dimension, key, how)`` with the rows of hot keys spread over ``salts``
+    tasks.
 
     ``dimension`` must be unique on ``key``. ``how`` is one of inner, left, left_semi and
     left_anti (joins that keep or drop fact rows, never duplicate them).
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
-        raise ValueError(f"unsupported join type for a split join: {how}")
-    hot = hot_keys(facts, key, sample_fraction, min_share).withColumn("_hot", F.lit(True))
-    flagged = facts.join(F.broadcast(hot), key, "left")
-    hot_facts = flagged.where(F.col("_hot").isNotNull()).drop("_hot")
-    cold_facts = flagged.where(F.col("_hot").isNull()).drop("_hot")
-    hot_dimension = dimension.join(F.broadcast(hot.select(key)), key, "left_semi")
-    hot_part = hot_facts.join(F.broadcast(hot_dimension), key, how)
-    cold_part = cold_facts.join(dimension, key, how)
-    return hot_part.unionByName(cold_part)
+        raise ValueError(f"unsupported join type for a salted join: {how}")
+    hot = F.broadcast(hot_keys(facts, key, sample_fraction, min_share).withColumn("_hot", F.lit(True)))
+    row_hash = F.xxhash64(*[F.col(c) for c in facts.columns])
+    salted_facts = (
+        facts.join(hot, key, "left")
+        .withColumn(SALT, F.when(F.col("_hot"), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)).cast("int"))
+        .drop("_hot")
+    )
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    salted_dimension = (
+        dimension.join(hot, key, "left").withColumn(SALT, F.explode(copies)).drop("_hot")
+    )
+    return salted_facts.join(salted_dimension, [key, SALT], how).drop(SALT)

@@ -5,7 +5,7 @@ payments against the policy term.
 Facts are aggregated per policy (or per policy and day) before they meet the policies, and
 per customer before they meet the policyholders, so hot policies and customers are
 collapsed by partial aggregation before any shuffle. Row-level joins use
-:func:`carteira.operators.skew.split_join`.
+:func:`carteira.operators.skew.salted_join`.
 """
 
 from __future__ import annotations
@@ -44,9 +44,9 @@ def policies_with_state(policies: DataFrame, policyholders: DataFrame) -> DataFr
     """Policies with the stored state of their holder (NULL for an unknown holder).
 
     A company can hold a large share of all policies, so the join to policyholders is
-    split: that holder's policies meet its row by broadcast.
+    salted: that holder's policies spread over many join tasks.
     """
-    return skew.split_join(
+    return skew.salted_join(
         policies, policyholders.select("customer_id", "state"), "customer_id", how="left"
     )
 
@@ -56,7 +56,7 @@ def loss_ratio_by_line_state(policies: DataFrame, claims: DataFrame, policyholde
     active premium against paid claims on policies of any status.
 
     One pass over the policies: paid claims are first reduced to one row per policy and
-    attached to it, the holder's state is attached through a split join, and one grouping
+    attached to it, the holder's state is attached through a salted join, and one grouping
     by (line, state) sums the active premium and the paid claims together. Claims count only
     for a non-NULL line and state, as they would in a join on both.
     """
@@ -353,7 +353,7 @@ def _outside_term(date_col: str) -> F.Column:
 def claims_outside_policy_term(claims: DataFrame, policies: DataFrame) -> DataFrame:
     """Claims rows (repeats included) whose date of loss is outside the policy's term."""
     term = policies.select("policy_id", "start_date", "end_date")
-    matched = skew.split_join(claims.select("claim_id", "policy_id", "occurred_on", "status"), term, "policy_id")
+    matched = skew.salted_join(claims.select("claim_id", "policy_id", "occurred_on", "status"), term, "policy_id")
     return matched.where(_outside_term("occurred_on")).select(
         "claim_id", "policy_id", "occurred_on", "status", "start_date", "end_date"
     )
@@ -383,7 +383,7 @@ def loss_ratio_by_segment(policies: DataFrame, claims: DataFrame, policyholders:
     per_policy = policies.select("policy_id", "customer_id", "status", "annual_premium").join(
         paid, "policy_id", "left"
     )
-    located = skew.split_join(
+    located = skew.salted_join(
         per_policy, policyholders.select("customer_id", "segment"), "customer_id", how="left"
     )
     active = C.is_label("status", schemas.POLICY_ACTIVE)

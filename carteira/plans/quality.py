@@ -20,19 +20,19 @@ from carteira.operators import skew
 
 def orphan_claims(claims: DataFrame, policies: DataFrame) -> DataFrame:
     """Claims rows whose policy_id names no policy, with all their columns."""
-    orphans = skew.split_join(claims, policies.select("policy_id"), "policy_id", how="left_anti")
+    orphans = skew.salted_join(claims, policies.select("policy_id"), "policy_id", how="left_anti")
     return orphans.select(*claims.columns)
 
 
 def orphan_payments(payments: DataFrame, policies: DataFrame) -> DataFrame:
     """Premium payment rows whose policy_id names no policy, with all their columns."""
-    orphans = skew.split_join(payments, policies.select("policy_id"), "policy_id", how="left_anti")
+    orphans = skew.salted_join(payments, policies.select("policy_id"), "policy_id", how="left_anti")
     return orphans.select(*payments.columns)
 
 
 def orphan_policies(policies: DataFrame, policyholders: DataFrame) -> DataFrame:
     """Policies whose customer_id names no policyholder, with all their columns."""
-    orphans = skew.split_join(policies, policyholders.select("customer_id"), "customer_id", how="left_anti")
+    orphans = skew.salted_join(policies, policyholders.select("customer_id"), "customer_id", how="left_anti")
     return orphans.select(*policies.columns)
 
 

@@ -8,6 +8,7 @@ and nothing was configured.
 
 from __future__ import annotations
 
+import math
 import os
 import tempfile
 import uuid
@@ -38,6 +39,25 @@ def build_session(master: str | None = None, app_name: str = "carteira", **conf:
     return builder.getOrCreate()
 
 
+def scaled_settings(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 * 1024**2) -> dict[str, str]:
+    """Scan and shuffle settings for a job reading ``input_bytes`` on ``total_cores`` cores.
+
+    Scan splits and shuffle partitions are sized to about ``target_partition_bytes`` so a
+    task's data fits executor memory at any input size (100 TB gives about 400,000 splits
+    and as many initial shuffle partitions, which adaptive execution then coalesces), with
+    at least two partitions per core. Partitions more than five times the median and above
+    the target are split by adaptive skew handling.
+    """
+    partitions = max(2 * total_cores, math.ceil(input_bytes / target_partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes),
+    }
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables of this session.
 

@@ -1,4 +1,4 @@
-"""The split join equals the plain join, and plans stay JVM-side with pushed filters."""
+"""The salted join equals the plain join, and plans stay JVM-side with pushed filters."""
 
 import random
 
@@ -9,13 +9,13 @@ from carteira.operators import skew
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_split_join_equals_plain_join(spark, how):
+def test_salted_join_equals_plain_join(spark, how):
     rnd = random.Random(11)
     # one hot key holds a third of the facts; some keys are unknown; some are NULL
     facts = [(i, 1 if i % 3 == 0 else rnd.choice([2, 3, 4, 5, 99, None])) for i in range(3000)]
     fact_df = spark.createDataFrame(facts, "fact_id bigint, key bigint")
     dim_df = spark.createDataFrame([(k, f"d{k}") for k in (1, 2, 3, 4, 5)], "key bigint, label string")
-    mine = skew.split_join(fact_df, dim_df, "key", how=how, sample_fraction=0.1, min_share=0.05)
+    mine = skew.salted_join(fact_df, dim_df, "key", how=how, sample_fraction=0.1, min_share=0.05)
     plain = fact_df.join(dim_df, "key", how)
     cols = plain.columns
     assert mine.select(*cols).exceptAll(plain).count() == 0
