@@ -63,20 +63,33 @@ def duplicate_deliveries(claims: DataFrame, payments: DataFrame) -> DataFrame:
 
 def label_conformance(tables: dict[str, DataFrame]) -> DataFrame:
     """Distinct label values outside the known label sets (byte for byte, NULL included),
-    per table and column, with their row counts."""
+    per table and column, with their row counts.
+
+    One pass per table: its checked columns are unpivoted into (column, value) pairs, the
+    conforming ones dropped, and the rest counted per (column, value).
+    """
     parts = []
-    for (table, column), labels in schemas.KNOWN_LABELS.items():
-        df = tables[table]
-        odd = df.where(F.col(column).isNull() | ~C.is_any_label(column, labels))
+    for table, df in tables.items():
+        checked = [(column, labels) for (t, column), labels in schemas.KNOWN_LABELS.items() if t == table]
+        if not checked:
+            continue
+        pairs = F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(column).alias("column_name"),
+                        F.col(column).alias("value"),
+                        (F.col(column).isNull() | ~C.is_any_label(column, labels)).alias("odd"),
+                    )
+                    for column, labels in checked
+                ]
+            )
+        )
+        odd = df.select(pairs.alias("_p")).select("_p.*").where(F.col("odd"))
         parts.append(
-            odd.groupBy(F.col(column).alias("value"))
+            odd.groupBy("column_name", "value")
             .agg(F.count(F.lit(1)).alias("row_count"))
-            .select(
-                F.lit(table).alias("table_name"),
-                F.lit(column).alias("column_name"),
-                "value",
-                "row_count",
-            )
+            .select(F.lit(table).alias("table_name"), "column_name", "value", "row_count")
         )
     return reduce(DataFrame.unionByName, parts)
 
