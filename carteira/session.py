@@ -99,12 +99,17 @@ def _join(root: str, *parts: str) -> str:
     return os.path.join(root, *parts)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and continue from the files.
+def materialize(df: DataFrame, purpose: str = "intermediate") -> DataFrame:
+    """Compute ``df`` once into a Parquet table in the shared work folder and continue from
+    that table.
 
     Used for an intermediate table that several later branches read (ranks, tiles and
     their join-backs): without it every branch would recompute the table from the base
-    tables. A reliable checkpoint survives the loss of executors, unlike a cached copy.
+    tables. The written table cuts the lineage, survives the loss of executors (unlike a
+    cached copy) and is computed once (an eager reliable checkpoint would compute it twice,
+    once for the action and once to write the checkpoint files).
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
