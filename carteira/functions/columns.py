@@ -3,10 +3,13 @@
 All of them are built-in Spark expressions, so they stay inside whole-stage code
 generation; none needs Python at run time.
 
-Money rules: amounts are stored as doubles holding cent values. Sums are taken over the
-values cast to ``decimal(18,2)``, which makes them exact and independent of how rows are
-spread over partitions (double sums change in the last bits with the partitioning, and
-that would change rounding and ties from run to run). Results go back to double at the end.
+Money rules: amounts are stored as doubles holding cent values. Sums are taken over whole
+cents as 64-bit integers, which makes them exact and independent of how rows are spread
+over partitions (double sums change in the last bits with the partitioning, and that would
+change rounding and ties from run to run) while staying on Spark's fast integer path
+(decimal sums of this width would run on ``BigDecimal``). Results become reais, as doubles,
+only at the end: a whole number of cents divided by 100 is the double nearest the exact
+amount, so "rounded to cents" needs no further step.
 """
 
 from __future__ import annotations
@@ -18,25 +21,28 @@ from pyspark.sql import functions as F
 
 from carteira import schemas
 
-MONEY = "decimal(18,2)"
-
-
 def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def money(c: str | Column) -> Column:
-    """A stored amount as an exact cent value."""
-    return col(c).cast(MONEY)
+    """A stored amount as a whole number of cents (64-bit), rounded half away from zero."""
+    scaled = col(c) * F.lit(100.0)
+    return F.when(scaled >= 0, F.floor(scaled + 0.5)).otherwise(F.ceil(scaled - 0.5)).cast("long")
 
 
 def money_sum(c: str | Column) -> Column:
-    """Exact sum of amounts (NULLs ignored, NULL when all are NULL), as a decimal."""
+    """Exact sum of amounts in cents (NULLs ignored, NULL when all are NULL)."""
     return F.sum(money(c))
 
 
 def zero_money() -> Column:
-    return F.lit(0).cast(MONEY)
+    return F.lit(0).cast("long")
+
+
+def amount(cents: str | Column) -> Column:
+    """A whole number of cents as an amount in reais (double)."""
+    return col(cents).cast("double") / F.lit(100.0)
 
 
 def to_double(c: str | Column) -> Column:

@@ -172,7 +172,7 @@ def running_sum(
     until the first non-NULL value. ``coarse`` columns must have few distinct values per
     partition (day counts); the offset of each coarse group comes from a small table of
     group totals, and only rows of one coarse group meet in a window task. ``value`` should
-    be an exact (decimal) column so that the grouping cannot change the sum.
+    be an exact (integer or decimal) column so that the grouping cannot change the sum.
     """
     parts = list(partition_by)
     keys = parts + [c for c, _ in coarse]

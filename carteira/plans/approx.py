@@ -40,7 +40,7 @@ def approx_billed_policies_by_month(payments: DataFrame) -> DataFrame:
 def approx_ltv_quantiles_by_segment(policyholders: DataFrame, policies: DataFrame) -> DataFrame:
     """Approximate median, 90th and 99th percentile of customer lifetime value per segment."""
     revenue = kpis.customer_revenue(policyholders, policies).where(F.col("revenue").isNotNull())
-    q = F.percentile_approx(C.to_double("revenue"), [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
+    q = F.percentile_approx(C.amount("revenue"), [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (
         revenue.groupBy("segment")
         .agg(F.count(F.lit(1)).alias("customers"), q.alias("_q"))

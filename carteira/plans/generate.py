@@ -22,6 +22,10 @@ follow the source system's generator:
   uniform over 2019-01-01..2024-01-31; status Pago .75, Atrasado .15, Inadimplente .10.
 
 Amounts are rounded to cents. Normal values come from the Box-Muller transform.
+
+Optional skew reproduces what real portfolios have: ``hot_customer_share`` of the policies
+go to customer 1 (a large company) and ``hot_policy_share`` of the claims and payments to
+policy 1 (a fleet policy), which exercises the hot-key handling of the analyses.
 """
 
 from __future__ import annotations
@@ -101,13 +105,26 @@ def generate_policyholders(spark: SparkSession, n: int, seed: int = 42, partitio
     )
 
 
+def _hot_or_uniform(seed: int, column: str, n: int, hot_share: float) -> Column:
+    """Key 1 for a ``hot_share`` of the rows, else uniform over 1..n."""
+    uniform_key = uniform_int(seed, column, 1, n)
+    if hot_share <= 0:
+        return uniform_key
+    return F.when(uniform(seed, column + ":hot") < hot_share, F.lit(1).cast("long")).otherwise(uniform_key)
+
+
 def generate_policies(
-    spark: SparkSession, n: int, n_customers: int, seed: int = 42, partitions: int | None = None
+    spark: SparkSession,
+    n: int,
+    n_customers: int,
+    seed: int = 42,
+    partitions: int | None = None,
+    hot_customer_share: float = 0.0,
 ) -> DataFrame:
     start = uniform_date(seed, "start_date", "2019-01-01", "2023-06-30")
     return _ids(spark, n, partitions).select(
         F.col("id").alias("policy_id"),
-        uniform_int(seed, "customer_id", 1, n_customers).alias("customer_id"),
+        _hot_or_uniform(seed, "customer_id", n_customers, hot_customer_share).alias("customer_id"),
         weighted(uniform(seed, "line"), LINES).alias("line"),
         money_between(seed, "annual_premium", 3500, 1500, 500, 15000).alias("annual_premium"),
         money_between(seed, "sum_insured", 150000, 80000, 10000, 800000).alias("sum_insured"),
@@ -118,7 +135,12 @@ def generate_policies(
 
 
 def generate_claims(
-    spark: SparkSession, n: int, n_policies: int, seed: int = 42, partitions: int | None = None
+    spark: SparkSession,
+    n: int,
+    n_policies: int,
+    seed: int = 42,
+    partitions: int | None = None,
+    hot_policy_share: float = 0.0,
 ) -> DataFrame:
     status = weighted(uniform(seed, "claim_status"), CLAIM_STATUSES)
     claimed = money_between(seed, "claimed_amount", 25000, 15000, 500, 200000)
@@ -130,7 +152,7 @@ def generate_claims(
         _ids(spark, n, partitions)
         .select(
             F.col("id").alias("claim_id"),
-            uniform_int(seed, "claim_policy", 1, n_policies).alias("policy_id"),
+            _hot_or_uniform(seed, "claim_policy", n_policies, hot_policy_share).alias("policy_id"),
             F.element_at(F.array(*[F.lit(c) for c in CAUSES]), cause_index).alias("cause"),
             claimed.alias("claimed_amount"),
             occurred.alias("occurred_on"),
@@ -149,12 +171,17 @@ def generate_claims(
 
 
 def generate_payments(
-    spark: SparkSession, n: int, n_policies: int, seed: int = 42, partitions: int | None = None
+    spark: SparkSession,
+    n: int,
+    n_policies: int,
+    seed: int = 42,
+    partitions: int | None = None,
+    hot_policy_share: float = 0.0,
 ) -> DataFrame:
     due = uniform_date(seed, "due_date", "2019-01-01", "2024-01-31")
     return _ids(spark, n, partitions).select(
         F.col("id").alias("payment_id"),
-        uniform_int(seed, "payment_policy", 1, n_policies).alias("policy_id"),
+        _hot_or_uniform(seed, "payment_policy", n_policies, hot_policy_share).alias("policy_id"),
         money_between(seed, "amount", 300, 120, 50, 1500).alias("amount"),
         due.alias("due_date"),
         weighted(uniform(seed, "payment_status"), PAYMENT_STATUSES).alias("status"),
@@ -170,6 +197,8 @@ def generate_portfolio(
     n_payments: int,
     seed: int = 42,
     rows_per_partition: int = 1_000_000,
+    hot_customer_share: float = 0.0,
+    hot_policy_share: float = 0.0,
 ) -> dict[str, DataFrame]:
     """The four tables of a synthetic portfolio of the given sizes."""
 
@@ -178,7 +207,9 @@ def generate_portfolio(
 
     return {
         "policyholders": generate_policyholders(spark, n_customers, seed, parts(n_customers)),
-        "policies": generate_policies(spark, n_policies, n_customers, seed, parts(n_policies)),
-        "claims": generate_claims(spark, n_claims, n_policies, seed, parts(n_claims)),
-        "premium_payments": generate_payments(spark, n_payments, n_policies, seed, parts(n_payments)),
+        "policies": generate_policies(spark, n_policies, n_customers, seed, parts(n_policies), hot_customer_share),
+        "claims": generate_claims(spark, n_claims, n_policies, seed, parts(n_claims), hot_policy_share / 10),
+        "premium_payments": generate_payments(
+            spark, n_payments, n_policies, seed, parts(n_payments), hot_policy_share
+        ),
     }

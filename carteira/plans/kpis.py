@@ -36,13 +36,13 @@ def loss_ratio_by_line(policies: DataFrame, claims: DataFrame) -> DataFrame:
         F.col("line").alias("_paid_line"), F.col("claim_count").alias("_claims"), "paid"
     )
     joined = premium.join(paid, premium["line"] == paid["_paid_line"], "left")
-    paid_or_zero = F.coalesce(F.col("paid"), F.lit(0).cast(C.MONEY))
+    paid_or_zero = F.coalesce(F.col("paid"), C.zero_money())
     return joined.select(
         "line",
         "policy_count",
-        C.round_half_up("premium", 2).alias("total_premium"),
+        C.amount("premium").alias("total_premium"),
         F.coalesce(F.col("_claims"), F.lit(0)).cast("long").alias("claim_count"),
-        C.round_half_up(paid_or_zero, 2).alias("total_paid"),
+        C.amount(paid_or_zero).alias("total_paid"),
         C.ratio_pct(paid_or_zero, "premium").alias("loss_ratio_pct"),
     ).orderBy(F.col("loss_ratio_pct").desc_nulls_last(), F.col("line").asc_nulls_last())
 
@@ -81,7 +81,7 @@ def customer_risk_ranking(
         "segment",
         "risk_score",
         "claim_count",
-        C.round_half_up("paid", 2).alias("total_paid"),
+        C.amount("paid").alias("total_paid"),
         "default_rate_pct",
         "risk_rank",
         "state_risk_rank",
@@ -107,7 +107,7 @@ def customer_risk_report(
         "segment",
         "risk_score",
         "claim_count",
-        C.round_half_up("paid", 2).alias("total_paid"),
+        C.amount("paid").alias("total_paid"),
         "defaulted_payments",
         "risk_rank",
         "risk_quartile",
@@ -130,17 +130,16 @@ def add_trend_columns(monthly: DataFrame, partition_by: tuple[str, ...] = ()) ->
     year_to_date = Window.partitionBy(*partition_by, F.year("month")).orderBy("month").rowsBetween(
         Window.unboundedPreceding, 0
     )
-    rounded_paid = F.round(F.col("paid"), 2)
     prev = F.lag("claim_count").over(by_month)
     return monthly.select(
         *partition_by,
         "month",
         F.col("claim_count").cast("long").alias("claim_count"),
-        rounded_paid.cast("double").alias("total_paid"),
+        C.amount("paid").alias("total_paid"),
         C.round_half_up(F.avg("claim_count").over(three_rows), 2).alias("moving_avg_3m"),
         prev.cast("long").alias("prev_claim_count"),
         (F.col("claim_count") - prev).cast("long").alias("count_change"),
-        F.sum(rounded_paid).over(year_to_date).cast("double").alias("ytd_paid"),
+        C.amount(F.sum("paid").over(year_to_date)).alias("ytd_paid"),
     )
 
 
@@ -204,7 +203,7 @@ def lapse_risk(policies: DataFrame, payments: DataFrame, as_of=None) -> DataFram
         "days_since_payment",
         "defaulted_payments",
         "lapse_risk",
-        C.to_double("_cumulative").alias("cumulative_premium_at_risk"),
+        C.amount("_cumulative").alias("cumulative_premium_at_risk"),
     ).orderBy(F.col("days_since_payment").desc(), "policy_id")
 
 
@@ -228,7 +227,7 @@ def lapse_risk_report(policies: DataFrame, payments: DataFrame, as_of=None, limi
 def customer_revenue(policyholders: DataFrame, policies: DataFrame) -> DataFrame:
     """Known policyholders with an active or expired policy: policy count and revenue.
 
-    ``revenue`` is the exact decimal sum of their annual premiums (NULL if all NULL).
+    ``revenue`` is the exact sum of their annual premiums in cents (NULL if all NULL).
     """
     per_customer = stages.premiums_by_customer_exact(policies)
     return policyholders.select("customer_id", "segment", "state").join(per_customer, "customer_id")
@@ -244,20 +243,20 @@ def customer_ltv(policyholders: DataFrame, policies: DataFrame, limit: int | Non
         .agg(F.sum("revenue").alias("_seg_sum"), F.count("revenue").alias("_seg_n"))
         .select(
             F.col("segment").alias("_b_segment"),
-            F.try_divide(F.col("_seg_sum").cast("double"), F.col("_seg_n").cast("double")).alias("_seg_mean"),
+            F.try_divide(C.amount("_seg_sum"), F.col("_seg_n").cast("double")).alias("_seg_mean"),
         )
     )
     with_mean = revenue.join(
         segment_stats, revenue["segment"].eqNullSafe(segment_stats["_b_segment"]), "left"
     ).drop("_b_segment")
     ranked = ordered.percent_rank_by_value(with_mean, "revenue", ["segment"], name="_pr")
-    revenue_d = C.to_double("revenue")
+    revenue_d = C.amount("revenue")
     out = ranked.select(
         "customer_id",
         "segment",
         "state",
         "policy_count",
-        C.round_half_up("revenue", 2).alias("ltv"),
+        C.amount("revenue").alias("ltv"),
         C.round_half_up(F.try_divide(revenue_d, F.col("policy_count").cast("double")), 2).alias("avg_ticket"),
         C.round_half_up("_seg_mean", 2).alias("segment_avg_ltv"),
         C.round_half_up(revenue_d - F.col("_seg_mean"), 2).alias("deviation"),

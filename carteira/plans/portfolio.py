@@ -34,8 +34,8 @@ def claims_by_cause(claims: DataFrame) -> DataFrame:
         "cause",
         "claim_count",
         "paid_count",
-        C.round_half_up(claimed, 2).alias("total_claimed"),
-        C.round_half_up(paid, 2).alias("total_paid"),
+        C.amount(claimed).alias("total_claimed"),
+        C.amount(paid).alias("total_paid"),
         C.ratio_pct(paid, claimed).alias("paid_share_pct"),
     ).orderBy(F.col("total_paid").desc(), F.col("cause").asc_nulls_last())
 
@@ -78,9 +78,9 @@ def loss_ratio_by_line_state(policies: DataFrame, claims: DataFrame, policyholde
         "line",
         "state",
         "policy_count",
-        C.round_half_up("premium", 2).alias("total_premium"),
+        C.amount("premium").alias("total_premium"),
         F.coalesce(F.when(keyed, F.col("_claims")), F.lit(0)).cast("long").alias("claim_count"),
-        C.round_half_up(paid_or_zero, 2).alias("total_paid"),
+        C.amount(paid_or_zero).alias("total_paid"),
         C.ratio_pct(paid_or_zero, "premium").alias("loss_ratio_pct"),
     ).orderBy(
         F.col("loss_ratio_pct").desc_nulls_last(),
@@ -149,7 +149,7 @@ def risk_quartile_summary(
             "min_score",
             "max_score",
             "claim_count",
-            C.round_half_up(F.coalesce(F.col("_paid"), C.zero_money()), 2).alias("total_paid"),
+            C.amount(F.coalesce(F.col("_paid"), C.zero_money())).alias("total_paid"),
             "defaulted_payments",
         )
         .orderBy("risk_quartile")
@@ -162,7 +162,7 @@ def lapse_exposure_by_line(policies: DataFrame, payments: DataFrame, as_of=None)
         kpis.lapsing_policies(policies, payments, as_of)
         .groupBy("line", "lapse_risk")
         .agg(F.count(F.lit(1)).alias("policy_count"), C.money_sum("annual_premium").alias("_premium"))
-        .select("line", "lapse_risk", "policy_count", C.round_half_up("_premium", 2).alias("premium_at_risk"))
+        .select("line", "lapse_risk", "policy_count", C.amount("_premium").alias("premium_at_risk"))
         .orderBy(F.col("line").asc_nulls_last(), "lapse_risk")
     )
 
@@ -193,9 +193,9 @@ def customer_portfolio_summary(
         "customer_id",
         C.zero_if_null("policy_count").cast("long").alias("policy_count"),
         C.zero_if_null("active_policies").cast("long").alias("active_policies"),
-        C.round_half_up("_ltv", 2).alias("ltv"),
+        C.amount("_ltv").alias("ltv"),
         C.zero_if_null("_claims").cast("long").alias("claim_count"),
-        C.round_half_up(F.coalesce(F.col("_paid"), C.zero_money()), 2).alias("total_paid"),
+        C.amount(F.coalesce(F.col("_paid"), C.zero_money())).alias("total_paid"),
         C.zero_if_null("_defaulted").cast("long").alias("defaulted_payments"),
         C.zero_if_null("lapse_policies").cast("long").alias("lapse_policies"),
     )
@@ -215,9 +215,9 @@ def segment_ltv_summary(policyholders: DataFrame, policies: DataFrame) -> DataFr
         .select(
             "segment",
             "customers",
-            C.round_half_up("_total", 2).alias("total_ltv"),
-            C.round_half_up(C.safe_ratio("_total", "_n"), 2).alias("mean_ltv"),
-            C.round_half_up("_max", 2).alias("max_ltv"),
+            C.amount("_total").alias("total_ltv"),
+            C.round_half_up(C.safe_ratio(C.amount("_total"), "_n"), 2).alias("mean_ltv"),
+            C.amount("_max").alias("max_ltv"),
         )
     )
 
@@ -227,7 +227,7 @@ def monthly_payment_status(payments: DataFrame) -> DataFrame:
     return (
         payments.groupBy(C.month_start("due_date").alias("month"), "status")
         .agg(F.count(F.lit(1)).alias("payment_count"), C.money_sum("amount").alias("_amount"))
-        .select("month", "status", "payment_count", C.round_half_up("_amount", 2).alias("total_amount"))
+        .select("month", "status", "payment_count", C.amount("_amount").alias("total_amount"))
         .orderBy("month", "status")
     )
 
@@ -263,7 +263,7 @@ def claims_by_risk_score(policyholders: DataFrame, policies: DataFrame, claims:
             "customers",
             "claim_count",
             C.round_half_up(C.safe_ratio("claim_count", "customers"), 4).alias("claims_per_customer"),
-            C.round_half_up(F.coalesce(F.col("_paid"), C.zero_money()), 2).alias("total_paid"),
+            C.amount(F.coalesce(F.col("_paid"), C.zero_money())).alias("total_paid"),
         )
         .orderBy(F.col("risk_score").desc_nulls_last())
     )
@@ -278,7 +278,7 @@ def policy_start_cohorts(policies: DataFrame) -> DataFrame:
             C.count_where(C.is_label("status", schemas.POLICY_ACTIVE)).alias("active_policies"),
             C.money_sum("annual_premium").alias("_premium"),
         )
-        .select("month", "line", "policies", "active_policies", C.round_half_up("_premium", 2).alias("total_premium"))
+        .select("month", "line", "policies", "active_policies", C.amount("_premium").alias("total_premium"))
         .orderBy("month", F.col("line").asc_nulls_last())
     )
 
@@ -302,7 +302,7 @@ def late_claims_by_month(claims: DataFrame, lag_days: int = 90) -> DataFrame:
             "claim_count",
             "late_count",
             "max_delay_days",
-            C.round_half_up(F.coalesce(F.col("_late_paid"), C.zero_money()), 2).alias("late_paid"),
+            C.amount(F.coalesce(F.col("_late_paid"), C.zero_money())).alias("late_paid"),
         )
         .orderBy("month")
     )
@@ -315,7 +315,7 @@ def lines_without_active_premium(policies: DataFrame, claims: DataFrame) -> Data
     return paid.join(active_lines, "line", "left_anti").select(
         "line",
         F.col("claim_count").cast("long").alias("claim_count"),
-        C.round_half_up(F.coalesce(F.col("paid"), C.zero_money()), 2).alias("total_paid"),
+        C.amount(F.coalesce(F.col("paid"), C.zero_money())).alias("total_paid"),
     )
 
 
@@ -369,7 +369,7 @@ def payments_outside_policy_term(payments: DataFrame, policies: DataFrame) -> Da
     outside = per_day.join(term, "policy_id").where(_outside_term("due_date"))
     return outside.groupBy("policy_id").agg(
         F.sum("_rows").cast("long").alias("outside_payments"),
-        C.round_half_up(F.sum("_amount"), 2).alias("outside_amount"),
+        C.amount(F.sum("_amount")).alias("outside_amount"),
         F.min("due_date").alias("first_due"),
         F.max("due_date").alias("last_due"),
     )
@@ -398,9 +398,9 @@ def loss_ratio_by_segment(policies: DataFrame, claims: DataFrame, policyholders:
     return grouped.where(F.col("policy_count") > 0).select(
         "segment",
         "policy_count",
-        C.round_half_up("premium", 2).alias("total_premium"),
+        C.amount("premium").alias("total_premium"),
         F.coalesce(F.when(keyed, F.col("_claims")), F.lit(0)).cast("long").alias("claim_count"),
-        C.round_half_up(paid_or_zero, 2).alias("total_paid"),
+        C.amount(paid_or_zero).alias("total_paid"),
         C.ratio_pct(paid_or_zero, "premium").alias("loss_ratio_pct"),
     ).orderBy(F.col("loss_ratio_pct").desc_nulls_last(), F.col("segment").asc_nulls_last())
 

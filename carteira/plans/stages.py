@@ -27,7 +27,7 @@ def paid_claims(claims: DataFrame) -> DataFrame:
 
 
 def premiums_by_line_exact(policies: DataFrame) -> DataFrame:
-    """Active policies per line: ``policy_count`` and the exact decimal ``premium``."""
+    """Active policies per line: ``policy_count`` and the exact ``premium`` in cents."""
     return (
         active_policies(policies)
         .groupBy("line")
@@ -43,7 +43,7 @@ def premiums_by_line_exact(policies: DataFrame) -> DataFrame:
 def premiums_by_line(policies: DataFrame) -> DataFrame:
     """Distinct active policy count and unrounded annual premium sum per line."""
     return premiums_by_line_exact(policies).select(
-        "line", "policy_count", C.to_double("premium").alias("total_premium")
+        "line", "policy_count", C.amount("premium").alias("total_premium")
     )
 
 
@@ -77,7 +77,7 @@ def paid_claims_by_line_exact(claims: DataFrame, policies: DataFrame) -> DataFra
 def paid_claims_by_line(claims: DataFrame, policies: DataFrame) -> DataFrame:
     """Count and unrounded sum of paid claims per line, whatever the policy status."""
     return paid_claims_by_line_exact(claims, policies).select(
-        "line", F.col("claim_count").cast("long").alias("claim_count"), C.to_double("paid").alias("total_paid")
+        "line", F.col("claim_count").cast("long").alias("claim_count"), C.amount("paid").alias("total_paid")
     )
 
 
@@ -95,7 +95,7 @@ def claims_by_customer(claims: DataFrame, policies: DataFrame) -> DataFrame:
     return claims_by_customer_exact(claims, policies).select(
         "customer_id",
         F.col("claim_count").cast("long").alias("claim_count"),
-        C.to_double("paid").alias("total_paid"),
+        C.amount("paid").alias("total_paid"),
     )
 
 
@@ -129,7 +129,7 @@ def customer_risk_profile_exact(
             "segment",
             "risk_score",
             C.zero_if_null("claim_count").cast("long").alias("claim_count"),
-            F.coalesce(F.col("paid"), F.lit(0).cast(C.MONEY)).alias("paid"),
+            F.coalesce(F.col("paid"), C.zero_money()).alias("paid"),
             C.zero_if_null("defaulted_payments").cast("long").alias("defaulted_payments"),
             C.zero_if_null("total_payments").cast("long").alias("total_payments"),
         )
@@ -148,7 +148,7 @@ def customer_risk_profile(
         "segment",
         "risk_score",
         "claim_count",
-        C.to_double("paid").alias("total_paid"),
+        C.amount("paid").alias("total_paid"),
         "defaulted_payments",
         "total_payments",
         "default_rate_pct",
@@ -167,7 +167,7 @@ def monthly_paid_claims_exact(claims: DataFrame) -> DataFrame:
 def monthly_paid_claims(claims: DataFrame) -> DataFrame:
     """Count and paid sum (cents) of paid claims per month of occurrence."""
     return monthly_paid_claims_exact(claims).select(
-        "month", "claim_count", C.round_half_up("paid", 2).alias("total_paid")
+        "month", "claim_count", C.amount("paid").alias("total_paid")
     )
 
 
@@ -219,7 +219,7 @@ def premiums_by_customer(policies: DataFrame) -> DataFrame:
     return premiums_by_customer_exact(policies).select(
         "customer_id",
         "policy_count",
-        C.to_double("revenue").alias("revenue"),
+        C.amount("revenue").alias("revenue"),
         "first_start",
         "last_start",
     )

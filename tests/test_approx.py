@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carteira import jobs
+from carteira.functions import columns as C
 from carteira.plans import kpis, stages
 from carteira.sources.tables import read_portfolio
 
@@ -48,7 +49,7 @@ def test_ltv_quantiles_rank_error(spark, folder):
     p = read_portfolio(spark, folder)
     revenue = kpis.customer_revenue(p.policyholders, p.policies).where("revenue is not null")
     groups = {}
-    for r in revenue.select("segment", F.col("revenue").cast("double").alias("v")).collect():
+    for r in revenue.select("segment", C.amount("revenue").alias("v")).collect():
         groups.setdefault(r.segment, []).append(r.v)
     out = jobs.approx_ltv_quantiles_by_segment(spark, folder).collect()
     assert {r.segment for r in out} == set(groups)

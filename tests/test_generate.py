@@ -36,3 +36,10 @@ def test_rows_do_not_depend_on_partitioning(spark):
     one = generate.generate_policies(spark, 1000, 100, seed=9, partitions=1)
     many = generate.generate_policies(spark, 1000, 100, seed=9, partitions=7)
     assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+
+
+def test_hot_keys_take_their_share(spark):
+    t = generate.generate_portfolio(spark, 1000, 5000, 3000, 20000, seed=2, hot_customer_share=0.02, hot_policy_share=0.1)
+    fleet = t["premium_payments"].where("policy_id = 1").count() / 20000
+    company = t["policies"].where("customer_id = 1").count() / 5000
+    assert 0.08 < fleet < 0.12 and 0.01 < company < 0.03
