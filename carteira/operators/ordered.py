@@ -68,18 +68,26 @@ def value_rank(
     return _join_back(df, table, keys)
 
 
-def _range_bucket(df: DataFrame, value: str, buckets: int) -> Column:
+def _range_bucket(df: DataFrame, value: str, buckets: int, log_scale: bool = False) -> Column:
     """An order-preserving bucket number of a numeric column, about ``buckets`` in all.
 
     The width comes from the column's minimum and maximum, evaluated lazily as scalar
     subqueries, so no data goes through the driver. Equal values land in one bucket and
     larger values never land in an earlier bucket. NULL values get a NULL bucket.
+
+    With ``log_scale`` the buckets are equal steps of ``log(1 + value − minimum)``, for
+    heavy-tailed values such as revenue: one very large customer would otherwise stretch
+    equal-width buckets so far that nearly every other row fell into the first one.
     """
     stats = df.select(F.col(value).cast("double").alias("_v"))
     lo = stats.agg(F.min("_v")).scalar()
     hi = stats.agg(F.max("_v")).scalar()
+    shifted = F.col(value).cast("double") - lo
+    if log_scale:
+        span = F.greatest(F.log1p(hi - lo), F.lit(1e-9))
+        return F.floor(F.log1p(shifted) * F.lit(float(buckets)) / span).cast("long")
     width = F.greatest((hi - lo) / F.lit(float(buckets)), F.lit(1e-9))
-    return F.floor((F.col(value).cast("double") - lo) / width).cast("long")
+    return F.floor(shifted / width).cast("long")
 
 
 def ntile_total_order(
@@ -130,11 +138,12 @@ def percent_rank_by_value(
     """``percent_rank()`` over ``value`` ascending (NULLs last) within ``partition_by``.
 
     (rank − 1) / (rows − 1), 0.0 for a partition of one row, where rank is the rank with
-    gaps. Values are bucketed by range; the rank is the count of rows in earlier buckets of
-    the partition plus ``rank()`` inside the bucket.
+    gaps. Values are bucketed on a log scale of their range (money is heavy-tailed); the
+    rank is the count of rows in earlier buckets of the partition plus ``rank()`` inside the
+    bucket.
     """
     parts = list(partition_by)
-    with_bucket = df.withColumn("_bucket", _range_bucket(df, value, buckets))
+    with_bucket = df.withColumn("_bucket", _range_bucket(df, value, buckets, log_scale=True))
     counts = with_bucket.groupBy(*parts, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = (
         Window.partitionBy(*parts)

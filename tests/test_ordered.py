@@ -103,3 +103,15 @@ def test_top_k_per_group_matches_row_number(df, fanout):
 def test_lone_partition_percent_rank_is_zero(spark):
     one = spark.createDataFrame([(1, "x", 5.0)], "id bigint, grp string, value double")
     assert ordered.percent_rank_by_value(one, "value", ["grp"], name="p").first().p == 0.0
+
+
+def test_percent_rank_with_a_huge_outlier(spark):
+    # one customer far above all others, as a large company is
+    data = [(i, "a" if i % 3 else "b", float(500 + (i * 37) % 9000)) for i in range(1, 2000)]
+    data.append((5000, "a", 5.0e11))
+    df = spark.createDataFrame(data, "id bigint, grp string, value double")
+    mine = ordered.percent_rank_by_value(df, "value", ["grp"], name="p")
+    plain = df.withColumn("p", F.percent_rank().over(Window.partitionBy("grp").orderBy("value")))
+    assert _pairs(mine, "p") == _pairs(plain, "p")
+    buckets = df.select(ordered._range_bucket(df, "value", 4096, log_scale=True).alias("b")).distinct().count()
+    assert buckets > 500
