@@ -68,7 +68,7 @@ def value_rank(
     return _join_back(df, table, keys)
 
 
-def _range_bucket(df: DataFrame, value: str, buckets: int, log_scale: bool = False) -> Column:
+def range_bucket(df: DataFrame, value: str, buckets: int, log_scale: bool = False) -> Column:
     """An order-preserving bucket number of a numeric column, about ``buckets`` in all.
 
     The width comes from the column's minimum and maximum, evaluated lazily as scalar
@@ -106,7 +106,7 @@ def ntile_total_order(
     tiles hold q + 1 rows and the others q, as SQL's NTILE does.
     """
     keys = [c for c, _ in order]
-    with_bucket = df.withColumn("_bucket", _range_bucket(df, id_col, buckets))
+    with_bucket = df.withColumn("_bucket", range_bucket(df, id_col, buckets))
     bucket_order = list(order) + [("_bucket", False)]
     counts = with_bucket.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(*sort_exprs(bucket_order)).rowsBetween(Window.unboundedPreceding, -1)
@@ -143,7 +143,7 @@ def percent_rank_by_value(
     bucket.
     """
     parts = list(partition_by)
-    with_bucket = df.withColumn("_bucket", _range_bucket(df, value, buckets, log_scale=True))
+    with_bucket = df.withColumn("_bucket", range_bucket(df, value, buckets, log_scale=True))
     counts = with_bucket.groupBy(*parts, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = (
         Window.partitionBy(*parts)

@@ -168,6 +168,7 @@ def monthly_claims_report(claims: DataFrame, limit: int | None = 12) -> DataFram
 # ---------------------------------------------------------------- lapse risk
 
 LAPSE_DAYS = 60
+LAPSE_ID_RANGES = 64
 
 
 def lapsing_policies(policies: DataFrame, payments: DataFrame, as_of=None) -> DataFrame:
@@ -186,11 +187,14 @@ def lapse_risk(policies: DataFrame, payments: DataFrame, as_of=None) -> DataFram
     lapsing = materialize(
         lapsing_policies(policies, payments, as_of).withColumn("_premium", C.money("annual_premium"))
     )
+    # Policy-id ranges split a day on which many policies were last billed into up to 64
+    # window tasks; the range follows policy_id, so the running order is unchanged.
+    lapsing = lapsing.withColumn("_ids", ordered.range_bucket(lapsing, "policy_id", LAPSE_ID_RANGES))
     with_total = ordered.running_sum(
         lapsing,
         "_premium",
         partition_by=["line"],
-        coarse=[("days_since_payment", True)],
+        coarse=[("days_since_payment", True), ("_ids", False)],
         fine=[("policy_id", False)],
         name="_cumulative",
     )

@@ -113,5 +113,5 @@ def test_percent_rank_with_a_huge_outlier(spark):
     mine = ordered.percent_rank_by_value(df, "value", ["grp"], name="p")
     plain = df.withColumn("p", F.percent_rank().over(Window.partitionBy("grp").orderBy("value")))
     assert _pairs(mine, "p") == _pairs(plain, "p")
-    buckets = df.select(ordered._range_bucket(df, "value", 4096, log_scale=True).alias("b")).distinct().count()
+    buckets = df.select(ordered.range_bucket(df, "value", 4096, log_scale=True).alias("b")).distinct().count()
     assert buckets > 500
