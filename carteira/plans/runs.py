@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from carteira import schemas
 from carteira.plans import kpis
-from carteira.session import new_work_dir
+from carteira.session import materialize, new_work_dir
 from carteira.sources import claim_feed
 from carteira.sources import csv as csv_io
 from carteira.sources.tables import Portfolio
@@ -119,10 +119,11 @@ def claim_feed_ingest(spark: SparkSession, feed: DataFrame, out_dir: str | None
     """Parse the claims feed once and write the loaded claims and the quarantined lines as
     two tables (``loaded`` and ``quarantine`` under ``out_dir``); returns both, read back.
 
-    The parsed lines are checkpointed once, so the two writes do not parse the feed twice.
+    The parsed lines are written once to the shared work folder, so the two writes do not
+    parse the feed twice.
     """
     base = (out_dir or new_work_dir(spark, "claim-feed")).rstrip("/")
-    parsed = claim_feed.parse_feed(feed).checkpoint(eager=True)
+    parsed = materialize(claim_feed.parse_feed(feed), "claim-feed-parsed")
     loaded = write_table(claim_feed.typed_claims(parsed), f"{base}/loaded")
     quarantine = write_table(claim_feed.quarantined_lines(parsed), f"{base}/quarantine")
     return {"loaded": loaded, "quarantine": quarantine}

@@ -72,21 +72,30 @@ def checkpoint_root(spark: SparkSession) -> str:
     local-mode session without any setting gets a fresh folder of its own.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    context = _context(spark)
+    if not configured and context is not None:
+        configured = context.getCheckpointDir()
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        master = spark.sparkContext.master
+        master = context.master if context is not None else spark.conf.get("spark.master", "")
         if not master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; name a shared folder for checkpoints and results"
             )
         configured = tempfile.mkdtemp(prefix="carteira-")
         spark.conf.set("spark.checkpoint.dir", configured)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(configured)
+    if context is not None and context.getCheckpointDir() is None:
+        context.setCheckpointDir(configured)
     return configured
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session; None for a remote (Spark Connect) session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unused folder under the shared checkpoint root for one run of a job."""
     root = checkpoint_root(spark)
