@@ -327,3 +327,12 @@ def loss_ratio_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolution_days_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.resolution_days_by_cause(read_table(spark, data_dir, "claims"))
+
+
+def lapse_risk_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = read_portfolio(spark, data_dir)
+    return portfolio.lapse_risk_by_state(p.policyholders, p.policies, p.premium_payments)
+
+
+def premium_collection_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return portfolio.premium_collection_by_month(read_table(spark, data_dir, "premium_payments"))

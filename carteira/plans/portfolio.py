@@ -428,3 +428,49 @@ def resolution_days_by_cause(claims: DataFrame) -> DataFrame:
         )
         .orderBy(F.col("cause").asc_nulls_last(), F.col("status").asc_nulls_last())
     )
+
+
+def lapse_risk_by_state(policyholders: DataFrame, policies: DataFrame, payments: DataFrame, as_of=None) -> DataFrame:
+    """Lapse-risk policies and annual premium at risk per holder state and risk band.
+
+    Lapsing policies are first summed per customer and band, so a holder of very many
+    policies is one row per band before it meets the holders; policies of unknown holders
+    form the NULL state.
+    """
+    per_customer = (
+        kpis.lapsing_policies(policies, payments, as_of)
+        .groupBy("customer_id", "lapse_risk")
+        .agg(F.count(F.lit(1)).alias("_policies"), C.money_sum("annual_premium").alias("_premium"))
+    )
+    return (
+        per_customer.join(policyholders.select("customer_id", "state"), "customer_id", "left")
+        .groupBy("state", "lapse_risk")
+        .agg(F.sum("_policies").cast("long").alias("policy_count"), F.sum("_premium").alias("_premium"))
+        .select("state", "lapse_risk", "policy_count", C.amount("_premium").alias("premium_at_risk"))
+        .orderBy(F.col("state").asc_nulls_last(), "lapse_risk")
+    )
+
+
+def premium_collection_by_month(payments: DataFrame) -> DataFrame:
+    """Premium collection per due month: instalments and amounts billed, paid, late and
+    defaulted, and the collection rate (paid over billed amount, in percent). Instalments
+    whose status is none of the three count as billed only."""
+    statuses = [
+        ("paid", schemas.PAYMENT_PAID),
+        ("late", schemas.PAYMENT_LATE),
+        ("defaulted", schemas.PAYMENT_DEFAULTED),
+    ]
+    sums = [F.count(F.lit(1)).alias("billed_count"), C.money_sum("amount").alias("_billed")]
+    for name, label in statuses:
+        match = C.is_label("status", label)
+        sums.append(C.count_where(match).alias(f"{name}_count"))
+        sums.append(F.sum(F.when(match, C.money("amount"))).alias(f"_{name}"))
+    per_month = payments.groupBy(C.month_start("due_date").alias("month")).agg(*sums)
+    return per_month.select(
+        "month",
+        "billed_count",
+        *[f"{name}_count" for name, _ in statuses],
+        C.amount("_billed").alias("billed_amount"),
+        *[C.amount(F.coalesce(f"_{name}", C.zero_money())).alias(f"{name}_amount") for name, _ in statuses],
+        C.ratio_pct(F.coalesce("_paid", C.zero_money()), "_billed").alias("collection_rate_pct"),
+    ).orderBy(F.col("month").asc_nulls_last())
