@@ -275,6 +275,10 @@ def approx_claimed_quantiles_by_cause(spark: SparkSession, data_dir: str) -> Dat
     return approx.approx_claimed_quantiles_by_cause(read_table(spark, data_dir, "claims"))
 
 
+def resolution_days_quantiles_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.resolution_days_quantiles_by_cause(read_table(spark, data_dir, "claims"))
+
+
 # ------------------------------------------------------------- feed, files and runs
 
 

@@ -63,3 +63,15 @@ def approx_claimed_quantiles_by_cause(claims: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("claims"), q.alias("_q"))
         .select("cause", "claims", F.col("_q")[0].alias("claimed_p50"), F.col("_q")[1].alias("claimed_p95"))
     )
+
+
+def resolution_days_quantiles_by_cause(claims: DataFrame) -> DataFrame:
+    """Approximate median and 95th percentile of resolution days per cause of loss, over
+    claims with a day count."""
+    q = F.percentile_approx("resolution_days", [0.5, 0.95], QUANTILE_ACCURACY)
+    return (
+        claims.where(F.col("resolution_days").isNotNull())
+        .groupBy("cause")
+        .agg(F.count(F.lit(1)).alias("claims"), q.alias("_q"))
+        .select("cause", "claims", F.col("_q")[0].alias("days_p50"), F.col("_q")[1].alias("days_p95"))
+    )

@@ -68,3 +68,16 @@ def test_claimed_quantiles_rank_error(spark, folder):
         assert r.claims == len(groups[r.cause])
         assert _within_rank(groups[r.cause], r.claimed_p50, 0.5)
         assert _within_rank(groups[r.cause], r.claimed_p95, 0.95)
+
+
+def test_resolution_days_quantiles_rank_error(spark, folder):
+    claims = read_portfolio(spark, folder).claims.where("resolution_days is not null")
+    groups = {}
+    for r in claims.select("cause", "resolution_days").collect():
+        groups.setdefault(r.cause, []).append(r.resolution_days)
+    out = jobs.resolution_days_quantiles_by_cause(spark, folder).collect()
+    assert {r.cause for r in out} == set(groups)
+    for r in out:
+        assert r.claims == len(groups[r.cause])
+        assert _within_rank(groups[r.cause], r.days_p50, 0.5)
+        assert _within_rank(groups[r.cause], r.days_p95, 0.95)
