@@ -340,3 +340,7 @@ def lapse_risk_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def premium_collection_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.premium_collection_by_month(read_table(spark, data_dir, "premium_payments"))
+
+
+def exposure_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    return portfolio.exposure_by_line(read_table(spark, data_dir, "policies"))

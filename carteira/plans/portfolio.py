@@ -474,3 +474,24 @@ def premium_collection_by_month(payments: DataFrame) -> DataFrame:
         *[C.amount(F.coalesce(f"_{name}", C.zero_money())).alias(f"{name}_amount") for name, _ in statuses],
         C.ratio_pct(F.coalesce("_paid", C.zero_money()), "_billed").alias("collection_rate_pct"),
     ).orderBy(F.col("month").asc_nulls_last())
+
+
+def exposure_by_line(policies: DataFrame) -> DataFrame:
+    """Insured exposure of active policies per line: policy count, total sum insured,
+    total annual premium and the premium rate per mille of sum insured (4 decimals)."""
+    per_line = (
+        stages.active_policies(policies)
+        .groupBy("line")
+        .agg(
+            F.count(F.lit(1)).alias("policy_count"),
+            C.money_sum("sum_insured").alias("_insured"),
+            C.money_sum("annual_premium").alias("_premium"),
+        )
+    )
+    return per_line.select(
+        "line",
+        "policy_count",
+        C.amount("_insured").alias("total_sum_insured"),
+        C.amount("_premium").alias("total_premium"),
+        C.round_half_up(C.safe_ratio("_premium", "_insured") * F.lit(1000.0), 4).alias("premium_rate_per_mille"),
+    ).orderBy(F.col("line").asc_nulls_last())
