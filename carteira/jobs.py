@@ -344,3 +344,8 @@ def premium_collection_by_month(spark: SparkSession, data_dir: str) -> DataFrame
 
 def exposure_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.exposure_by_line(read_table(spark, data_dir, "policies"))
+
+
+def paid_claim_severity_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = read_portfolio(spark, data_dir)
+    return portfolio.paid_claim_severity_by_line(p.claims, p.policies)

@@ -495,3 +495,38 @@ def exposure_by_line(policies: DataFrame) -> DataFrame:
         C.amount("_premium").alias("total_premium"),
         C.round_half_up(C.safe_ratio("_premium", "_insured") * F.lit(1000.0), 4).alias("premium_rate_per_mille"),
     ).orderBy(F.col("line").asc_nulls_last())
+
+
+def paid_claim_severity_by_line(claims: DataFrame, policies: DataFrame) -> DataFrame:
+    """Severity of paid claims per line of the claimed policy: paid claims, claimed and paid
+    totals, mean paid amount (over claims with an amount, 2 decimals) and the payout, paid
+    over claimed amount in percent. Claims are summed per policy before they meet the
+    policies, so a policy with very many claims reaches the join as one row."""
+    per_policy = (
+        stages.paid_claims(claims)
+        .groupBy("policy_id")
+        .agg(
+            F.count(F.lit(1)).alias("_claims"),
+            C.money_sum("claimed_amount").alias("_claimed"),
+            C.money_sum("paid_amount").alias("_paid"),
+            F.count("paid_amount").alias("_with_paid"),
+        )
+    )
+    per_line = (
+        per_policy.join(policies.select("policy_id", "line"), "policy_id")
+        .groupBy("line")
+        .agg(
+            F.sum("_claims").cast("long").alias("paid_claims"),
+            F.sum("_claimed").alias("_claimed"),
+            F.sum("_paid").alias("_paid"),
+            F.sum("_with_paid").alias("_with_paid"),
+        )
+    )
+    return per_line.select(
+        "line",
+        "paid_claims",
+        C.amount("_claimed").alias("total_claimed"),
+        C.amount("_paid").alias("total_paid"),
+        C.round_half_up(C.safe_ratio("_paid", "_with_paid") / F.lit(100.0), 2).alias("avg_paid"),
+        C.ratio_pct("_paid", "_claimed").alias("payout_pct"),
+    ).orderBy(F.col("line").asc_nulls_last())
