@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carteira.llm import language, line_rules, mixing, packing, repeats, secret_scan, simhash, url_rules
+from carteira.llm import (
+    language, line_rules, mixing, neighbors, packing, quality_model, repeats, secret_scan, simhash, url_rules,
+)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -66,3 +68,16 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = language.fold(F.col("doc_id"), 3) == 1
     found = language.identify(documents.select("doc_id", "text"), documents.where(~held_out))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many near-duplicates every embedding has under its label, and the group it belongs to."""
+    return neighbors.link_vectors(table(spark, data_dir, "embeddings"), least=0.98)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality score of every document, learned from three quarters of the labelled ones; the others are held out."""
+    documents = table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = language.fold(F.col("doc_id"), 4) == 2
+    scored = quality_model.score_quality(documents, documents.where(~held_out), table(spark, data_dir, "labels").where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
