@@ -76,10 +76,11 @@ class Graphs:
         return found, near
 
     @staticmethod
-    def _walk(queries, vectors, lists, start, width, at_once=4):
+    def _walk(queries, vectors, lists, start, width):
         n, count = len(vectors), len(queries)
         rows = np.arange(count)
         width = min(width, n)
+        take = min(width, max(4, width // 12))
         seen = np.zeros((count, n), dtype=bool)
         seen[rows, start] = True
         ids = np.zeros((count, width), dtype=np.int64)
@@ -89,23 +90,19 @@ class Graphs:
         active = rows
         while len(active):
             # The best vectors of each beam whose neighbours haven't been looked at.
-            take = min(at_once, width)
             rank = np.where(done[active], -np.inf, near[active])
             best = np.argpartition(-rank, take - 1, axis=1)[:, :take]
             fresh = np.isfinite(np.take_along_axis(rank, best, axis=1))
             done[active[:, None], best] = True
             around = lists[ids[active[:, None], best]].reshape(len(active), -1)
             new = ~seen[active[:, None], around] & np.repeat(fresh, lists.shape[1], axis=1)
-            seen[active[:, None], around] |= new
-            sims = np.full(around.shape, -np.inf, dtype=np.float32)
+            # One vector may be the neighbour of several: it counts once.
             r, c = np.nonzero(new)
+            _, first = np.unique(r * n + around[r, c], return_index=True)
+            r, c = r[first], c[first]
+            seen[active[r], around[r, c]] = True
+            sims = np.full(around.shape, -np.inf, dtype=np.float32)
             sims[r, c] = np.einsum("ij,ij->i", queries[active[r]], vectors[around[r, c]])
-            # One vector may be the neighbour of several: it counts once.
-            order = np.argsort(around, axis=1, kind="stable")
-            same = np.zeros(around.shape, dtype=bool)
-            sorted_ids = np.take_along_axis(around, order, axis=1)
-            np.put_along_axis(same, order[:, 1:], sorted_ids[:, 1:] == sorted_ids[:, :-1], axis=1)
-            sims[same] = -np.inf
             all_near = np.concatenate([near[active], sims], axis=1)
             all_ids = np.concatenate([ids[active], around], axis=1)
             all_done = np.concatenate([done[active], ~np.isfinite(sims)], axis=1)
