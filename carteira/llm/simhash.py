@@ -128,7 +128,11 @@ def drop_near_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str
     )
     same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("text_key") == F.col("key"))
     left = whole.join(kept, same, "left_semi")
-    repeated = grouped.join(kept, ["doc_id", "key"], "left_semi").groupBy("doc_id", "key").count().where("count > 1")
+    chosen = kept.select(F.col("doc_id").alias("kept_id"), F.col("key").alias("kept_key"))
+    repeated = (
+        grouped.join(chosen, F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("key") == F.col("kept_key")), "left_semi")
+        .groupBy("doc_id", "key").count().where("count > 1")
+    )
     if not repeated.isEmpty():  # rows that repeat both id and text
         left = left.dropDuplicates(["id", "text_key"])
     return left.select("row.*")
