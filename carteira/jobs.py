@@ -349,3 +349,8 @@ def exposure_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
 def paid_claim_severity_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
     p = read_portfolio(spark, data_dir)
     return portfolio.paid_claim_severity_by_line(p.claims, p.policies)
+
+
+def claim_frequency_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = read_portfolio(spark, data_dir)
+    return portfolio.claim_frequency_by_line(p.claims, p.policies)

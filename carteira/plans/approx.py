@@ -1,6 +1,6 @@
 """Approximate counts and quantiles, cheap enough to run on every load.
 
-Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``) and quantiles use
+Distinct counts use HyperLogLog sketches (``hll_sketch_agg``) and quantiles use
 mergeable quantile summaries (``percentile_approx``). Both aggregate partially in every
 task and merge small sketches after the shuffle, so a group holding most rows costs no
 more than any other, and memory per group is fixed rather than growing with the rows.
@@ -8,32 +8,36 @@ more than any other, and memory per group is fixed rather than growing with the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carteira.functions import columns as C
 from carteira.plans import kpis, stages
 
-# Relative standard deviation of the distinct-count sketches: 1%, so an estimate is
-# within 5% of the exact count with overwhelming probability.
-DISTINCT_RSD = 0.01
+# Sketches of 2**14 buckets: a standard error of 0.8%, so an estimate is within 5% of the
+# exact count with overwhelming probability.
+SKETCH_LOG_BUCKETS = 14
 # Accuracy of the quantile summaries: rank error at most rows / 10,000.
 QUANTILE_ACCURACY = 10_000
 
 
+def _distinct_policies() -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg("policy_id", SKETCH_LOG_BUCKETS)).cast("double")
+
+
 def approx_distinct_policies_by_line(policies: DataFrame) -> DataFrame:
     """Estimated distinct active policies per line."""
     return (
         stages.active_policies(policies)
         .groupBy("line")
-        .agg(F.approx_count_distinct("policy_id", DISTINCT_RSD).cast("double").alias("approx_policy_count"))
+        .agg(_distinct_policies().alias("approx_policy_count"))
     )
 
 
 def approx_billed_policies_by_month(payments: DataFrame) -> DataFrame:
     """Estimated distinct billed policies per due month."""
     return payments.groupBy(C.month_start("due_date").alias("month")).agg(
-        F.approx_count_distinct("policy_id", DISTINCT_RSD).cast("double").alias("approx_policies")
+        _distinct_policies().alias("approx_policies")
     )
 
 

@@ -530,3 +530,33 @@ def paid_claim_severity_by_line(claims: DataFrame, policies: DataFrame) -> DataF
         C.round_half_up(C.safe_ratio("_paid", "_with_paid") / F.lit(100.0), 2).alias("avg_paid"),
         C.ratio_pct("_paid", "_claimed").alias("payout_pct"),
     ).orderBy(F.col("line").asc_nulls_last())
+
+
+def claim_frequency_by_line(claims: DataFrame, policies: DataFrame) -> DataFrame:
+    """Claims of any status, and paid claims, per 100 active policies of each line.
+
+    Claims count for the line of their policy whatever that policy's status; lines without an
+    active policy have no row. Claims are counted per policy before they meet the policies.
+    """
+    active = stages.active_policies(policies).groupBy("line").agg(F.count(F.lit(1)).alias("active_policies"))
+    per_policy = claims.groupBy("policy_id").agg(
+        F.count(F.lit(1)).alias("_claims"), C.count_where(C.is_label("status", "Pago")).alias("_paid")
+    )
+    per_line = (
+        per_policy.join(policies.select("policy_id", "line"), "policy_id")
+        .where(F.col("line").isNotNull())
+        .groupBy(F.col("line").alias("_line"))
+        .agg(F.sum("_claims").alias("_claims"), F.sum("_paid").alias("_paid"))
+    )
+    return (
+        active.join(per_line, F.col("line") == F.col("_line"), "left")
+        .select(
+            "line",
+            "active_policies",
+            C.zero_if_null("_claims").cast("long").alias("claim_count"),
+            C.zero_if_null("_paid").cast("long").alias("paid_count"),
+        )
+        .withColumn("claims_per_100", C.ratio_pct("claim_count", "active_policies"))
+        .withColumn("paid_per_100", C.ratio_pct("paid_count", "active_policies"))
+        .orderBy(F.col("line").asc_nulls_last())
+    )

@@ -43,23 +43,21 @@ def scaled_settings(
     input_bytes: int,
     total_cores: int,
     target_partition_bytes: int = 256 * 1024**2,
-    max_shuffle_partitions: int = 65536,
 ) -> dict[str, str]:
     """Scan and shuffle settings for a job reading ``input_bytes`` on ``total_cores`` cores.
 
     Scan splits and shuffle partitions are sized to about ``target_partition_bytes`` so a
     task's data fits executor memory at any input size: 100 TB gives about 400,000 scan
-    splits. Shuffles carry projected or partially aggregated rows, far less than the input,
-    so their initial partition count is capped at ``max_shuffle_partitions`` (bounding the
-    map-output bookkeeping) and adaptive execution coalesces small ones. Partitions more
-    than five times the median and above the target are split by adaptive skew handling.
+    splits. Shuffles start with as many partitions, because some jobs (deduplication, joins of
+    single claims and payments) shuffle whole rows; adaptive execution coalesces small ones.
+    Partitions more than five times the median and above the target are split by adaptive
+    skew handling.
     """
     partitions = max(2 * total_cores, math.ceil(input_bytes / target_partition_bytes))
-    shuffle = min(partitions, max(max_shuffle_partitions, 2 * total_cores))
     return {
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
-        "spark.sql.shuffle.partitions": str(shuffle),
-        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(shuffle),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes),
     }
