@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from carteira import jobs
+from carteira import jobs, schemas
 from carteira.sources import claim_feed
 from carteira.sources.tables import read_table
 
@@ -102,6 +102,36 @@ def test_hand_made_lines(spark):
     assert "occurred_on" in reasons[6] and "occurred_on" in reasons[12]
 
 
+def test_long_and_unclosed_lines_are_quarantined_alone(spark):
+    # Made-up lines for the test: 50,000 quoted fields, 50,000 blanks, and quotes left open.
+    good = "1,10,Colisão,100.50,2021-02-03,Pago,5,90.00"
+    lines = [good, ",".join(['"a,b"'] * 50_000), "2" + " " * 50_000 + "x", '3,10,"Colisão,100.50,2021-02-03,Pago,5,90.00',
+             '4,10,Colisão,100.50,2021-02-03,Pago,5,"90.00', '"' * 50_001]
+    feed = spark.createDataFrame([(1, i + 1, text) for i, text in enumerate(lines)], schemas.CLAIM_FEED)
+    assert [r.line_no for r in claim_feed.load_claim_feed(feed).collect()] == [1]
+    reasons = {r.line_no: r.reason for r in claim_feed.quarantine_claim_feed(feed).collect()}
+    assert set(reasons) == {2, 3, 4, 5, 6}
+    assert "50000" in reasons[2] and "quote" in reasons[4] and "quote" in reasons[5]
+
+
+def test_columns_follow_the_header_of_each_file(spark):
+    # Made-up feed files for the test: one reordered header, one that lacks a column, one missing.
+    feed = spark.createDataFrame(
+        [
+            (1, 0, "\ufeffstatus,valor_pago,sinistro_id,apolice_id,causa,valor_reclamado,data_ocorrencia,dias_resolucao\r"),
+            (1, 1, "Pago,90.00,1,10,Colisão,100.50,2021-02-03,5"),
+            (2, 0, "sinistro_id,apolice_id,causa,valor_reclamado,data_ocorrencia,status,dias,valor_pago"),
+            (2, 1, "2,10,Colisão,100.50,2021-02-03,Pago,5,90.00"),
+            (3, 1, "3,10,Colisão,100.50,2021-02-03,Pago,5,90.00"),
+        ],
+        schemas.CLAIM_FEED,
+    )
+    loaded = {r.claim_id: tuple(r)[3:] for r in claim_feed.load_claim_feed(feed).collect()}
+    row = (10, "Colisão", 100.5, dt.date(2021, 2, 3), "Pago", 5, 90.0)
+    assert loaded == {1: row, 3: row}
+    assert [r.batch_id for r in claim_feed.quarantine_claim_feed(feed).collect()] == [2]
+
+
 def test_feed_jobs_split_every_line(spark, sf001):
     loaded = jobs.claim_feed_load(spark, sf001)
     quarantined = jobs.claim_feed_quarantine(spark, sf001)
