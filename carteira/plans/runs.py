@@ -9,8 +9,9 @@ back cuts the lineage of the computation, so later actions do not recompute it.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carteira import schemas
@@ -69,7 +70,9 @@ def _run_all(
     out_dir: str,
     as_of,
 ) -> DataFrame:
-    """Write each job's result to ``out_dir/<name>`` and count the rows written."""
+    """Write each job's result to ``out_dir/<name>`` and count the rows written. All of them
+    use one date, also when the run passes midnight."""
+    as_of = as_of or spark.range(1).select(F.current_date()).first()[0]
     counts = []
     for name, job in jobs.items():
         written = write_table(job(portfolio, as_of), f"{out_dir.rstrip('/')}/{name}")
@@ -104,6 +107,36 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return result
 
 
+def csv_reports_run(spark: SparkSession, csv_dir: str, out_dir: str, as_of=None) -> DataFrame:
+    """From a folder of the source system's CSV files to the five written reports.
+
+    Writes each report as its own table under ``out_dir``, replacing an earlier run, and
+    returns one row per report line: ``report``, ``position`` in its order, ``item`` (what
+    the line is about) and ``figure`` (its main figure).
+    """
+    portfolio = Portfolio(**csv_io.read_source_portfolio(spark, csv_dir))
+    portfolio_reports_run(spark, portfolio, out_dir, as_of)
+    overview = [
+        ("loss_ratio_by_line", "line", "loss_ratio_pct", ["loss_ratio_pct"]),
+        ("customer_risk_report", "customer_id", "risk_score", ["risk_score", "claim_count"]),
+        ("monthly_claims_report", "month", "claim_count", ["month"]),
+        ("lapse_risk_report", "policy_id", "days_since_payment", ["days_since_payment"]),
+        ("customer_ltv_report", "customer_id", "ltv", ["ltv"]),
+    ]
+    lines = []
+    for report, item, figure, best_first in overview:
+        order = Window.orderBy(*[F.col(c).desc_nulls_last() for c in best_first], F.col(item).asc_nulls_last())
+        lines.append(
+            spark.read.parquet(f"{out_dir.rstrip('/')}/{report}").select(
+                F.lit(report).alias("report"),
+                F.row_number().over(order).cast("bigint").alias("position"),
+                F.col(item).cast("string").alias("item"),
+                F.col(figure).cast("double").alias("figure"),
+            )
+        )
+    return reduce(DataFrame.unionByName, lines)
+
+
 def portfolio_csv_export(portfolio: Portfolio, out_dir: str) -> DataFrame:
     """Write the four tables as headed UTF-8 CSV folders ``out_dir/<table>``, replacing
     earlier output; one row per table with the number of data rows written."""

@@ -4,14 +4,18 @@ Writing: one header line of column names, comma separated, no index column, ISO
 timestamps with microseconds, NULL as an empty field, and fields holding commas or quotes
 quoted. Reading: the declared schema of the table is applied, so no inference pass runs,
 and an empty field reads back as NULL while a quoted empty string stays an empty string.
+Text may hold line breaks, so each file is read whole by one task; writing therefore splits
+a table into files of at most ``ROWS_PER_FILE`` rows.
 
 The source system writes its files with Portuguese column names; ``read_source_csv`` maps
-them by name to this engine's column names.
+them by name to this engine's column names and ``write_source_portfolio`` writes them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,12 +36,20 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": "", "mode": "FAILFAST"}
+# The reader takes every text equal to nullValue as NULL; a character that text never holds
+# keeps a quoted empty string apart from an empty field.
+READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\0", "emptyValue": "", "mode": "FAILFAST", "multiLine": "true"}
+
+# The source system's files: NULL and empty text are both an empty field.
+SOURCE_OPTIONS = {**CSV_OPTIONS, "emptyValue": ""}
+SOURCE_READ_OPTIONS = {**READ_OPTIONS, "nullValue": ""}
+
+ROWS_PER_FILE = 1_000_000
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as a folder of headed CSV files at ``path``, replacing earlier output."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("overwrite").option("maxRecordsPerFile", ROWS_PER_FILE).options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -45,42 +57,122 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
 
 
-def source_schema(table: str) -> T.StructType:
-    """The table's schema under the source system's Portuguese column names."""
-    fields = schemas.SCHEMAS[table].fields
-    headers = schemas.SOURCE_HEADERS[table]
-    return T.StructType([T.StructField(h, f.dataType) for h, f in zip(headers, fields)])
-
-
-def read_source_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read a source-system CSV file of ``table`` into the engine's column names and types.
+def read_source_csv(spark: SparkSession, path: str | list[str], table: str) -> DataFrame:
+    """Read source-system CSV of ``table`` into the engine's column names and types.
 
     Each Portuguese header maps by name to the column in the same position of the table's
-    schema; columns the header names but the mapping does not know are ignored, and the
-    engine columns the source does not carry (arrival timestamps) are absent.
+    schema; other columns are ignored, and the engine columns the source does not carry
+    (arrival timestamps) are absent. A missing column is an error.
     """
-    raw = spark.read.options(**READ_OPTIONS).option("enforceSchema", "false").csv(path, schema=None, inferSchema=False)
-    present = set(raw.columns)
-    fields = schemas.SCHEMAS[table].fields
+    raw = spark.read.options(**SOURCE_READ_OPTIONS).option("enforceSchema", "false").csv(path, inferSchema=False)
     headers = schemas.SOURCE_HEADERS[table]
-    selected = [
-        F.col(f"`{h}`").cast(f.dataType).alias(f.name) for h, f in zip(headers, fields) if h in present
-    ]
-    return raw.select(*selected)
+    missing = [h for h in headers if h not in raw.columns]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    return raw.select(
+        *[F.col(f"`{h}`").cast(f.dataType).alias(f.name) for h, f in zip(headers, schemas.SCHEMAS[table].fields)]
+    )
 
 
 def read_source_portfolio(spark: SparkSession, folder: str, register: bool = True) -> dict[str, DataFrame]:
     """Load the four tables of a source-system export: ``clientes``, ``apolices``,
-    ``sinistros`` and ``pagamentos`` CSV files (or folders of them) under ``folder``.
+    ``sinistros`` and ``pagamentos`` under ``folder``, each a ``.csv`` file or a folder of them.
 
     Returns the tables under this engine's names and column names, with declared types;
-    with ``register`` they are also made queryable by name in Spark SQL.
+    with ``register`` they are also made queryable by name in Spark SQL. A missing file or
+    column is an error.
     """
-    base = folder.rstrip("/")
     tables = {}
     for table in schemas.PORTFOLIO_TABLES:
-        path = f"{base}/{schemas.SOURCE_FILE_NAMES[table]}*"
+        # matches the name itself and the name with .csv, nothing else
+        path = f"{folder.rstrip('/')}/{schemas.SOURCE_FILE_NAMES[table]}{{,.csv}}"
         tables[table] = read_source_csv(spark, path, table)
         if register:
             tables[table].createOrReplaceTempView(table)
     return tables
+
+
+def read_inferred(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Read headed CSV of which nothing is declared: names come from the header, types from
+    every record.
+
+    A column is bigint, double, date or string: the first that all its non-empty fields fit.
+    Returns the typed table and one row per column: ``position`` (from 1), ``column_name``,
+    ``column_type``, ``row_count`` and ``null_count``.
+    """
+    text = spark.read.options(**SOURCE_READ_OPTIONS).csv(path, inferSchema=False)
+    columns = [F.col(f"`{c}`") for c in text.columns]
+
+    def fits(c: Column, pattern: str, kind: str) -> Column:
+        return F.coalesce(F.bool_and(c.rlike(pattern) & c.try_cast(kind).isNotNull()), F.lit(False))
+
+    def inferred(c: Column) -> Column:
+        return (
+            F.when(fits(c, r"^-?[0-9]+\z", "bigint"), "bigint")
+            .when(fits(c, r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z", "double"), "double")
+            .when(fits(c, r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z", "date"), "date")
+            .otherwise("string")
+        )
+
+    profile = text.agg(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(i).cast("bigint").alias("position"),
+                    F.lit(name).alias("column_name"),
+                    inferred(c).alias("column_type"),
+                    F.count(F.lit(1)).alias("row_count"),
+                    F.count_if(c.isNull()).alias("null_count"),
+                )
+                for i, (name, c) in enumerate(zip(text.columns, columns), start=1)
+            ]
+        ).alias("columns")
+    ).select(F.inline("columns"))
+    found = profile.collect()  # one row per column of the file
+    typed = text.select(*[c.cast(row.column_type).alias(row.column_name) for c, row in zip(columns, found)])
+    return typed, spark.createDataFrame(found, profile.schema)
+
+
+def read_inferred_portfolio(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the source system's four files without declared columns and make them queryable
+    under their own names (``clientes``, ...); one row per column of each file."""
+    profiles = []
+    for name in schemas.SOURCE_FILE_NAMES.values():
+        typed, profile = read_inferred(spark, f"{folder.rstrip('/')}/{name}{{,.csv}}")
+        typed.createOrReplaceTempView(name)
+        profiles.append(profile.select(F.lit(name).alias("file"), "*"))
+    return reduce(DataFrame.unionByName, profiles)
+
+
+def _plain_decimal(c: Column) -> Column:
+    """The shortest plain decimal text of a double, with at least one decimal."""
+    cents = c.cast("decimal(38,2)")
+    digits = F.when(c.cast("string").contains("E"), c.cast("decimal(38,18)").cast("string")).otherwise(c.cast("string"))
+    shortest = F.regexp_replace(F.rtrim(digits, F.lit("0")), r"\.\z", ".0")
+    return F.when(cents.cast("double") == c, F.regexp_replace(cents.cast("string"), r"0\z", "")).otherwise(shortest)
+
+
+def source_fields(df: DataFrame, table: str) -> DataFrame:
+    """``df`` as the source system writes it: its column names and the text of every field."""
+    fields = zip(schemas.SCHEMAS[table].fields, schemas.SOURCE_HEADERS[table])
+    return df.select(
+        *[
+            (_plain_decimal(F.col(f.name)) if isinstance(f.dataType, T.DoubleType) else F.col(f.name).cast("string")).alias(h)
+            for f, h in fields
+        ]
+    )
+
+
+def write_source_portfolio(tables: dict[str, DataFrame], folder: str) -> DataFrame:
+    """Write the four tables as the source system's CSV files, replacing earlier output.
+
+    Returns one row per record: ``file`` (``clientes``, ...) and the record's text.
+    """
+    records = []
+    for table in schemas.PORTFOLIO_TABLES:
+        name = schemas.SOURCE_FILE_NAMES[table]
+        text = source_fields(tables[table], table)
+        writer = text.write.mode("overwrite").option("maxRecordsPerFile", ROWS_PER_FILE)
+        writer.options(**SOURCE_OPTIONS).csv(f"{folder.rstrip('/')}/{name}")
+        records.append(text.select(F.lit(name).alias("file"), F.to_csv(F.struct("*"), SOURCE_OPTIONS).alias("record")))
+    return reduce(DataFrame.unionByName, records)

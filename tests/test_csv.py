@@ -1,8 +1,11 @@
 """CSV export and source-system CSV loading keep types, NULLs, repeats and text."""
 
+import datetime as dt
 import os
 import tempfile
 
+import pytest
+
 from carteira import jobs, schemas
 from carteira.plans import runs
 from carteira.sources import csv as csv_io
@@ -61,3 +64,74 @@ def test_source_headers_map_to_engine_columns(tmp_path, spark):
     assert tables["claims"].columns == list(schemas.FEED_CLAIM_COLUMNS)
     assert tables["claims"].count() == 2
     assert spark.sql("select count(*) c from premium_payments").first().c == 1
+
+
+def odd_text_portfolio(spark):
+    """Made-up tables for the test, with text that CSV has to protect."""
+    names = ["Ana\nMaria", "Rio\r\nSul", "a\rb", 'Diz "oi", sai', " borda ", "", None, '"', "\u0065\u0301", "#x", "a\\"]
+    day = dt.date(2020, 2, 29)
+    at = dt.datetime(2021, 1, 2, 3, 4, 5, 678901)
+    rows = {
+        "policyholders": [(i, name, "SP", "PF", day, None) for i, name in enumerate(names)],
+        "policies": [(1, 1, "Auto", 1200.0, 12345678.9, day, "Ativa", None), (2, 1, None, 0.1, 45265.24, day, "Ativa", day)],
+        "claims": [(1, 1, "Colisão", 1e-5, day, "Pago\n", 3, 1e15, at)] * 2,
+        "premium_payments": [(1, 1, None, day, "Pago", at)],
+    }
+    return {name: spark.createDataFrame(r, schemas.SCHEMAS[name]) for name, r in rows.items()}
+
+
+def test_round_trip_keeps_line_breaks_quotes_and_blanks(spark, tmp_path):
+    for name, df in odd_text_portfolio(spark).items():
+        csv_io.write_csv(df, str(tmp_path / name))
+        back = csv_io.read_csv(spark, str(tmp_path / name), schemas.SCHEMAS[name])
+        assert sorted(map(repr, back.collect())) == sorted(map(repr, df.collect()))
+
+
+def test_source_files_hold_plain_records_under_their_header(spark, tmp_path):
+    tables = odd_text_portfolio(spark)
+    for _ in range(2):
+        records = csv_io.write_source_portfolio(tables, str(tmp_path)).collect()
+    by_file = {name: sorted(r.record for r in records if r.file == name) for name in ("clientes", "apolices", "sinistros", "pagamentos")}
+    assert by_file["apolices"] == ["1,1,Auto,1200.0,12345678.9,2020-02-29,Ativa,", "2,1,,0.1,45265.24,2020-02-29,Ativa,2020-02-29"]
+    assert by_file["sinistros"] == ['1,1,Colisão,0.00001,2020-02-29,"Pago\n",3,1000000000000000.0'] * 2
+    assert by_file["pagamentos"] == ["1,1,,2020-02-29,Pago"]
+    assert '3,"Diz ""oi"", sai",SP,PF,2020-02-29,' in by_file["clientes"]
+    assert "4, borda ,SP,PF,2020-02-29," in by_file["clientes"] and "5,,SP,PF,2020-02-29," in by_file["clientes"]
+    assert "9,#x,SP,PF,2020-02-29," in by_file["clientes"] and "10,a\\,SP,PF,2020-02-29," in by_file["clientes"]
+    for table, name in schemas.SOURCE_FILE_NAMES.items():
+        written = []
+        for part in (tmp_path / name).glob("*.csv"):
+            text = part.read_bytes().decode()
+            header = ",".join(schemas.SOURCE_HEADERS[table]) + "\n"
+            assert text.startswith(header)
+            written += [text[len(header):]]
+        assert sorted("".join(written)) == sorted("".join(r + "\n" for r in by_file[name]))
+    loaded = csv_io.read_source_portfolio(spark, str(tmp_path))
+    assert {r.customer_id: r.name for r in loaded["policyholders"].collect()} == {
+        r.customer_id: r.name or None for r in tables["policyholders"].collect()
+    }
+    assert [r.claimed_amount for r in loaded["claims"].collect()] == [1e-5, 1e-5]
+
+
+def test_missing_source_column_or_file_is_an_error(spark, tmp_path):
+    csv_io.write_source_portfolio(odd_text_portfolio(spark), str(tmp_path))
+    (tmp_path / "short").mkdir()
+    (tmp_path / "short" / "clientes_old.csv").write_text(",".join(schemas.SOURCE_HEADERS["policyholders"]) + "\n")
+    with pytest.raises(Exception, match="clientes"):
+        csv_io.read_source_portfolio(spark, str(tmp_path / "short"))
+    (tmp_path / "short" / "clientes.csv").write_text("cliente_id,nome\n1,Ana\n")
+    with pytest.raises(ValueError, match="estado"):
+        csv_io.read_source_portfolio(spark, str(tmp_path / "short"))
+
+
+def test_types_are_found_from_every_record(spark, tmp_path):
+    # Made-up files for the test: one misfit in the last record widens a column.
+    header = "a,b,c,d,e,f,g\n"
+    rows = ["1,1,2020-02-29,,9223372036854775807,1,x"] * 3 + ["-2,1.5,2021-02-28,,9223372036854775808,2021-02-30,"]
+    for name in schemas.SOURCE_FILE_NAMES.values():
+        (tmp_path / f"{name}.csv").write_text(header + "\n".join(rows) + "\n")
+    found = [tuple(r)[1:] for r in csv_io.read_inferred_portfolio(spark, str(tmp_path)).collect() if r.file == "clientes"]
+    kinds = ["bigint", "double", "date", "string", "double", "string", "string"]
+    nulls = [0, 0, 0, 4, 0, 0, 1]
+    assert found == [(i + 1, "abcdefg"[i], kinds[i], 4, nulls[i]) for i in range(7)]
+    assert spark.sql("select sum(a) s, max(c) c from clientes").first() == (1, dt.date(2021, 2, 28))
