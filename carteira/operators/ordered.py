@@ -14,8 +14,12 @@ of work per task:
   bucket, and adds the offset.
 
 Bucket tables hold one row per distinct bucket, so their size is bounded by the bucket count
-and not by the data. They are joined back with a plain join: adaptive execution measures
-them at run time and broadcasts them when they are small, and keeps a shuffle join otherwise.
+and not by the data. They are written before they are joined back with a plain join: the
+planner then knows their size and broadcasts small ones without first shuffling all rows on
+the few bucket values, and keeps a shuffle join for large ones.
+
+When only a few rows of a large table are wanted (a top 20), :func:`rows_before` places just
+those rows among all others, in one aggregation.
 NULL sort values are placed last throughout, and joins back to buckets are NULL-safe.
 """
 
@@ -26,6 +30,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carteira.session import materialize
+
 # (column name, descending) pairs; NULLs always sort last.
 OrderSpec = Sequence[tuple[str, bool]]
 
@@ -39,6 +45,7 @@ def sort_exprs(order: OrderSpec, prefix: str = "") -> list[Column]:
 
 def _join_back(df: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Attach the columns of ``table`` (keyed by ``_b_<key>`` columns) to ``df``, NULL-safe."""
+    table = materialize(table, "bucket-table")
     cond = [df[k].eqNullSafe(table[f"_b_{k}"]) for k in keys]
     joined = df.join(table, cond, "left")
     return joined.drop(*[f"_b_{k}" for k in keys])
@@ -119,13 +126,18 @@ def ntile_total_order(
     placed = _join_back(with_bucket, table, [*keys, "_bucket"])
     inside = Window.partitionBy(*keys, "_bucket").orderBy(F.col(id_col).asc_nulls_last())
     pos = F.col("_offset") + F.row_number().over(inside)
-    q = F.floor(F.col("_total") / tiles)
-    r = F.col("_total") - q * tiles
+    return placed.withColumn(name, tile_of(pos, F.col("_total"), tiles)).drop("_bucket", "_offset", "_total")
+
+
+def tile_of(position: Column, total: Column, tiles: int) -> Column:
+    """The tile of the row at ``position`` (from 1) of ``total`` ordered rows."""
+    q = F.floor(total / tiles)
+    r = total - q * tiles
     big_rows = r * (q + 1)
-    tile = F.when(pos <= big_rows, F.floor((pos - 1) / (q + 1)) + 1).otherwise(
-        r + F.floor((pos - big_rows - 1) / q) + 1
+    tile = F.when(position <= big_rows, F.floor((position - 1) / (q + 1)) + 1).otherwise(
+        r + F.floor((position - big_rows - 1) / q) + 1
     )
-    return placed.withColumn(name, tile.cast("long")).drop("_bucket", "_offset", "_total")
+    return tile.cast("long")
 
 
 def percent_rank_by_value(
@@ -204,6 +216,45 @@ def running_sum(
     return placed.withColumn(name, total).drop("_offset")
 
 
+def _sort_key(order: OrderSpec) -> Column:
+    """Numeric sort columns as one value that compares in ``order``, NULLs last."""
+    parts = []
+    for i, (c, desc) in enumerate(order):
+        value = -F.col(c) if desc else F.col(c)
+        parts += [F.col(c).isNull().alias(f"null{i}"), F.coalesce(value, F.lit(0)).alias(f"value{i}")]
+    return F.struct(*parts)
+
+
+def rows_before(few: DataFrame, among: DataFrame, order: OrderSpec, partition_by: Sequence[str], name: str) -> DataFrame:
+    """``few`` with the number of rows of ``among`` that sort strictly before each of them in
+    ``order`` (numeric columns, NULLs last) within ``partition_by``.
+
+    ``few`` must be small and already computed (the first rows of a ranking). Each row of
+    ``among`` is counted once, under the first of the few sort keys that comes after it, so
+    the one shuffle carries at most a count per partition and key.
+    """
+    parts = list(partition_by)
+    keys = few.agg(F.array_sort(F.collect_set(_sort_key(order)))).scalar()
+    own = _sort_key(order)
+    key = F.col("_key")
+    counted = (
+        among.select(*parts, own.alias("_own"), keys.alias("_keys"))
+        .withColumn("_key", F.get(F.filter("_keys", lambda k: k > F.col("_own")), F.lit(0)))
+        .where(key.isNotNull())
+        .groupBy(*parts, "_key")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    wanted = few.select(*parts, own.alias("_key"), F.lit(0).cast("bigint").alias("_n"))
+    upto = Window.partitionBy(*parts).orderBy("_key").rowsBetween(Window.unboundedPreceding, 0)
+    table = (
+        counted.union(wanted)
+        .groupBy(*parts, "_key")
+        .agg(F.sum("_n").alias("_n"))
+        .select(*[F.col(c).alias(f"_b_{c}") for c in [*parts, "_key"]], F.sum("_n").over(upto).alias(name))
+    )
+    return _join_back(few.withColumn("_key", own), table, [*parts, "_key"]).drop("_key")
+
+
 def top_k_per_group(
     df: DataFrame,
     group_by: Sequence[str],

@@ -53,9 +53,51 @@ RISK_ORDER = [("risk_score", True), ("claim_count", True)]
 SCORE_ORDER = [("risk_score", True)]
 
 
+# Up to this many rows are ranked by placing them among all others; longer results rank all.
+FEW_ROWS = 1000
+
+
+def _riskiest_holders(
+    policyholders: DataFrame, policies: DataFrame, claims: DataFrame, payments: DataFrame, limit: int
+) -> DataFrame:
+    """The first ``limit`` holders of the risk ranking with their ranks and quartile.
+
+    They are picked by a sort with a limit first. Only their own payments are read further,
+    and all other holders are merely counted.
+    """
+    holders = policyholders.select("customer_id", "name", "state", "segment", "risk_score")
+    figures = (
+        holders.join(stages.claims_by_customer_exact(claims, policies), "customer_id", "left")
+        .withColumn("claim_count", C.zero_if_null("claim_count").cast("long"))
+        .withColumn("paid", F.coalesce("paid", C.zero_money()))
+    )
+    top = materialize(figures.orderBy(*ordered.sort_exprs([*RISK_ORDER, ("customer_id", False)])).limit(limit))
+    theirs = materialize(policies.select("policy_id", "customer_id").join(top.select("customer_id"), "customer_id", "left_semi"))
+    billed = stages.defaults_by_customer(payments.join(theirs.select("policy_id"), "policy_id", "left_semi"), theirs)
+    top = top.join(billed, "customer_id", "left").withColumns({
+        "defaulted_payments": C.zero_if_null("defaulted_payments").cast("long"),
+        "default_rate_pct": C.ratio_pct("defaulted_payments", "total_payments"),
+        "risk_rank": F.rank().over(Window.orderBy(*ordered.sort_exprs(RISK_ORDER))).cast("long"),
+    })
+    top = materialize(top)
+    top = ordered.rows_before(top, holders, SCORE_ORDER, ["state"], "_riskier_in_state")
+    top = ordered.rows_before(top, holders, [*SCORE_ORDER, ("customer_id", False)], [], "_before")
+    holder_count = holders.agg(F.count(F.lit(1))).scalar()
+    return top.withColumn("state_risk_rank", F.col("_riskier_in_state") + 1).withColumn(
+        "risk_quartile", ordered.tile_of(F.col("_before") + 1, holder_count, 4)
+    )
+
+
 def _ranked_holders(
-    policyholders: DataFrame, policies: DataFrame, claims: DataFrame, payments: DataFrame, state_rank: bool
+    policyholders: DataFrame,
+    policies: DataFrame,
+    claims: DataFrame,
+    payments: DataFrame,
+    state_rank: bool,
+    limit: int | None,
 ) -> DataFrame:
+    if limit is not None and limit <= FEW_ROWS:
+        return _riskiest_holders(policyholders, policies, claims, payments, limit)
     profile = materialize(stages.customer_risk_profile_exact(policyholders, policies, claims, payments))
     ranked = ordered.value_rank(profile, RISK_ORDER, name="risk_rank")
     if state_rank:
@@ -73,7 +115,7 @@ def customer_risk_ranking(
     """Policyholders ranked by risk score then claim count, with default rate, state rank
     and risk quartile (1 is riskiest). Ranks and tiles cover every holder; ``limit`` cuts
     the ordered result (``None`` keeps every holder)."""
-    ranked = _ranked_holders(policyholders, policies, claims, payments, state_rank=True)
+    ranked = _ranked_holders(policyholders, policies, claims, payments, state_rank=True, limit=limit)
     out = ranked.select(
         "customer_id",
         "name",
@@ -99,7 +141,7 @@ def customer_risk_report(
 ) -> DataFrame:
     """Report form of the risk ranking: defaulted payment count instead of the rate, no
     state rank, the ten riskiest holders."""
-    ranked = _ranked_holders(policyholders, policies, claims, payments, state_rank=False)
+    ranked = _ranked_holders(policyholders, policies, claims, payments, state_rank=False, limit=limit)
     out = ranked.select(
         "customer_id",
         "name",
@@ -176,7 +218,11 @@ def lapsing_policies(policies: DataFrame, payments: DataFrame, as_of=None) -> Da
 
     Never-billed policies have no day count and are left out.
     """
-    aged = stages.policy_payment_age(policies, payments, as_of)
+    return lapsing(stages.policy_payment_age(policies, payments, as_of))
+
+
+def lapsing(aged: DataFrame) -> DataFrame:
+    """The policies of ``aged`` over 60 days without a billed due date, banded."""
     return aged.where(F.col("days_since_payment") > LAPSE_DAYS).withColumn(
         "lapse_risk", C.lapse_band("days_since_payment")
     )
@@ -242,18 +288,24 @@ def customer_ltv(policyholders: DataFrame, policies: DataFrame, limit: int | Non
     segment mean, distance from it and percentile. Segment figures use every qualifying
     customer; ``limit`` cuts the ordered result (``None`` keeps every row)."""
     revenue = materialize(customer_revenue(policyholders, policies))
-    segment_stats = (
+    segment_stats = materialize(
         revenue.groupBy("segment")
-        .agg(F.sum("revenue").alias("_seg_sum"), F.count("revenue").alias("_seg_n"))
+        .agg(F.sum("revenue").alias("_seg_sum"), F.count("revenue").alias("_seg_n"), F.count(F.lit(1)).alias("_seg_rows"))
         .select(
             F.col("segment").alias("_b_segment"),
             F.try_divide(C.amount("_seg_sum"), F.col("_seg_n").cast("double")).alias("_seg_mean"),
+            "_seg_rows",
         )
     )
-    with_mean = revenue.join(
-        segment_stats, revenue["segment"].eqNullSafe(segment_stats["_b_segment"]), "left"
-    ).drop("_b_segment")
-    ranked = ordered.percent_rank_by_value(with_mean, "revenue", ["segment"], name="_pr")
+    if limit is not None and limit <= FEW_ROWS:
+        top = materialize(revenue.orderBy(F.col("revenue").desc_nulls_last(), "customer_id").limit(limit))
+        ranked = ordered.rows_before(top, revenue, [("revenue", False)], ["segment"], "_below")
+    else:
+        ranked = ordered.percent_rank_by_value(revenue, "revenue", ["segment"], name="_pr")
+    ranked = ranked.join(segment_stats, ranked["segment"].eqNullSafe(segment_stats["_b_segment"]), "left")
+    if "_below" in ranked.columns:
+        share = F.try_divide(F.col("_below").cast("double"), (F.col("_seg_rows") - 1).cast("double"))
+        ranked = ranked.withColumn("_pr", F.coalesce(share, F.lit(0.0)))
     revenue_d = C.amount("revenue")
     out = ranked.select(
         "customer_id",

@@ -180,7 +180,11 @@ def payment_recency(payments: DataFrame) -> DataFrame:
 
 def policy_payment_age(policies: DataFrame, payments: DataFrame, as_of=None) -> DataFrame:
     """Every active policy with its payment recency and days since the latest due date."""
-    recency = payment_recency(payments)
+    return policy_age_from_recency(policies, payment_recency(payments), as_of)
+
+
+def policy_age_from_recency(policies: DataFrame, recency: DataFrame, as_of=None) -> DataFrame:
+    """The same from a table of payment recency per policy."""
     return (
         active_policies(policies)
         .select("policy_id", "customer_id", "line", "annual_premium")

@@ -115,3 +115,13 @@ def test_percent_rank_with_a_huge_outlier(spark):
     assert _pairs(mine, "p") == _pairs(plain, "p")
     buckets = df.select(ordered.range_bucket(df, "value", 4096, log_scale=True).alias("b")).distinct().count()
     assert buckets > 500
+
+
+@pytest.mark.parametrize("parts", [[], ["grp"]])
+def test_rows_before_places_a_few_rows_among_all(df, parts):
+    order = [("score", True), ("value", False)]
+    few = df.orderBy("id").limit(25)
+    mine = ordered.rows_before(few, df, order, parts, "n")
+    rank = F.rank().over(Window.partitionBy(*parts).orderBy(*ordered.sort_exprs(order)))
+    plain = df.withColumn("n", rank - 1).orderBy("id").limit(25)
+    assert _pairs(mine, "n") == _pairs(plain, "n")

@@ -1,6 +1,7 @@
 """The salted join equals the plain join, and plans stay JVM-side with pushed filters."""
 
 import random
+import re
 
 import pytest
 
@@ -45,3 +46,17 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(status), EqualTo(status,Ativa)]" in plan
     assert "ReadSchema: struct<policy_id:bigint,line:string,annual_premium:double,status:string>" in plan
+
+
+@pytest.mark.parametrize("name", ["customer_risk_ranking", "customer_risk_report", "customer_ltv", "customer_ltv_report"])
+def test_short_rankings_shuffle_counts_not_holders(spark, sf001, name):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100000")
+    try:
+        df = getattr(jobs, name)(spark, sf001)
+        df.collect()
+        moved = [int(n) for n in re.findall(r"ShuffleQueryStage.*?rowCount=(\d+)", df._jdf.queryExecution().toString())]
+        assert "SortMergeJoin" not in _plan(df).split("Initial Plan")[0]
+        assert all(n < 1000 for n in moved)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
