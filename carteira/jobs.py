@@ -3,7 +3,8 @@ that holds the portfolio tables, and returning the job's result as a DataFrame.
 
 Jobs that write tables write under a fresh folder below the session's
 ``spark.checkpoint.dir`` and return their summary; jobs with a reference date ``as_of``
-take today's date unless one is given.
+take today's date unless one is given, and runs of several reports take an ``out_dir``, whose
+earlier output they replace.
 """
 
 from __future__ import annotations
@@ -11,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carteira.plans import approx, generate, kpis, portfolio, quality, runs, stages
+from carteira.plans import actuarial, approx, generate, kpis, portfolio, quality, runs, stages
 from carteira.session import new_work_dir
+from carteira.sources import csv as source_csv
 from carteira.sources.tables import read_portfolio, read_table
 
 
@@ -48,14 +50,14 @@ def monthly_claims_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.monthly_claims_report(read_table(spark, data_dir, "claims"))
 
 
-def lapse_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def lapse_risk(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     p = read_portfolio(spark, data_dir)
-    return kpis.lapse_risk(p.policies, p.premium_payments)
+    return kpis.lapse_risk(p.policies, p.premium_payments, as_of)
 
 
-def lapse_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def lapse_risk_report(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     p = read_portfolio(spark, data_dir)
-    return kpis.lapse_risk_report(p.policies, p.premium_payments)
+    return kpis.lapse_risk_report(p.policies, p.premium_payments, as_of)
 
 
 def customer_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,9 +110,9 @@ def payment_recency(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.payment_recency(read_table(spark, data_dir, "premium_payments"))
 
 
-def policy_payment_age(spark: SparkSession, data_dir: str) -> DataFrame:
+def policy_payment_age(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     p = read_portfolio(spark, data_dir)
-    return stages.policy_payment_age(p.policies, p.premium_payments)
+    return stages.policy_payment_age(p.policies, p.premium_payments, as_of)
 
 
 def premiums_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,14 +146,14 @@ def risk_quartile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.risk_quartile_summary(p.policyholders, p.policies, p.claims, p.premium_payments)
 
 
-def lapse_exposure_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
+def lapse_exposure_by_line(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     p = read_portfolio(spark, data_dir)
-    return portfolio.lapse_exposure_by_line(p.policies, p.premium_payments)
+    return portfolio.lapse_exposure_by_line(p.policies, p.premium_payments, as_of)
 
 
-def customer_portfolio_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_portfolio_summary(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     p = read_portfolio(spark, data_dir)
-    summary = portfolio.customer_portfolio_summary(p.policyholders, p.policies, p.claims, p.premium_payments)
+    summary = portfolio.customer_portfolio_summary(p.policyholders, p.policies, p.claims, p.premium_payments, as_of)
     return runs.write_result(spark, summary, "customer_portfolio_summary")
 
 
@@ -187,8 +189,8 @@ def lines_without_active_premium(spark: SparkSession, data_dir: str) -> DataFram
     return portfolio.lines_without_active_premium(p.policies, p.claims)
 
 
-def expired_active_policies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return portfolio.expired_active_policies(read_table(spark, data_dir, "policies"))
+def expired_active_policies(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    return portfolio.expired_active_policies(read_table(spark, data_dir, "policies"), as_of)
 
 
 def unbilled_active_policies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -304,12 +306,14 @@ def portfolio_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.portfolio_csv_export(read_portfolio(spark, data_dir), new_work_dir(spark, "csv-export"))
 
 
-def portfolio_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    return runs.portfolio_reports_run(spark, read_portfolio(spark, data_dir), new_work_dir(spark, "reports"))
+def portfolio_reports_run(spark: SparkSession, data_dir: str, as_of=None, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or new_work_dir(spark, "reports")
+    return runs.portfolio_reports_run(spark, read_portfolio(spark, data_dir), out, as_of)
 
 
-def portfolio_analyses_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    return runs.portfolio_analyses_run(spark, read_portfolio(spark, data_dir), new_work_dir(spark, "analyses"))
+def portfolio_analyses_run(spark: SparkSession, data_dir: str, as_of=None, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or new_work_dir(spark, "analyses")
+    return runs.portfolio_analyses_run(spark, read_portfolio(spark, data_dir), out, as_of)
 
 
 def generate_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -333,9 +337,9 @@ def resolution_days_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.resolution_days_by_cause(read_table(spark, data_dir, "claims"))
 
 
-def lapse_risk_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def lapse_risk_by_state(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     p = read_portfolio(spark, data_dir)
-    return portfolio.lapse_risk_by_state(p.policyholders, p.policies, p.premium_payments)
+    return portfolio.lapse_risk_by_state(p.policyholders, p.policies, p.premium_payments, as_of)
 
 
 def premium_collection_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -354,3 +358,32 @@ def paid_claim_severity_by_line(spark: SparkSession, data_dir: str) -> DataFrame
 def claim_frequency_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
     p = read_portfolio(spark, data_dir)
     return portfolio.claim_frequency_by_line(p.claims, p.policies)
+
+
+def source_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the portfolio as the source system's CSV files; return every record written."""
+    return source_csv.write_source_portfolio(read_portfolio(spark, data_dir).tables(), out_dir or new_work_dir(spark, "source-csv"))
+
+
+def earned_premium_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return actuarial.earned_premium_by_month(read_table(spark, data_dir, "policies"))
+
+
+def claims_reserve_by_loss_year(spark: SparkSession, data_dir: str, last_year: int = 2023) -> DataFrame:
+    return actuarial.claims_reserve_by_loss_year(read_table(spark, data_dir, "claims"), last_year)
+
+
+def expected_claims_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = read_portfolio(spark, data_dir)
+    return actuarial.expected_claims_by_customer(p.policyholders, p.policies, p.claims)
+
+
+def claims_feed_apply(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring the claims up to date from the feed; write them and the rejected lines."""
+    claims, feed = read_table(spark, data_dir, "claims"), read_table(spark, data_dir, "claim_feed")
+    return runs.claims_feed_apply(spark, claims, feed, out_dir or new_work_dir(spark, "claims-update"))
+
+
+def portfolio_cleaning_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the cleaned portfolio; count the label values that it holds."""
+    return runs.portfolio_cleaning_run(read_portfolio(spark, data_dir), out_dir or new_work_dir(spark, "cleaned"))

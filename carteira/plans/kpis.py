@@ -31,10 +31,13 @@ def loss_ratio_by_line(policies: DataFrame, claims: DataFrame) -> DataFrame:
     Premium counts active policies only, while paid claims count on policies of any
     status; a line with paid claims but no active policy has no row.
     """
+    return loss_ratio_from_paid(policies, stages.paid_claims_by_line_exact(claims, policies))
+
+
+def loss_ratio_from_paid(policies: DataFrame, paid_by_line: DataFrame) -> DataFrame:
+    """The same from the paid claims (``claim_count``, ``paid`` in cents) of each line."""
     premium = stages.premiums_by_line_exact(policies)
-    paid = stages.paid_claims_by_line_exact(claims, policies).select(
-        F.col("line").alias("_paid_line"), F.col("claim_count").alias("_claims"), "paid"
-    )
+    paid = paid_by_line.select(F.col("line").alias("_paid_line"), F.col("claim_count").alias("_claims"), "paid")
     joined = premium.join(paid, premium["line"] == paid["_paid_line"], "left")
     paid_or_zero = F.coalesce(F.col("paid"), C.zero_money())
     return joined.select(

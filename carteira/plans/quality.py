@@ -8,9 +8,10 @@ tables.
 
 from __future__ import annotations
 
+import unicodedata
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carteira import schemas
@@ -61,6 +62,38 @@ def duplicate_deliveries(claims: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
+# Accents in the known labels: letter, composed form, decomposed form.
+_ACCENTS = {c: unicodedata.normalize("NFD", c) for c in "áàâãéêíóôõúüç"}
+
+
+def _label_key(c: Column) -> Column:
+    """A label without outer white space, in lower case and with composed accents."""
+    key = F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+\z", ""))
+    for composed, decomposed in _ACCENTS.items():
+        key = F.replace(key, F.lit(decomposed), F.lit(composed))
+    return key
+
+
+def known_labels(df: DataFrame, table: str) -> DataFrame:
+    """``df`` with every variant of a known label (other case, outer white space, decomposed
+    accents) set to that label. Other values, NULL included, stay as they are."""
+    for (owner, column), labels in schemas.KNOWN_LABELS.items():
+        if owner == table:
+            known = F.create_map(*[F.lit(text) for label in labels for text in (label.lower(), label)])
+            df = df.withColumn(column, F.coalesce(F.try_element_at(known, _label_key(F.col(column))), F.col(column)))
+    return df
+
+
+def label_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows per value of every label column, NULL being one value."""
+    counts = [
+        tables[table].groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("row_count"))
+        .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "value", "row_count")
+        for table, column in schemas.KNOWN_LABELS
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def label_conformance(tables: dict[str, DataFrame]) -> DataFrame:
     """Distinct label values outside the known label sets (byte for byte, NULL included),
     per table and column, with their row counts.

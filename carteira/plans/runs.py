@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carteira import schemas
-from carteira.plans import kpis
+from carteira.plans import kpis, quality
 from carteira.session import materialize, new_work_dir
 from carteira.sources import claim_feed
 from carteira.sources import csv as csv_io
@@ -160,3 +160,38 @@ def claim_feed_ingest(spark: SparkSession, feed: DataFrame, out_dir: str | None
     loaded = write_table(claim_feed.typed_claims(parsed), f"{base}/loaded")
     quarantine = write_table(claim_feed.quarantined_lines(parsed), f"{base}/quarantine")
     return {"loaded": loaded, "quarantine": quarantine}
+
+
+def claims_feed_apply(spark: SparkSession, claims: DataFrame, feed: DataFrame, out_dir: str) -> DataFrame:
+    """The claims table brought up to date from the feed: one row per claim.
+
+    The last valid line of a claim (by file, then line) replaces the stored row; the feed has
+    no arrival time, so ``reported_at`` is then NULL. Other claims keep their stored row, once.
+    Writes ``claims`` and ``quarantine`` under ``out_dir``. Applying the same feed again
+    changes nothing.
+    """
+    lines = claim_feed_ingest(spark, feed, f"{out_dir.rstrip('/')}/feed")
+    write_table(lines["quarantine"], f"{out_dir.rstrip('/')}/quarantine")
+    values = [c for c in claims.columns if c != "claim_id"]
+    arrived = lines["loaded"].select(
+        "claim_id",
+        F.struct("batch_id", "line_no").alias("_place"),
+        F.struct(*[F.col(c) if c in lines["loaded"].columns else F.lit(None).cast(claims.schema[c].dataType).alias(c) for c in values]).alias("_row"),
+    )
+    nowhere = F.lit(None).cast(arrived.schema["_place"].dataType)
+    stored = claims.select("claim_id", nowhere.alias("_place"), F.struct(*values).alias("_row"))
+    # a stored row has no place in the feed and only counts where no line names the claim
+    newest = arrived.unionByName(stored).groupBy("claim_id").agg(
+        F.coalesce(F.max_by("_row", "_place"), F.max("_row")).alias("_row")
+    )
+    return write_table(newest.select("claim_id", "_row.*"), f"{out_dir.rstrip('/')}/claims")
+
+
+def portfolio_cleaning_run(portfolio: Portfolio, out_dir: str) -> DataFrame:
+    """Write the four tables with label variants set to their known form and repeated
+    deliveries removed; one row per label column and value with its number of rows."""
+    cleaned = {
+        name: write_table(quality.distinct_rows(quality.known_labels(df, name)), f"{out_dir.rstrip('/')}/{name}")
+        for name, df in portfolio.tables().items()
+    }
+    return quality.label_counts(cleaned)
