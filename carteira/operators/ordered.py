@@ -252,7 +252,10 @@ def rows_before(few: DataFrame, among: DataFrame, order: OrderSpec, partition_by
         .agg(F.sum("_n").alias("_n"))
         .select(*[F.col(c).alias(f"_b_{c}") for c in [*parts, "_key"]], F.sum("_n").over(upto).alias(name))
     )
-    return _join_back(few.withColumn("_key", own), table, [*parts, "_key"]).drop("_key")
+    # every one of the few rows has its own entry, so an inner join may broadcast the few
+    few = few.withColumn("_key", own)
+    same = [few[c].eqNullSafe(table[f"_b_{c}"]) for c in [*parts, "_key"]]
+    return few.join(table, same).drop("_key", *[f"_b_{c}" for c in [*parts, "_key"]])
 
 
 def top_k_per_group(
