@@ -61,7 +61,7 @@ FEW_ROWS = 1000
 
 
 def _riskiest_holders(
-    policyholders: DataFrame, policies: DataFrame, claims: DataFrame, payments: DataFrame, limit: int
+    policyholders: DataFrame, policies: DataFrame, claims: DataFrame, payments: DataFrame, state_rank: bool, limit: int
 ) -> DataFrame:
     """The first ``limit`` holders of the risk ranking with their ranks and quartile.
 
@@ -77,18 +77,19 @@ def _riskiest_holders(
     top = materialize(figures.orderBy(*ordered.sort_exprs([*RISK_ORDER, ("customer_id", False)])).limit(limit))
     theirs = materialize(policies.select("policy_id", "customer_id").join(top.select("customer_id"), "customer_id", "left_semi"))
     billed = stages.defaults_by_customer(payments.join(theirs.select("policy_id"), "policy_id", "left_semi"), theirs)
-    top = top.join(billed, "customer_id", "left").withColumns({
+    by_id = [*SCORE_ORDER, ("customer_id", False)]
+    places = ordered.rows_before(top.select("customer_id", "risk_score"), holders, by_id, [], "_before")
+    if state_rank:
+        top = ordered.rows_before(top, holders, SCORE_ORDER, ["state"], "_riskier_in_state")
+        top = top.withColumn("state_risk_rank", F.col("_riskier_in_state") + 1)
+    holder_count = holders.agg(F.count(F.lit(1))).scalar()
+    ranked = top.join(places.select("customer_id", "_before"), "customer_id").join(billed, "customer_id", "left")
+    return ranked.withColumns({
         "defaulted_payments": C.zero_if_null("defaulted_payments").cast("long"),
         "default_rate_pct": C.ratio_pct("defaulted_payments", "total_payments"),
         "risk_rank": F.rank().over(Window.orderBy(*ordered.sort_exprs(RISK_ORDER))).cast("long"),
+        "risk_quartile": ordered.tile_of(F.col("_before") + 1, holder_count, 4),
     })
-    top = materialize(top)
-    top = ordered.rows_before(top, holders, SCORE_ORDER, ["state"], "_riskier_in_state")
-    top = ordered.rows_before(top, holders, [*SCORE_ORDER, ("customer_id", False)], [], "_before")
-    holder_count = holders.agg(F.count(F.lit(1))).scalar()
-    return top.withColumn("state_risk_rank", F.col("_riskier_in_state") + 1).withColumn(
-        "risk_quartile", ordered.tile_of(F.col("_before") + 1, holder_count, 4)
-    )
 
 
 def _ranked_holders(
@@ -100,7 +101,7 @@ def _ranked_holders(
     limit: int | None,
 ) -> DataFrame:
     if limit is not None and limit <= FEW_ROWS:
-        return _riskiest_holders(policyholders, policies, claims, payments, limit)
+        return _riskiest_holders(policyholders, policies, claims, payments, state_rank, limit)
     profile = materialize(stages.customer_risk_profile_exact(policyholders, policies, claims, payments))
     ranked = ordered.value_rank(profile, RISK_ORDER, name="risk_rank")
     if state_rank:
