@@ -1,8 +1,8 @@
 """Near-duplicate vectors with navigable small-world graphs.
 
 Vectors of one label are dealt into shards, and each shard gets a hierarchy of graphs in which
-a search walks from far to near. Every block of vectors queries every shard of its label. A
-search keeps a beam of the nearest vectors seen; it widens while the beam is full of matches,
+a search walks from far to near. The graphs are built once and written with their shard; then
+every shard's vectors query every shard of their label. A search keeps a beam of the nearest vectors seen; it widens while the beam is full of matches,
 and while an audit against brute force finds too many missing. What is found is verified in
 double precision. A task reports counts and, for the links, only its local groups, so a large
 group of near copies never becomes a list of pairs.
@@ -10,6 +10,7 @@ group of near copies never becomes a list of pairs.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -44,20 +45,26 @@ def neighbour_lists(vectors: np.ndarray) -> np.ndarray:
     return lists
 
 
+def build_layers(vectors: np.ndarray, seed: int = 0) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The layers of a hierarchy of graphs, the fullest first: members and their neighbour lists.
+
+    Each layer holds a sixteenth of the one before.
+    """
+    order = np.random.default_rng(seed).permutation(len(vectors))
+    layers, size = [], len(vectors)
+    while True:
+        members = np.sort(order[:size])
+        layers.append((members, neighbour_lists(vectors[members])))
+        if size <= 4 * LAYER_SHARE:
+            return layers
+        size //= LAYER_SHARE
+
+
 class Graphs:
-    """A hierarchy of graphs over unit vectors: each layer holds a sixteenth of the one below."""
-
-    def __init__(self, vectors: np.ndarray, seed: int = 0):
-        self.vectors = vectors
-        order = np.random.default_rng(seed).permutation(len(vectors))
-        self.layers = []
-        size = len(vectors)
-        while True:
-            members = np.sort(order[:size])
-            self.layers.append((members, neighbour_lists(vectors[members])))
-            if size <= 4 * LAYER_SHARE:
-                break
-            size //= LAYER_SHARE
+    """Searches unit vectors by the layers that :func:`build_layers` made of them."""
+
+    def __init__(self, vectors: np.ndarray, layers: list[tuple[np.ndarray, np.ndarray]]):
+        self.vectors, self.layers = vectors, layers
 
     def search(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and similarities of the nearest vectors found for every query, best first."""
@@ -181,32 +188,32 @@ def link_vectors(
     shards = copies.groupBy(*kind).agg(F.ceil(F.count("*") / shard_rows).alias("shards"))
     dealt = copies.select("*", kind[1]).join(shards, ["label", "length"]).withColumn("shard", F.pmod(F.xxhash64("node"), F.col("shards")))
 
+    def unit(values: np.ndarray) -> np.ndarray:
+        values = values / np.abs(values).max(axis=1, keepdims=True)
+        return values / np.linalg.norm(values, axis=1, keepdims=True)
+
     def block(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values("node")
+        vectors = unit(np.stack(frame["vector"].to_list()).astype("<f8"))
         return pd.DataFrame({
-            "label": frame["label"].iloc[:1], "length": frame["length"].iloc[:1], "shard": frame["shard"].iloc[:1],
+            "label": frame["label"].iloc[:1], "length": frame["length"].iloc[:1],
             "nodes": [frame["node"].to_numpy("<i8").tobytes()], "counts": [frame["copies"].to_numpy("<i8").tobytes()],
-            "vectors": [np.stack(frame["vector"].to_list()).astype("<f8").tobytes()],
+            "vectors": [vectors.tobytes()], "layers": [pickle.dumps(build_layers(vectors.astype(np.float32)))],
         })
 
     label_type = rows.schema["label"].dataType.simpleString()
     blocks = materialize(
         dealt.select("label", "length", "shard", "node", "copies", "vector").groupBy("label", "length", "shard")
-        .applyInPandas(block, f"label {label_type}, length int, shard long, nodes binary, counts binary, vectors binary"),
+        .applyInPandas(block, f"label {label_type}, length int, nodes binary, counts binary, vectors binary, layers binary"),
         "vector-shards",
     )
 
-    def unit(data: bytes, length: int) -> np.ndarray:
-        values = np.frombuffer(data, "<f8").reshape(-1, length)
-        values = values / np.abs(values).max(axis=1, keepdims=True)
-        return values / np.linalg.norm(values, axis=1, keepdims=True)
-
     def query(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples(index=False):
-                queries, stored = unit(row.vectors, row.length), unit(row.shard_vectors, row.length)
+                queries, stored = (np.frombuffer(x, "<f8").reshape(-1, row.length) for x in (row.vectors, row.shard_vectors))
                 asked, nodes, counts = (np.frombuffer(x, "<i8") for x in (row.nodes, row.shard_nodes, row.shard_counts))
-                a, b = matches(Graphs(stored.astype(np.float32)), queries.astype(np.float32), least, recall)
+                a, b = matches(Graphs(stored.astype(np.float32), pickle.loads(row.shard_layers)), queries.astype(np.float32), least, recall)
                 right = np.concatenate([
                     np.einsum("ij,ij->i", queries[a[i : i + 100_000]], stored[b[i : i + 100_000]]) >= least for i in range(0, len(a), 100_000)
                 ] or [np.empty(0, dtype=bool)]) & (asked[a] != nodes[b])
@@ -219,9 +226,9 @@ def link_vectors(
                     "near": np.concatenate([asked[links > 0], groups]),
                 })
 
-    stored = blocks.select("label", "length", *[F.col(c).alias(f"shard_{c}") for c in ("nodes", "counts", "vectors")])
+    stored = blocks.select("label", "length", *[F.col(c).alias(f"shard_{c}") for c in ("nodes", "counts", "vectors", "layers")])
     sizes = blocks.count()
-    meetings = blocks.join(stored, ["label", "length"]).repartition(max(1, min(4 * sizes, 10_000)), F.xxhash64("nodes", "shard_nodes"))
+    meetings = blocks.drop("counts", "layers").join(stored, ["label", "length"]).repartition(max(1, min(4 * sizes, 10_000)), F.xxhash64("nodes", "shard_nodes"))
     found = materialize(meetings.mapInPandas(query, "node long, links long, near long"), "vector-links")
     groups = components(found.select(F.col("node").alias("a"), F.col("near").alias("b")))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
