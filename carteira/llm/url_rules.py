@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from carteira.session import materialize
 
-TOKEN = r"[a-z0-9%_-]+"
+TOKEN = r"[a-z0-9]+"
 
 
 @dataclass(frozen=True)
@@ -34,22 +34,24 @@ class Rule:
 
 def place_rule(host: str, path: str, verdict: str) -> Rule:
     """A rule for a host with all its subdomains, and the paths that start with ``path``."""
-    whole = path if re.search(r"[^a-z0-9%_-]$", path.lower()) else re.sub(r"[A-Za-z0-9%_-]+$", "", path)
+    whole = path if re.search(r"[^a-z0-9]$", path.lower()) else re.sub(r"[A-Za-z0-9]+$", "", path)
     tokens = re.findall(TOKEN, f"{host}{whole}".lower())
     rest = re.escape(path) or "(?:/|$)"
     return Rule(host + path, verdict, rf"^(?:[^/]*\.)?{re.escape(host)}{rest}", tuple(tokens), rank=1)
 
 
 def word_rule(word: str, verdict: str = "block") -> Rule:
-    """A rule for a word (or words joined by hyphens) that stands alone in the host or path."""
+    """A rule for a word of letters and digits that is part of a host's name, between dots or
+    hyphens, or the whole name of a folder. Elsewhere in a path it may just be the page's topic."""
     word = word.lower()
-    return Rule(f"*{word}*", verdict, rf"(?i)(?<![a-z0-9%_-]){re.escape(word)}(?![a-z0-9%_-])", (word,))
+    return Rule(f"*{word}*", verdict, rf"(?i)(?:^[^/]*(?<![a-z0-9]){word}(?![a-z0-9])|/{word}/)", (word,))
 
 
-# Names of hosts and folders that carry advertising, spam or adult pages.
+# Words in the names of sites and folders that carry advertising, gambling, adult pages,
+# mail-order drugs and other spam.
 UNWANTED_WORDS = (
-    "ads", "adserver", "banner", "banners", "casino", "cheap-pills", "doubleclick", "escorts",
-    "free-money", "payday-loans", "poker", "porn", "sex", "spam", "spam-farm", "viagra", "warez", "xxx",
+    "ads", "adserver", "adult", "banner", "banners", "bet", "bets", "betting", "casino", "cialis", "doubleclick",
+    "escorts", "jackpot", "payday", "pills", "poker", "popunder", "porn", "roulette", "spam", "viagra", "warez", "xxx",
 )
 
 

@@ -34,3 +34,19 @@ def test_no_rules_and_no_pages(spark):
     pages = spark.createDataFrame([(1, "http://a.com/")], "page_id long, url string")
     assert url_rules.judge_urls(pages, []).first().verdict == "allow"
     assert url_rules.judge_pages(pages.limit(0), PLACE_RULES).count() == 0
+
+
+def test_unwanted_words_count_in_host_names_and_folders(spark):
+    blocked = ["http://best-casino.org/", "http://m.POKER.net/a", "http://a.org/x/banners/1.png", "http://a.org/Ads/"]
+    allowed = ["http://alphabet.org/", "http://a.org/how-to-stop-spam", "http://a.org/?ads/", "http://downloads.org/ads.html"]
+    pages = spark.createDataFrame(list(enumerate(blocked + allowed)), "page_id long, url string")
+    judged = {r.page_id: r.verdict for r in url_rules.judge_pages(pages, []).collect()}
+    assert [judged[i] for i in range(8)] == ["block"] * 4 + ["allow"] * 4
+
+
+def test_place_rule_for_hyphenated_names_and_part_of_a_folder(spark):
+    rules = [url_rules.place_rule("my-site.org", "/top-ne", "block")]
+    pages = spark.createDataFrame(
+        [(1, "http://a.my-site.org/top-news/"), (2, "http://site.org/top-news/"), (3, "http://my-site.org/top-")], "page_id long, url string"
+    )
+    assert {r.page_id: r.verdict for r in url_rules.judge_urls(pages, rules).collect()} == {1: "block", 2: "allow", 3: "allow"}
