@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from carteira.session import materialize
 
+# Up to this many rules are sent to every task, so that no task gets all URLs that share a token.
+MOST_SENT_RULES = 100_000
 TOKEN = r"[a-z0-9]+"
 
 
@@ -85,9 +87,10 @@ def judge_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url
         [(i, r.name, r.verdict, r.pattern, list(r.tokens), r.rank) for i, r in enumerate(rules)],
         "id int, name string, verdict string, pattern string, tokens array<string>, rank int",
     )
+    everywhere = F.broadcast if len(rules) <= MOST_SENT_RULES else lambda rows: rows
     # How many URLs have each token that some rule names.
     named = table.select(F.explode("tokens").alias("token")).distinct()
-    seen = distinct.select(F.explode("tokens").alias("token")).join(named, "token").groupBy("token").count()
+    seen = distinct.select(F.explode("tokens").alias("token")).join(everywhere(named), "token").groupBy("token").count()
     # A rule goes under the rarest of its tokens; one without tokens goes under "" and is tried on every URL.
     index = (
         table.select("*", F.explode_outer("tokens").alias("token"))
@@ -99,7 +102,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url
     best = F.max(F.struct("rank", F.length("name").alias("length"), F.col("name").alias("rule"), "verdict"))
     judged = (
         distinct.select("host", "path", F.explode(F.concat("tokens", F.array(F.lit("")))).alias("token"))
-        .join(index, "token")
+        .join(everywhere(index), "token")
         .where(F.expr("concat(host, path) rlike pattern"))
         .groupBy("host", "path")
         .agg(best.alias("best"))
