@@ -78,23 +78,29 @@ def value_rank(
 def range_bucket(df: DataFrame, value: str, buckets: int, log_scale: bool = False) -> Column:
     """An order-preserving bucket number of a numeric column, about ``buckets`` in all.
 
-    The width comes from the column's minimum and maximum, evaluated lazily as scalar
-    subqueries, so no data goes through the driver. Equal values land in one bucket and
-    larger values never land in an earlier bucket. NULL values get a NULL bucket.
-
-    With ``log_scale`` the buckets are equal steps of ``log(1 + value − minimum)``, for
-    heavy-tailed values such as revenue: one very large customer would otherwise stretch
-    equal-width buckets so far that nearly every other row fell into the first one.
+    The limits come from the column itself as scalar subqueries, so no data goes through the
+    driver. Equal values land in one bucket and larger values never land in
+    an earlier bucket. NULL values get a NULL bucket.
+
+    Buckets have equal widths between the lowest and the highest thousandth of the values,
+    which join the first and the last bucket: a few extreme ids don't stretch the buckets of
+    all others. With ``log_scale`` the buckets are equal steps of ``log(1 + value − minimum)``,
+    for values with a heavy tail such as revenue.
     """
     stats = df.select(F.col(value).cast("double").alias("_v"))
-    lo = stats.agg(F.min("_v")).scalar()
-    hi = stats.agg(F.max("_v")).scalar()
-    shifted = F.col(value).cast("double") - lo
+    number = F.col(value).cast("double")
     if log_scale:
+        lo = stats.agg(F.min("_v")).scalar()
+        hi = stats.agg(F.max("_v")).scalar()
         span = F.greatest(F.log1p(hi - lo), F.lit(1e-9))
-        return F.floor(F.log1p(shifted) * F.lit(float(buckets)) / span).cast("long")
+        return F.floor(F.log1p(number - lo) * F.lit(float(buckets)) / span).cast("long")
+    # Written first: approximate percentiles may differ between two evaluations, and every
+    # branch that reads the buckets must see the same ones.
+    limits = materialize(stats.agg(F.percentile_approx("_v", [0.001, 0.999], 10_000).alias("limits")), "value-limits").scalar()
+    lo, hi = limits[0], limits[1]
     width = F.greatest((hi - lo) / F.lit(float(buckets)), F.lit(1e-9))
-    return F.floor(shifted / width).cast("long")
+    inside = F.when(number < lo, lo).when(number > hi, hi).otherwise(number)
+    return F.floor((inside - lo) / width).cast("long")
 
 
 def ntile_total_order(

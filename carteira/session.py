@@ -106,6 +106,10 @@ def _join(root: str, *parts: str) -> str:
     return os.path.join(root, *parts)
 
 
+# The tables that materialize() has written in this process.
+_intermediates: list[str] = []
+
+
 def materialize(df: DataFrame, purpose: str = "intermediate") -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared work folder and continue from
     that table.
@@ -118,5 +122,20 @@ def materialize(df: DataFrame, purpose: str = "intermediate") -> DataFrame:
     """
     spark = df.sparkSession
     path = new_work_dir(spark, purpose)
+    _intermediates.append(path)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def remove_intermediates(spark: SparkSession) -> int:
+    """Delete the tables that :func:`materialize` has written in this process; return how many.
+
+    For long-lived sessions, between jobs: results that are still to be read or written
+    depend on these tables. Tables that jobs write as their output stay.
+    """
+    context = spark.sparkContext
+    removed = 0
+    while _intermediates:
+        path = context._jvm.org.apache.hadoop.fs.Path(_intermediates.pop())
+        removed += path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+    return removed

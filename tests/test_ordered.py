@@ -125,3 +125,13 @@ def test_rows_before_places_a_few_rows_among_all(df, parts):
     rank = F.rank().over(Window.partitionBy(*parts).orderBy(*ordered.sort_exprs(order)))
     plain = df.withColumn("n", rank - 1).orderBy("id").limit(25)
     assert _pairs(mine, "n") == _pairs(plain, "n")
+
+
+def test_extreme_ids_leave_the_buckets_of_the_others_even(spark):
+    ids = [-(10**15), *range(5000), 10**15]
+    rows = spark.createDataFrame([(i, 7) for i in ids] + [(None, 7)], "id long, score int")
+    sizes = rows.groupBy(ordered.range_bucket(rows, "id", 100).alias("bucket")).count().collect()
+    assert len(sizes) >= 100 and max(r["count"] for r in sizes) <= 100
+    assert [r["count"] for r in sizes if r.bucket is None] == [1]
+    tiles = ordered.ntile_total_order(rows.where("id is not null"), 2, [("score", True)], "id").collect()
+    assert {r.id: r.ntile for r in tiles} == {i: 1 if n < 2501 else 2 for n, i in enumerate(sorted(ids))}
