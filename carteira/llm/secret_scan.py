@@ -28,6 +28,12 @@ KINDS = ("assign", "access", "hex", "key")
 SPAN = "array<struct<start:int,rank:int,end:int,value:string>>"
 
 
+def in_blocks(items: Column, size: int = 256) -> Column:
+    """An array cut into arrays of ``size`` items, so that lists built up item by item stay short."""
+    last = F.greatest(F.floor((F.size(items) - 1) / size).cast("int"), F.lit(0))
+    return F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(items, i * size + 1, F.lit(size)))
+
+
 def spans_of(text: Column, pattern: str, rank: int, value_group: int = 0, min_value: int = 0) -> Column:
     """The matches of ``pattern`` in order, as structs (start, rank, end, value).
 
@@ -44,17 +50,26 @@ def spans_of(text: Column, pattern: str, rank: int, value_group: int = 0, min_va
             values,
             lambda piece, value: F.struct(F.length(piece["gap"]).alias("gap"), F.length(piece["all"]).alias("n"), value.alias("value")),
         )
+
+        def place_block(before: Column, block: Column) -> Column:
+            return F.aggregate(
+                block,
+                F.struct(before["at"].alias("at"), F.array().cast(SPAN).alias("spans")),
+                lambda acc, s: F.struct(
+                    (acc["at"] + s["gap"] + s["n"]).alias("at"),
+                    F.concat(
+                        acc["spans"],
+                        F.array(F.struct((acc["at"] + s["gap"]).alias("start"), F.lit(rank).alias("rank"), (acc["at"] + s["gap"] + s["n"]).alias("end"), s["value"].alias("value"))).cast(SPAN),
+                    ).alias("spans"),
+                ),
+                lambda acc: F.struct(acc["at"].alias("at"), F.concat(before["blocks"], F.array(acc["spans"])).alias("blocks")),
+            )
+
         placed = F.aggregate(
-            steps,
-            F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans")),
-            lambda acc, s: F.struct(
-                (acc["at"] + s["gap"] + s["n"]).alias("at"),
-                F.concat(
-                    acc["spans"],
-                    F.array(F.struct((acc["at"] + s["gap"]).alias("start"), F.lit(rank).alias("rank"), (acc["at"] + s["gap"] + s["n"]).alias("end"), s["value"].alias("value"))),
-                ).cast(SPAN).alias("spans"),
-            ),
-            lambda acc: acc["spans"],
+            bind(steps, lambda found_steps: in_blocks(found_steps)),
+            F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("blocks")),
+            place_block,
+            lambda acc: F.flatten(acc["blocks"]),
         )
         return F.filter(placed, lambda s: F.length(s["value"]) >= min_value)
 
@@ -132,16 +147,30 @@ def secret_report(documents: DataFrame, id_col: str = "doc_id", text_col: str =
 
 def mask(text: Column, spans: Column, replacement: str) -> Column:
     """``text`` with each span, or run of overlapping spans, replaced. ``spans`` is sorted."""
+
+    def cut_block(before: Column, block: Column) -> Column:
+        # The text up to the block's last span is taken out once; its pieces are cut from that.
+        upto = F.get(block, F.size(block) - 1)["start"]
+        return bind(
+            F.substring(text, before["at"] + 1, upto - before["at"]),
+            lambda part: F.aggregate(
+                block,
+                F.struct(before["at"].alias("at"), F.array().cast("array<string>").alias("out")),
+                lambda acc, s: F.struct(
+                    F.greatest(acc["at"], s["end"]).alias("at"),
+                    F.when(s["start"] < acc["at"], acc["out"]).otherwise(
+                        F.concat(acc["out"], F.array(F.substring(part, acc["at"] - before["at"] + 1, s["start"] - acc["at"])))
+                    ).alias("out"),
+                ),
+                lambda acc: F.struct(acc["at"].alias("at"), F.concat(before["blocks"], F.array(acc["out"])).alias("blocks")),
+            ),
+        )
+
     pieces = F.aggregate(
-        spans,
-        F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out")),
-        lambda acc, s: F.struct(
-            F.greatest(acc["at"], s["end"]).alias("at"),
-            F.when(s["start"] < acc["at"], acc["out"]).otherwise(
-                F.concat(acc["out"], F.array(F.substring(text, acc["at"] + 1, s["start"] - acc["at"])))
-            ).alias("out"),
-        ),
-        lambda acc: F.concat(acc["out"], F.array(F.substring(text, acc["at"] + 1, F.length(text)))),
+        in_blocks(spans),
+        F.struct(F.lit(0).alias("at"), F.array().cast("array<array<string>>").alias("blocks")),
+        cut_block,
+        lambda acc: F.concat(F.flatten(acc["blocks"]), F.array(F.substring(text, acc["at"] + 1, F.length(text)))),
     )
     return F.array_join(pieces, replacement)
 
