@@ -2,9 +2,9 @@
 
 Three kinds of span are always reported: values assigned to names such as ``password`` or
 ``api_key``, access key ids, and long hexadecimal runs. Other strings that merely look like
-keys are candidates. How many documents and owners a candidate occurs with, over the whole
-corpus, tells copied examples from live credentials: an example is repeated by many owners,
-a real key stays with one or two.
+keys are candidates. How many owners a candidate occurs with, over the whole corpus, tells
+copied examples from live credentials: an example is repeated by many owners, each in a text
+of their own, a real key stays with one or two.
 """
 
 from __future__ import annotations
@@ -97,21 +97,27 @@ def find_spans(documents: DataFrame, text_col: str = "text") -> DataFrame:
     return documents.withColumn("_base", F.array_sort(base)).withColumn("_candidates", outside)
 
 
-def live_candidates(found: DataFrame, max_owners: int = 2, max_repositories: int = 10) -> DataFrame:
+def live_candidates(found: DataFrame, max_owners: int = 2) -> DataFrame:
     """Per text with candidates, those that stay with few owners: (key, live).
 
-    ``found`` is a written table (key, repository, owner, _candidates). Counting goes by
-    value, owner and repository first, so a value copied everywhere is summed where it lies.
+    ``found`` is a written table (key, owner, _candidates). However often a text is copied, it
+    counts once for each value in it, for the owner who has most texts with that value. So an
+    owner's key stays one owner's when others copy the texts.
     """
-    each = found.where(F.size("_candidates") > 0).select("key", "repository", "owner", F.explode("_candidates").alias("span"))
+    each = found.where(F.size("_candidates") > 0).select("key", "owner", F.explode("_candidates").alias("span"))
+    held = each.select(F.xxhash64("span.value").alias("value"), "key", F.struct("owner").alias("holder")).distinct()
+    texts = held.groupBy("value", "holder").agg(F.count("*").alias("texts"))
+    # Only values with many owners need to know whose each text is.
+    many = texts.groupBy("value").agg(F.count("*").alias("owners")).where(F.col("owners") > max_owners).select("value")
     shared = (
-        each.groupBy(F.xxhash64("span.value").alias("value"), "owner", "repository").agg(F.lit(1).alias("one"))
-        .groupBy("value", "owner").agg(F.count("*").alias("repositories"))
-        .groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
+        held.join(texts.join(many, "value", "left_semi"), ["value", "holder"])
+        .groupBy("value", "key").agg(F.max(F.struct("texts", "holder"))["holder"].alias("holder"))
+        .groupBy("value", "holder").agg(F.lit(1).alias("one"))
+        .groupBy("value").agg(F.count("*").alias("owners"))
+        .where(F.col("owners") > max_owners).select("value")
     )
-    live = shared.where((F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories)).select("value")
     places = each.select("key", "span", F.xxhash64("span.value").alias("value")).distinct()
-    return places.join(live, "value").groupBy("key").agg(F.collect_list("span").alias("live"))
+    return places.join(shared, "value", "left_anti").groupBy("key").agg(F.collect_list("span").alias("live"))
 
 
 def with_secrets(documents: DataFrame, id_col: str, text_col: str, owner_col: str, limits: dict) -> tuple[DataFrame, DataFrame]:
@@ -120,7 +126,7 @@ def with_secrets(documents: DataFrame, id_col: str, text_col: str, owner_col: st
         F.col(id_col).alias("doc_id"), F.col(owner_col).alias("owner"), F.col(text_col).alias("text")
     )
     found = materialize(
-        find_spans(rows).select("doc_id", F.col("doc_id").alias("repository"), "owner", text_key(F.col("text")).alias("key"), "_base", "_candidates"),
+        find_spans(rows).select("doc_id", "owner", text_key(F.col("text")).alias("key"), "_base", "_candidates"),
         "secret-spans",
     )
     return found, live_candidates(found, **limits)
@@ -131,7 +137,7 @@ def secret_report(documents: DataFrame, id_col: str = "doc_id", text_col: str =
 
     n_assign, n_access, n_hex count the spans that are always reported and base_sha256 is a
     digest of them; ``spans`` adds the key-like strings that few owners have. A NULL or empty
-    text has none. Each document counts as a repository, its source as the owner.
+    text has none. A document's source counts as its owner.
     """
     found, live = with_secrets(documents, id_col, text_col, owner_col, limits)
     few = found.where(F.size("_candidates") > 0).join(live, "key", "left")
