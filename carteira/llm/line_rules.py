@@ -1,7 +1,7 @@
 """Line-first cleaning of web text.
 
 Each line is judged by itself: menus, boilerplate notices, lines full of symbols, shouted
-lines and long lines that do not end as sentences do are taken out. A document that loses
+lines and long lines without sentences are taken out. A document that loses
 too large a share of its words that way, is too short, or mostly repeats itself is rejected.
 Everything is computed within the row, so nothing is shuffled.
 """
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carteira.llm.text import bind, where_once, words
+from carteira.llm.text import WORD_GAP, bind, where_once, words
 
 SYMBOLS = r"[#*$%&|<>]"
 
@@ -22,23 +22,32 @@ BOILERPLATE = (
     r"sign up for our|licen[sc]ed under|released under the|lorem ipsum|skip to (?:main )?content)\b"
 )
 MENU_SEPARATOR = r"[|»•›]"
-SENTENCE_END = r"""[.!?:;…。！？]["'”’»)\]]*\s*$"""
+# Full stops of many scripts before a blank or the line's end, where a colon or semicolon will do
+# too. Chinese and Japanese leave no blank; Thai and Lao end sentences with a blank alone.
+SENTENCE_END = (
+    r"""[.!?…।॥؟۔։።។။།]["'”’»)\]]*(?=\s|$)|[:;؛]["'”’»)\]]*\s*$|[。！？｡]|[\u0E00-\u0EFF](?=\s|$)"""
+)
 
 
-def line_fails(line: Column, unpunctuated_chars: int = 200) -> Column:
-    """Whether a line is a menu (three separators or more), a notice, symbol noise (five or
-    more, one in twenty characters), shouting (three runs of exclamation marks), or a line of
-    over ``unpunctuated_chars`` characters that does not end as a sentence does.
+def line_fails(line: Column, long_chars: int = 200, sentence_words: int = 200) -> Column:
+    """Whether a line is a menu (three separators or more), symbol noise (five or more, one in
+    twenty characters), shouting (three runs of exclamation marks), made of notices (one in
+    ``long_chars`` characters), or a line of over ``long_chars`` characters with no sentence end
+    or less than one in ``sentence_words`` words.
 
-    Every pattern is matched in time proportional to the line.
+    So a long paragraph may mention a notice, and may break off within a sentence. Every
+    pattern is matched in time proportional to the line.
     """
     symbols = F.regexp_count(line, F.lit(SYMBOLS))
     return (
         (F.regexp_count(line, F.lit(MENU_SEPARATOR)) >= 3)
         | ((symbols >= 5) & (symbols * 20 > F.length(line)))
         | (F.regexp_count(line, F.lit("!{2,}")) >= 3)
-        | line.rlike(BOILERPLATE)
-        | ((F.length(line) > unpunctuated_chars) & ~F.substring(line, -8, 8).rlike(SENTENCE_END))
+        | (F.regexp_count(line, F.lit(BOILERPLATE)) * long_chars >= F.greatest(F.length(line), F.lit(1)))
+        | (
+            (F.length(line) > long_chars)
+            & (F.regexp_count(line, F.lit(SENTENCE_END)) * sentence_words <= F.regexp_count(line, F.lit(WORD_GAP)))
+        )
     )
 
 

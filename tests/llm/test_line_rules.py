@@ -36,6 +36,18 @@ def test_lines_fail_by_kind(spark):
     assert {r.n_chars for r in clean.values()} == {len(good)}
 
 
+def test_long_paragraphs_are_judged_as_a_whole(spark):
+    sentence = "The river rises in the hills and runs past nine towns to the sea. "
+    good = [
+        sentence * 5 + "Then", sentence * 5 + "Its privacy policy was changed in May. " + sentence, "word " * 150 + "end.",
+        "नदी पहाड़ों से निकलती है और समुद्र तक जाती है। " * 6, "هل يصل النهر إلى البحر؟ " * 12, "河流从山上流向大海。" * 30, "แม่น้ำไหลลงสู่ทะเล " * 15,
+    ]
+    bad = ["red green blue " * 20, "Acme Inc. " + "red green blue " * 100, "This site uses cookies, see our privacy policy and cookie policy. " * 4, "Click here"]
+    lines = spark.createDataFrame([(line,) for line in [*good, *bad, ""]], "line string")
+    failed = {r.line for r in lines.where(line_rules.line_fails(lines["line"])).collect()}
+    assert failed == set(bad)
+
+
 def test_columns_stay_and_empty_tables_pass(spark):
     docs = odd_documents(spark)
     assert line_rules.clean_documents(docs).schema.simpleString() == docs.schema.simpleString()
