@@ -2,9 +2,9 @@
 
 Vectors of one label are dealt into shards, and each shard gets a hierarchy of graphs in which
 a search walks from far to near. The graphs are built once and written with their shard; then
-every shard's vectors query every shard of their label. A search keeps a beam of the nearest vectors seen; it widens while the beam is full of matches,
-and while an audit against brute force finds too many missing. What is found is verified in
-double precision. A task reports counts and, for the links, only its local groups, so a large
+every shard's vectors query every shard of their label. A search keeps a beam of the nearest
+vectors seen; it widens while the beam is full of matches. Where an audit finds that searches
+miss too much, the two shards are compared in full. What is found is verified in double precision. A task reports counts and, for the links, only its local groups, so a large
 group of near copies never becomes a list of pairs.
 """
 
@@ -28,7 +28,10 @@ def neighbour_lists(vectors: np.ndarray) -> np.ndarray:
     """For every vector its nearest ones, and ever farther ones at growing ranks.
 
     The ranks grow by half each time, which gives links of every length and lets a greedy walk
-    reach any vector in few steps, also within a large group of near copies.
+    reach any vector in few steps, also within a large group of near copies. The last columns
+    lead back: they hold vectors that have this one among their nearest, first those that are on
+    the fewest lists, so that a vector beside a large group can be reached from it. Free places
+    there hold the vector itself.
     """
     n = len(vectors)
     ranks = list(range(min(NEAREST, n - 1)))
@@ -42,7 +45,15 @@ def neighbour_lists(vectors: np.ndarray) -> np.ndarray:
         near = vectors[rows] @ vectors.T
         near[np.arange(len(rows)), rows] = np.inf
         lists[rows] = np.argsort(-near, axis=1)[:, 1:][:, ranks]
-    return lists
+    nearest = lists[:, :NEAREST]
+    listed = np.bincount(nearest.ravel(), minlength=n)
+    source, rank = np.divmod(np.arange(nearest.size), max(1, nearest.shape[1]))
+    order = np.lexsort((rank, listed[source], nearest.ravel()))
+    target, source = nearest.ravel()[order], source[order]
+    place = np.arange(len(target)) - np.searchsorted(target, target)
+    back = np.repeat(np.arange(n, dtype=np.int32)[:, None], NEAREST, axis=1)
+    back[target[place < NEAREST], place[place < NEAREST]] = source[place < NEAREST]
+    return np.concatenate([lists, back], axis=1)
 
 
 def build_layers(vectors: np.ndarray, seed: int = 0) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -120,33 +131,51 @@ class Graphs:
         return np.take_along_axis(ids, order, axis=1), np.take_along_axis(near, order, axis=1)
 
 
+def exact_matches(vectors: np.ndarray, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs (query row, vector id) with a similarity of at least ``least``."""
+    rows, ids = [], []
+    for start in range(0, len(queries), 512):
+        r, c = np.nonzero(queries[start : start + 512] @ vectors.T >= least)
+        rows.append(r + start)
+        ids.append(c)
+    return np.concatenate(rows), np.concatenate(ids)
+
+
+def spread(rows: np.ndarray, count: int) -> np.ndarray:
+    """At most ``count`` of the rows, evenly spread."""
+    return rows[np.unique(np.linspace(0, len(rows) - 1, min(count, len(rows))).astype(int))]
+
+
 def matches(graphs: Graphs, queries: np.ndarray, least: float, recall: float, audit: int = 64, beam: int = 24) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (query row, vector id) with a cosine of at least ``least``.
 
-    Beams double for queries whose beam is full of matches, and for all while the share of
-    matches found for ``audit`` evenly spread queries is under ``recall``.
+    Beams widen for queries whose beam is full of matches. Then ``audit`` queries of all, and as
+    many of those without a match, are compared with every vector. Each counts by itself: its
+    nearest vector, match or not, and the share ``recall`` of its matches must have been found.
+    If fewer than ``recall`` of them pass, all queries are compared with every vector.
     """
     loose = least - 1e-5  # single precision; the caller verifies
-    checked = np.unique(np.linspace(0, len(queries) - 1, min(audit, len(queries))).astype(int))
-    truth = (queries[checked] @ graphs.vectors.T >= loose).sum()
-    while True:
-        left, width, rows, ids = np.arange(len(queries)), beam, [], []
-        while len(left):
-            step = max(1, (1 << 22) // max(width, 64))
-            full = []
-            for start in range(0, len(left), min(step, 1024)):
-                part = left[start : start + min(step, 1024)]
-                found, near = graphs.search(queries[part], width)
-                more = (near[:, -1] >= loose) & (found.shape[1] < len(graphs.vectors))
-                r, c = np.nonzero((near >= loose) & ~more[:, None])
-                rows.append(part[r])
-                ids.append(found[r, c])
-                full.append(part[more])
-            left, width = np.concatenate(full), width * 4
-        rows, ids = np.concatenate(rows), np.concatenate(ids)
-        if np.isin(rows, checked).sum() >= recall * truth or beam >= len(graphs.vectors):
-            return rows, ids
-        beam *= 2
+    left, width, rows, ids = np.arange(len(queries)), beam, [], []
+    best, count = np.empty(len(queries), dtype=np.float32), np.zeros(len(queries), dtype=np.int64)
+    while len(left):
+        step, full = min(max(1, (1 << 22) // max(width, 64)), 1024), []
+        for start in range(0, len(left), step):
+            part = left[start : start + step]
+            found, near = graphs.search(queries[part], width)
+            more = (near[:, -1] >= loose) & (found.shape[1] < len(graphs.vectors))
+            hits = (near >= loose) & ~more[:, None]
+            r, c = np.nonzero(hits)
+            best[part], count[part] = near[:, 0], hits.sum(axis=1)
+            rows.append(part[r])
+            ids.append(found[r, c])
+            full.append(part[more])
+        left, width = np.concatenate(full), width * 4
+    checked = np.union1d(spread(np.arange(len(queries)), audit), spread(np.flatnonzero(count == 0), audit))
+    truth = queries[checked] @ graphs.vectors.T
+    passed = (best[checked] >= truth.max(axis=1) - 1e-5) & (count[checked] >= recall * (truth >= loose).sum(axis=1))
+    if passed.mean() < recall:
+        return exact_matches(graphs.vectors, queries, loose)
+    return np.concatenate(rows), np.concatenate(ids)
 
 
 def local_groups(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -35,5 +35,21 @@ def test_links_and_groups_match_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].component_id == i and got[i].kept for i in got if i >= 1000)
 
 
+def test_single_pairs_beside_a_large_group_are_found():
+    rng = np.random.default_rng(5)
+    centre = rng.normal(size=32)
+    single = centre + rng.normal(size=(20, 32)) * 0.6
+
+    def unit(*parts):
+        values = np.vstack(parts)
+        return (values / np.linalg.norm(values, axis=1, keepdims=True)).astype(np.float32)
+
+    stored = unit(centre + rng.normal(size=(1500, 32)) * 0.05, rng.normal(size=(500, 32)), single)
+    queries = unit(centre + rng.normal(size=(150, 32)) * 0.05, rng.normal(size=(150, 32)), single + rng.normal(size=(20, 32)) * 0.01)
+    graphs = neighbors.Graphs(stored, neighbors.build_layers(stored))
+    rows, ids = neighbors.matches(graphs, queries, 0.98, 0.99)
+    assert {(300 + i, 2000 + i) for i in range(20)} <= set(zip(rows.tolist(), ids.tolist()))
+
+
 def test_empty_table(spark):
     assert neighbors.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
