@@ -8,7 +8,7 @@ point, and the mix ends where the budget is spent. Sources may be passed more th
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carteira.llm.text import words
@@ -45,6 +45,17 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], share: float, pas
     )
 
 
+def time_range(finish: Column, ranges: int) -> Column:
+    """Which range a finish time falls in, in ascending order.
+
+    Times up to 2 are cut into ``ranges`` equal parts, and so is every doubling after that. A
+    source's times are spread evenly up to its last, so wherever that is, no part holds many.
+    """
+    doublings = F.greatest(F.floor(F.log2(F.greatest(finish, F.lit(1.0)))), F.lit(1))
+    late = doublings + finish / F.pow(F.lit(2.0), doublings) - 1
+    return F.floor(F.when(finish < 2, finish / 2).otherwise(late) * ranges).cast("long")
+
+
 def plan_mix(
     documents: DataFrame,
     weights: tuple[int, ...] = (5, 2, 1),
@@ -91,11 +102,9 @@ def plan_mix(
             )
         ).alias("lap", "finish"),
     )
-    # A source finishes its last lap at passes * size / target; times are cut into equal ranges
-    # up to 2 (the budget is spent close to time 1) and one for the rest.
-    ranges = passes * slices
+    # The budget is spent close to time 1; a source finishes its last lap at passes * size / target.
     timed = materialize(
-        timed.withColumn("span", F.least(F.floor(F.col("finish") * (ranges / 2)), F.lit(ranges)).cast("long")).withColumn("all", F.lit(0)),
+        timed.withColumn("span", time_range(F.col("finish"), passes * slices)).withColumn("all", F.lit(0)),
         "mix-times",
     )
     budget = targets.agg(F.sum("target")).first()[0] or 0.0

@@ -34,6 +34,14 @@ def test_sources_come_near_their_targets(spark):
     assert sorted(map(tuple, got)) == sorted(map(tuple, mixing.mix_report(docs.repartition(7), rows_per_range=37).collect()))
 
 
+def test_late_finish_times_spread_over_ranges(spark):
+    times = sorted(last * i / 2000 for last in (1.5, 4.0, 300.0) for i in range(1, 2001))
+    frame = spark.createDataFrame([(t,) for t in times], "finish double").coalesce(1)
+    ranges = [r[0] for r in frame.select(mixing.time_range(frame["finish"], 50)).collect()]
+    assert ranges == sorted(ranges)
+    assert max(Counter(ranges).values()) < 200
+
+
 def test_documents_are_repeated_as_reported(spark):
     docs = odd_documents(spark)
     report = mixing.mix_report(docs).collect()
