@@ -34,17 +34,26 @@ def ngram_shares(texts: list[bytes | None]) -> np.ndarray:
     return out
 
 
-def codewords(languages: int, bits: int, seed: int = 0) -> np.ndarray:
+def codewords(languages: int, bits: int, seed: int = 0, least: int = 3) -> np.ndarray:
     """A codeword of -1 and 1 for each language, chosen from random ones so that the closest
-    two differ in as many bits as possible."""
-    rng = np.random.default_rng(seed)
-    best, widest = None, -1
-    for _ in range(200):
-        code = np.where(rng.permuted(np.tile(np.arange(languages) % 2, (bits, 1)), axis=1).T, 1, -1)
-        apart = min([int((code[i] != code[j]).sum()) for i in range(languages) for j in range(i)] or [0]) if languages <= 60 else 0
-        if apart > widest:
-            best, widest = code, apart
-    return best
+    two differ in as many bits as possible.
+
+    Codewords have ``bits`` bits, or more where the closest two would differ in under ``least``:
+    with 3, one wrong bit still leaves the right language nearest.
+    """
+    while True:
+        rng = np.random.default_rng(seed)
+        best, widest = None, -1
+        for _ in range(200):
+            code = np.where(rng.permuted(np.tile(np.arange(languages) % 2, (bits, 1)), axis=1).T, 1, -1)
+            alike = code.astype(np.float32) @ code.T.astype(np.float32)
+            np.fill_diagonal(alike, -bits)
+            apart = int(bits - alike.max()) // 2
+            if apart > widest:
+                best, widest = code, apart
+        if widest >= min(least, bits):
+            return best
+        bits += 3
 
 
 class LanguageModel:
@@ -53,6 +62,7 @@ class LanguageModel:
     def __init__(self, features: np.ndarray, languages: list[str], bits: int = 15, steps: int = 120, penalty: float = 1e-4):
         self.languages = sorted(set(languages))
         self.code = codewords(len(self.languages), bits)
+        bits = self.code.shape[1]
         which = np.searchsorted(self.languages, languages)
         wanted = self.code[which].astype(np.float32)
         share = np.bincount(which, minlength=len(self.languages)) * len(self.languages)

@@ -13,6 +13,13 @@ def test_languages_are_told_apart(spark):
     assert all(0 <= r.score <= 1 for r in found.values())
 
 
+def test_codewords_of_many_languages_differ():
+    for languages in (1, 2, 4, 60, 100, 300):
+        code = language.codewords(languages, 15)
+        assert len(code) == languages
+        assert all((code[i] != code[j]).sum() >= 3 for i in range(languages) for j in range(i))
+
+
 def test_texts_without_letters_have_no_language(spark):
     docs = odd_documents(spark)
     found = language.identify(docs, docs).collect()
