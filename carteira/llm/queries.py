@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carteira.llm import (
-    language, line_rules, mixing, neighbors, packing, quality_model, repeats, secret_scan, simhash, url_rules,
+    benchmark_overlap, collocations, language, line_rules, mixing, neighbors, packing, quality_model, repeats,
+    secret_scan, simhash, url_rules, whitening,
 )
 
 
@@ -81,3 +82,25 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = language.fold(F.col("doc_id"), 4) == 2
     scored = quality_model.score_quality(documents, documents.where(~held_out), table(spark, data_dir, "labels").where(~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def phrase_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.mine_phrases(table(spark, data_dir, "documents"), least=10, covered=50, top=2000)
+
+
+def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document lie in passages of ten words that benchmark items have, and which items."""
+    documents = table(spark, data_dir, "documents").select("doc_id", "text")
+    found = benchmark_overlap.find_overlap(documents, table(spark, data_dir, "benchmark"), width=10)
+    hits = benchmark_overlap.hit_words()
+    items = F.sha2(F.array_join(F.array_sort("overlap.items"), ","), 256)
+    return found.select(
+        "doc_id", "overlap.n_words", hits.alias("n_hit"), F.size("overlap.items").cast("long").alias("n_items"),
+        items.alias("items_sha256"), (hits > 0).alias("contaminated"),
+    )
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the four components of largest variance, each scaled to variance one."""
+    return whitening.whiten(table(spark, data_dir, "embeddings"), count=4)
