@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -22,10 +23,10 @@ from carteira.session import materialize
 # Lower case for A to Z; every character that ends a piece becomes a full stop.
 FOLD = bytes(c + 32 if 65 <= c <= 90 else 46 if c in b".,;:!?\x0a\x0b\x0c\x0d" else c for c in range(256))
 
-CHUNK_BYTES = 8 << 20  # text counted at once
-WIDE_SHARE, WIDE_SLICES = 0.001, 64
+CHUNK_BYTES = 4 << 20  # text counted at once
+WIDE_SHARE, WIDE_PARTS = 0.001, 64
 
-STRIPES = "lang string, prefix string, wide boolean, next array<struct<word: string, n: bigint>>"
+STRIPES = "lang string, prefix string, part int, next array<struct<word: string, n: bigint>>"
 
 
 def _coded(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
@@ -36,32 +37,38 @@ def _coded(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
     return coded.dictionary.cast(pa.string()), ids - (ids == 0)
 
 
-def _stripes(lang: str, prefixes: pa.Array, wide: np.ndarray, starts: np.ndarray, words: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
-    """One row for each prefix; its counter begins at the place ``starts`` says in ``words`` and ``counts``."""
+def _stripes(lang: str, prefixes: pa.Array, parts: np.ndarray, starts: np.ndarray, words: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+    """One row for each prefix and part; its counter begins at the place ``starts`` says in ``words`` and ``counts``."""
     entries = pa.StructArray.from_arrays([words, pa.array(counts, pa.int64())], ["word", "n"])
     stripes = pa.ListArray.from_arrays(pa.array(np.append(starts, len(counts)), pa.int32()), entries)
-    return pa.RecordBatch.from_arrays([pa.repeat(lang, len(prefixes)), prefixes, pa.array(wide), stripes], ["lang", "prefix", "wide", "next"])
+    return pa.RecordBatch.from_arrays([pa.repeat(lang, len(prefixes)), prefixes, pa.array(parts, pa.int32()), stripes], ["lang", "prefix", "part", "next"])
 
 
 def _word_stripes(lang: str, texts: list[bytes], wide_words: set[str]) -> pa.RecordBatch:
     words, ids = _coded(texts)
     counts = np.bincount(ids[ids > 0], minlength=len(words))[1:]
-    return _stripes(lang, pa.array([""]), np.array([True]), np.array([0]), words[1:], counts)
+    return _stripes(lang, pa.array([""]), np.array([0]), np.array([0]), words[1:], counts)
 
 
 def _pair_stripes(lang: str, texts: list[bytes], wide_words: set[str]) -> pa.RecordBatch:
     words, ids = _coded(texts)
-    first, second, third = ids[:-2], ids[1:-1], np.maximum(ids[2:], 0)  # 0: the piece ends after two words
-    inside = (first > 0) & (second > 0)
-    size = len(words)
-    # numbers of words stay below 2**21, so three fit 64 bits
-    runs, counts = np.unique((first[inside] * size + second[inside]) * size + third[inside], return_counts=True)
+    size = len(words)  # below 2**21, so three numbers of words fit 64 bits
+    inside = (ids[:-2] > 0) & (ids[1:-1] > 0)
+    pairs = (ids[:-2] * size + ids[1:-1])[inside]
+    # next word 0 stands for the total of a prefix; where a piece ends after two words, only that counts
+    third = ids[2:][inside]
+    runs, counts = np.unique(np.concatenate([pairs * size, (pairs * size + third)[third > 0]]), return_counts=True)
     pairs, third = np.divmod(runs, size)
-    starts = np.flatnonzero(np.diff(pairs, prepend=-1))
-    first, second = np.divmod(pairs[starts], size)
-    wide = pc.is_in(words, pa.array(sorted(wide_words), pa.string())).to_numpy(zero_copy_only=False)
-    prefixes = pc.binary_join_element_wise(words.take(pa.array(first)), words.take(pa.array(second)), " ")
-    return _stripes(lang, prefixes, wide[first], starts, words.take(pa.array(third)), counts)
+    first, second = np.divmod(pairs, size)
+    parts = np.zeros(len(runs), dtype=np.int64)
+    if wide_words:
+        wide = pc.is_in(words, pa.array(sorted(wide_words), pa.string())).to_numpy(zero_copy_only=False)[first]
+        parts[wide] = 1 + pd.util.hash_array(words.to_numpy(zero_copy_only=False))[third[wide]] % WIDE_PARTS
+        order = np.lexsort((parts, pairs))
+        pairs, first, second, third, parts, counts = (v[order] for v in (pairs, first, second, third, parts, counts))
+    starts = np.flatnonzero(np.diff(pairs * (WIDE_PARTS + 1) + parts, prepend=-1))
+    prefixes = pc.binary_join_element_wise(words.take(pa.array(first[starts])), words.take(pa.array(second[starts])), " ")
+    return _stripes(lang, prefixes, parts[starts], starts, words.take(pa.array(third)), counts)
 
 
 def stripes(texts: DataFrame, counted, wide: dict[str, set[str]]) -> DataFrame:
@@ -96,24 +103,10 @@ def phrase_counts(texts: DataFrame, wide: dict[str, set[str]], least: int) -> Da
     The stripes of one prefix meet in one task. Where the prefix begins with a very frequent
     word, its stripes are cut by next word, so that they spread over many tasks.
     """
-    pieces = F.when(F.col("wide"), F.transform("next", lambda e: F.array(e))).otherwise(F.array("next"))
-    part = F.when(F.col("wide"), F.pmod(F.xxhash64(F.col("next")[0]["word"]), F.lit(WIDE_SLICES)) + 1).otherwise(F.lit(0))
-    dealt = (
-        stripes(texts, _pair_stripes, wide)
-        .select("lang", "prefix", "wide", F.explode(pieces).alias("next"))
-        .select("lang", "prefix", part.alias("part"), "next")
-        .repartition("lang", "prefix", "part")
-    )
-    # a stripe's total is an entry without a next word
-    total = F.struct(F.lit(None).cast("string").alias("word"), F.aggregate("next", F.lit(0).cast("long"), lambda n, e: n + e["n"]).alias("n"))
-    merged = (
-        dealt.select("lang", "prefix", "part", F.inline(F.concat("next", F.array(total))))
-        .where("word is null or word != '.'")
-        .groupBy("lang", "prefix", "part", "word").agg(F.sum("n").alias("n"))
-        .where((F.col("n") >= least) | ((F.col("part") > 0) & F.col("word").isNull()))
-    )
-    phrases = merged.groupBy("lang", F.concat_ws(" ", "prefix", "word").alias("phrase")).agg(F.sum("n").alias("n"))
-    return phrases.where(F.col("n") >= least)
+    entries = stripes(texts, _pair_stripes, wide).repartition("lang", "prefix", "part").select("lang", "prefix", "part", F.inline("next"))
+    merged = entries.groupBy("lang", "prefix", "part", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    phrase = F.when(F.col("word") == ".", F.col("prefix")).otherwise(F.concat_ws(" ", "prefix", "word"))
+    return merged.select("lang", phrase.alias("phrase"), "n")
 
 
 def score_cuts(phrases: DataFrame, counts: DataFrame) -> DataFrame:
