@@ -2,8 +2,11 @@
 
 Counting follows the stripes pattern: each task keeps, for every prefix, a counter of the words
 that come next, and sends it as one row. Counters of one prefix are merged word by word. The
-empty prefix counts single words; prefixes of two words give the phrases of three words, their
-own totals the phrases of two. A text is only read in pieces between punctuation.
+empty prefix gives the counts of single words, prefixes of one word those of pairs, prefixes of
+two words those of triples; each length is also the total of the next one's prefixes. A longer
+run is only counted where both shorter ones within it are frequent. Tasks know that from a
+bitmap of fixed size, which may take a rare run for a frequent one but never the other way. A text
+is read in pieces between punctuation.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,87 +29,121 @@ FOLD = bytes(c + 32 if 65 <= c <= 90 else 46 if c in b".,;:!?\x0a\x0b\x0c\x0d" e
 
 CHUNK_BYTES = 4 << 20  # text counted at once
 WIDE_SHARE, WIDE_PARTS = 0.001, 64
+BITMAP_BITS, BLOCK_BITS = 27, 15  # Spark builds bitmaps in blocks of 2**15 bits
 
-STRIPES = "lang string, prefix string, part int, next array<struct<word: string, n: bigint>>"
+STRIPES = "lang string, prefix string, part int, next string, counts array<int>"
 
 
-def _coded(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
-    """The different words of the texts, and all words in order by their number there; -1 ends a piece."""
-    words = b" . ".join([b"", *(t.translate(FOLD).replace(b".", b" . ") for t in texts), b""]).split()
-    coded = pa.array(words, pa.binary()).dictionary_encode()
-    ids = coded.indices.to_numpy().astype(np.int64)  # the first word is a full stop
-    return coded.dictionary.cast(pa.string()), ids - (ids == 0)
+def run_places(hashes: np.ndarray, size: int) -> np.ndarray:
+    """The bit of every run of ``size`` words, given a hash of each word."""
+    count = max(0, len(hashes) - size + 1)
+    value = np.zeros(count, dtype=np.uint64)
+    for i in range(size):
+        value = (value + hashes[i : i + count]) * np.uint64(0x9E3779B97F4A7C15)
+        value ^= value >> np.uint64(32)
+    return value >> np.uint64(64 - BITMAP_BITS)
 
 
-def _stripes(lang: str, prefixes: pa.Array, parts: np.ndarray, starts: np.ndarray, words: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
-    """One row for each prefix and part; its counter begins at the place ``starts`` says in ``words`` and ``counts``."""
-    entries = pa.StructArray.from_arrays([words, pa.array(counts, pa.int64())], ["word", "n"])
-    stripes = pa.ListArray.from_arrays(pa.array(np.append(starts, len(counts)), pa.int32()), entries)
-    return pa.RecordBatch.from_arrays([pa.repeat(lang, len(prefixes)), prefixes, pa.array(parts, pa.int32()), stripes], ["lang", "prefix", "part", "next"])
+def word_hashes(words: pa.Array) -> np.ndarray:
+    return pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False)
 
 
-def _word_stripes(lang: str, texts: list[bytes], wide_words: set[str]) -> pa.RecordBatch:
-    words, ids = _coded(texts)
-    counts = np.bincount(ids[ids > 0], minlength=len(words))[1:]
-    return _stripes(lang, pa.array([""]), np.array([0]), np.array([0]), words[1:], counts)
+def frequent_bitmap(phrases: DataFrame, size: int) -> np.ndarray:
+    """A bitmap with the bits of all ``phrases``, which have ``size`` words each."""
 
-
-def _pair_stripes(lang: str, texts: list[bytes], wide_words: set[str]) -> pa.RecordBatch:
-    words, ids = _coded(texts)
-    size = len(words)  # below 2**21, so three numbers of words fit 64 bits
-    inside = (ids[:-2] > 0) & (ids[1:-1] > 0)
-    pairs = (ids[:-2] * size + ids[1:-1])[inside]
-    # next word 0 stands for the total of a prefix; where a piece ends after two words, only that counts
-    third = ids[2:][inside]
-    runs, counts = np.unique(np.concatenate([pairs * size, (pairs * size + third)[third > 0]]), return_counts=True)
-    pairs, third = np.divmod(runs, size)
-    first, second = np.divmod(pairs, size)
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                words = pc.list_flatten(pc.split_pattern(batch.column(0), " "))
+                yield pa.RecordBatch.from_arrays([pa.array(run_places(word_hashes(words), size)[::size].astype(np.int64))], ["place"])
+
+    blocks = (
+        phrases.select("phrase").mapInArrow(places, "place long")
+        .groupBy(F.shiftright("place", BLOCK_BITS).alias("block"))
+        .agg(F.bitmap_construct_agg(F.col("place") % (1 << BLOCK_BITS)).alias("bits"))
+    )
+    bitmap = np.zeros(1 << (BITMAP_BITS - 3), dtype=np.uint8)
+    width = 1 << (BLOCK_BITS - 3)
+    for row in blocks.collect():  # at most 2**12 blocks
+        bitmap[row.block * width : (row.block + 1) * width] = np.frombuffer(row.bits, dtype=np.uint8)
+    return bitmap
+
+
+def count_chunk(lang: str, texts: list[bytes], size: int, bitmap: np.ndarray | None, wide: set[str]) -> pa.RecordBatch:
+    """The stripes of the runs of ``size`` words in some texts of one language. ``bitmap`` knows
+    the frequent runs of one word less; the stripes of the prefixes ``wide`` come in parts by next word."""
+    tokens = b" . ".join([b"", *(t.translate(FOLD).replace(b".", b" . ") for t in texts), b""]).split()
+    coded = pa.array(tokens, pa.binary()).dictionary_encode()
+    words, ids = coded.dictionary.cast(pa.string()), coded.indices.to_numpy().astype(np.int64)  # 0 is a full stop
+    count = max(0, len(ids) - size + 1)
+    inside = np.ones(count, dtype=bool)
+    for i in range(size):
+        inside &= ids[i : i + count] > 0
+    hashes = word_hashes(words) if size > 1 else None
+    if size > 1:
+        places = run_places(hashes[ids], size - 1)
+        known = (bitmap[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+        inside &= known[:-1] & known[1:]
+    runs = np.zeros(int(inside.sum()), dtype=np.int64)
+    for i in range(size):  # a chunk has under 2**21 words, so three numbers fit 64 bits
+        runs = runs * len(words) + ids[i : i + count][inside]
+    runs, counts = np.unique(runs, return_counts=True)
+    before, after = np.divmod(runs, len(words))
+
+    first = np.flatnonzero(np.diff(before, prepend=-1))
+    numbers = [before[first] // len(words) ** i % len(words) for i in reversed(range(size - 1))]
+    prefixes = pc.binary_join_element_wise(*[words.take(pa.array(n)) for n in numbers], " ") if numbers else pa.array([""] * len(first))
+    stripe = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(runs))))
     parts = np.zeros(len(runs), dtype=np.int64)
-    if wide_words:
-        wide = pc.is_in(words, pa.array(sorted(wide_words), pa.string())).to_numpy(zero_copy_only=False)[first]
-        parts[wide] = 1 + pd.util.hash_array(words.to_numpy(zero_copy_only=False))[third[wide]] % WIDE_PARTS
-        order = np.lexsort((parts, pairs))
-        pairs, first, second, third, parts, counts = (v[order] for v in (pairs, first, second, third, parts, counts))
-    starts = np.flatnonzero(np.diff(pairs * (WIDE_PARTS + 1) + parts, prepend=-1))
-    prefixes = pc.binary_join_element_wise(words.take(pa.array(first[starts])), words.take(pa.array(second[starts])), " ")
-    return _stripes(lang, prefixes, parts[starts], starts, words.take(pa.array(third)), counts)
+    split = pc.is_in(prefixes, pa.array(sorted(wide), pa.string())).to_numpy(zero_copy_only=False)[stripe]
+    if split.any():
+        parts[split] = hashes[after[split]] % np.uint64(WIDE_PARTS)
+        order = np.lexsort((parts, stripe))
+        stripe, parts, after, counts = stripe[order], parts[order], after[order], counts[order]
+        first = np.flatnonzero(np.diff(stripe * WIDE_PARTS + parts, prepend=-1))
+    offsets = pa.array(np.append(first, len(runs)), pa.int32())
+    following = pc.binary_join(pa.ListArray.from_arrays(offsets, words.take(pa.array(after))), " ")
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.repeat(lang, len(first)), prefixes.take(pa.array(stripe[first])), pa.array(parts[first], pa.int32()), following,
+            pa.ListArray.from_arrays(offsets, pa.array(counts, pa.int32())),
+        ],
+        ["lang", "prefix", "part", "next", "counts"],
+    )
 
 
-def stripes(texts: DataFrame, counted, wide: dict[str, set[str]]) -> DataFrame:
-    """The stripes of ``texts`` (columns lang and text) that ``counted`` makes of a chunk; ``wide`` has the very frequent words of each language."""
+def run_counts(texts: DataFrame, size: int, bitmap: Broadcast | None = None, wide: dict[str, set[str]] | None = None) -> DataFrame:
+    """How often each run of ``size`` words occurs in each language: lang, phrase, n.
+
+    ``texts`` has the columns lang and text, neither NULL. The stripes of one prefix meet in one
+    task; ``wide`` names the very frequent prefixes of each language, whose stripes are cut by next
+    word and spread over many tasks.
+    """
+    wide = wide or {}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def stripes(lang: str, chunk: list[bytes]) -> pa.RecordBatch:
+            return count_chunk(lang, chunk, size, bitmap and bitmap.value, wide.get(lang, set()))
+
         for batch in batches:
-            langs, texts = batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()
             chunks: dict[str, list[bytes]] = {}
             sizes: dict[str, int] = {}
-            for lang, text in zip(langs, texts):
+            for lang, text in zip(batch.column(0), batch.column(1).cast(pa.binary())):
+                lang, text = lang.as_py(), text.as_py()
                 chunks.setdefault(lang, []).append(text)
                 sizes[lang] = sizes.get(lang, 0) + len(text)
                 if sizes[lang] >= CHUNK_BYTES:
-                    yield counted(lang, chunks.pop(lang), wide.get(lang, set()))
+                    yield stripes(lang, chunks.pop(lang))
                     del sizes[lang]
             for lang, chunk in chunks.items():
-                yield counted(lang, chunk, wide.get(lang, set()))
-
-    return texts.mapInArrow(count, STRIPES)
-
-
-def word_counts(texts: DataFrame) -> DataFrame:
-    """How often each word occurs in each language: lang, phrase (the word), n."""
-    entries = stripes(texts, _word_stripes, {}).select("lang", F.inline("next"))
-    return entries.groupBy("lang", F.col("word").alias("phrase")).agg(F.sum("n").alias("n"))
-
-
-def phrase_counts(texts: DataFrame, wide: dict[str, set[str]], least: int) -> DataFrame:
-    """Phrases of two and three words that occur ``least`` times or more: lang, phrase, n.
-
-    The stripes of one prefix meet in one task. Where the prefix begins with a very frequent
-    word, its stripes are cut by next word, so that they spread over many tasks.
-    """
-    entries = stripes(texts, _pair_stripes, wide).repartition("lang", "prefix", "part").select("lang", "prefix", "part", F.inline("next"))
-    merged = entries.groupBy("lang", "prefix", "part", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    phrase = F.when(F.col("word") == ".", F.col("prefix")).otherwise(F.concat_ws(" ", "prefix", "word"))
+                yield stripes(lang, chunk)
+
+    stripes = texts.mapInArrow(count, STRIPES)
+    if size > 1:
+        stripes = stripes.repartition("lang", "prefix", "part")
+    entries = stripes.select("lang", "prefix", "part", F.inline(F.arrays_zip(F.split("next", " ").alias("word"), F.col("counts").alias("n"))))
+    phrase = F.concat_ws(" ", "prefix", "word") if size > 1 else F.col("word")
+    merged = entries.groupBy("lang", "prefix", "part", "word").agg(F.sum("n").alias("n"))
     return merged.select("lang", phrase.alias("phrase"), "n")
 
 
@@ -137,21 +175,25 @@ def mine_phrases(
     phrase. A NULL language is ``und``; NULL, empty and blank texts have no words.
     """
     texts = documents.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    words = materialize(word_counts(texts), "word-counts")
+    words = materialize(run_counts(texts, 1), "word-counts")
     sizes = words.groupBy("lang").agg(F.sum("n").alias("n"))
     everything = words.agg(F.sum("n")).first()[0] or 0
-    wide: dict[str, set[str]] = {}
-    for row in words.where(F.col("n") > everything * WIDE_SHARE).collect():  # at most 1 / WIDE_SHARE words
-        wide.setdefault(row.lang, set()).add(row.phrase)
-    phrases = materialize(phrase_counts(texts, wide, least), "phrase-counts")
+    frequent = [words.where(F.col("n") >= least)]
+    for size in (2, 3):
+        bitmap = documents.sparkSession.sparkContext.broadcast(frequent_bitmap(frequent[-1], size - 1))
+        wide: dict[str, set[str]] = {}
+        for row in frequent[-1].where(F.col("n") > everything * WIDE_SHARE).collect():  # at most 1 / WIDE_SHARE prefixes
+            wide.setdefault(row.lang, set()).add(row.phrase)
+        frequent.append(materialize(run_counts(texts, size, bitmap, wide).where(F.col("n") >= least), "phrase-counts"))
+    phrases = frequent[1].unionByName(frequent[2])
 
     parts = F.split("phrase", " ")
     shorter = F.array(F.concat_ws(" ", parts[0], parts[1]), F.concat_ws(" ", parts[1], parts[2]))
     around = (
-        phrases.where(F.size(parts) == 3).select("lang", F.explode(shorter).alias("phrase"), F.col("n").alias("around"))
+        frequent[2].select("lang", F.explode(shorter).alias("phrase"), F.col("n").alias("around"))
         .groupBy("lang", "phrase").agg(F.max("around").alias("around"))
     )
     alone = phrases.join(around, ["lang", "phrase"], "left").where(F.coalesce(100 * F.col("around") < covered * F.col("n"), F.lit(True)))
-    counts = words.where(F.col("n") >= least).unionByName(phrases)
+    counts = frequent[0].unionByName(phrases)
     ranked = top_k_per_group(score_cuts(alone, counts), ["lang"], [("score", True), ("a", True), ("phrase", False)], top, "rank")
     return ranked.join(sizes, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

@@ -16,11 +16,12 @@ def brute_force(rows, least, covered, top):
                 counts[lang or "und"].update(tuple(words[i : i + size]) for i in range(len(words) - size + 1))
     out = []
     for lang, f in counts.items():
-        found = []
+        found, around = [], Counter()
+        for longer in (q for q in f if len(q) == 3 and f[q] >= least):
+            for part in (longer[:2], longer[1:]):
+                around[part] = max(around[part], f[longer])
         for phrase, a in f.items():
-            if len(phrase) == 1 or a < least:
-                continue
-            if len(phrase) == 2 and any(100 * f[q] >= covered * a for q in f if len(q) == 3 and f[q] >= least and phrase in (q[:2], q[1:])):
+            if len(phrase) == 1 or a < least or around[phrase] and 100 * around[phrase] >= covered * a:
                 continue
             score, k, l, r = min((10**6 * a * a // (f[phrase[:k]] * f[phrase[k:]]), k, f[phrase[:k]], f[phrase[k:]]) for k in range(1, len(phrase)))
             found.append((-score, -a, " ".join(phrase).encode(), l, r))
@@ -50,11 +51,10 @@ def test_phrases_match_a_plain_count(spark):
 
 
 def test_stripes_of_frequent_words_are_cut_without_change(spark, monkeypatch):
-    docs = spark.createDataFrame([(t, "en") for t in sentences(2, 200)], "text string, lang string")
-    texts = docs.select("lang", "text")
-    whole = collocations.phrase_counts(texts, {}, 3).collect()
-    cut = collocations.phrase_counts(texts, {"en": {"new", "in", "the", "of"}}, 3).collect()
-    assert sorted(whole) == sorted(cut) and whole
+    docs = spark.createDataFrame([(t, "en") for t in sentences(2, 200)], "text string, lang string").repartition(4)
+    whole = mined(docs, least=3)
+    monkeypatch.setattr(collocations, "WIDE_SHARE", 0.02)
+    assert mined(docs, least=3) == whole != []
 
 
 def test_scores_are_exact_beyond_64_bits(spark):
