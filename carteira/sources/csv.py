@@ -2,10 +2,13 @@
 
 Writing: one header line of column names, comma separated, no index column, ISO dates,
 timestamps with microseconds, NULL as an empty field, and fields holding commas or quotes
-quoted. Reading: the declared schema of the table is applied, so no inference pass runs,
-and an empty field reads back as NULL while a quoted empty string stays an empty string.
-Text may hold line breaks, so each file is read whole by one task; writing therefore splits
-a table into files of at most ``ROWS_PER_FILE`` rows.
+quoted. Reading: the declared schema of the table is applied, and an empty field reads back as
+NULL while a quoted empty string stays an empty string.
+
+Columns are found by each file's own header, so the files of one folder may order them
+differently. Reading starts with a look at the lines: a file of which no record spans lines is
+then read by many tasks, however large it is; a file with line breaks in its text is read whole
+by one task. Writing splits a table into files of at most ``ROWS_PER_FILE`` rows for that reason.
 
 The source system writes its files with Portuguese column names; ``read_source_csv`` maps
 them by name to this engine's column names and ``write_source_portfolio`` writes them.
@@ -14,6 +17,7 @@ them by name to this engine's column names and ``write_source_portfolio`` writes
 from __future__ import annotations
 
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +42,7 @@ CSV_OPTIONS = {
 
 # The reader takes every text equal to nullValue as NULL; a character that text never holds
 # keeps a quoted empty string apart from an empty field.
-READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\0", "emptyValue": "", "mode": "FAILFAST", "multiLine": "true"}
+READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\0", "emptyValue": "", "mode": "FAILFAST"}
 
 # The source system's files: NULL and empty text are both an empty field.
 SOURCE_OPTIONS = {**CSV_OPTIONS, "emptyValue": ""}
@@ -52,9 +56,51 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("maxRecordsPerFile", ROWS_PER_FILE).options(**CSV_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read headed CSV with a declared schema (columns taken in schema order)."""
-    return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
+def _files_by_header(spark: SparkSession, path: str | list[str]) -> list[tuple[bool, list[str]]]:
+    """The CSV files at ``path`` in groups of equal header lines: (whether records span lines, files).
+
+    A record spans lines where a line has an odd number of quotes. One row for each group comes
+    to the driver, with the names of its files, which Spark's own listing holds too.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), (F.col("_metadata.file_block_start") == 0).alias("starts"),
+        F.monotonically_increasing_id().alias("place"), "value",
+    )
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    files = lines.groupBy("file").agg(
+        F.min_by("value", F.when(F.col("starts"), F.col("place"))).alias("header"), F.bool_or(quotes % 2 == 1).alias("spans")
+    )
+    groups = files.groupBy("header", "spans").agg(F.array_sort(F.collect_list("file")).alias("files"))
+    # Spark names files as URIs here, but takes plain paths
+    return sorted((g.spans, [unquote(f) for f in g.files]) for g in groups.collect())
+
+
+def _read_by_header(spark: SparkSession, path: str | list[str], options: dict[str, str], schema: T.StructType | None = None) -> list[DataFrame]:
+    """One DataFrame for each group of CSV files with the same header; columns of text without a ``schema``."""
+    groups = []
+    for spans, files in _files_by_header(spark, path):
+        reader = spark.read.options(**options).option("multiLine", spans)
+        text = reader.csv(files, inferSchema=False)
+        if schema is not None:
+            _check_columns(text, schema.names, path)
+            kinds = {f.name: f for f in schema.fields}
+            text = reader.schema(T.StructType([kinds.get(c, T.StructField(c, T.StringType())) for c in text.columns])).csv(files)
+        groups.append(text)
+    if not groups:
+        raise ValueError(f"{path} has no header line")
+    return groups
+
+
+def _check_columns(df: DataFrame, names: list[str], path: str | list[str]) -> None:
+    missing = [name for name in names if name not in df.columns]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+
+
+def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
+    """Read headed CSV with a declared schema, its columns by name; other columns are ignored."""
+    parts = _read_by_header(spark, path, READ_OPTIONS, schema)
+    return reduce(DataFrame.unionByName, [part.select(*[F.col(f"`{c}`") for c in schema.names]) for part in parts])
 
 
 def read_source_csv(spark: SparkSession, path: str | list[str], table: str) -> DataFrame:
@@ -64,14 +110,13 @@ def read_source_csv(spark: SparkSession, path: str | list[str], table: str) -> D
     schema; other columns are ignored, and the engine columns the source does not carry
     (arrival timestamps) are absent. A missing column is an error.
     """
-    raw = spark.read.options(**SOURCE_READ_OPTIONS).option("enforceSchema", "false").csv(path, inferSchema=False)
     headers = schemas.SOURCE_HEADERS[table]
-    missing = [h for h in headers if h not in raw.columns]
-    if missing:
-        raise ValueError(f"{path} has no column {', '.join(missing)}")
-    return raw.select(
-        *[F.col(f"`{h}`").cast(f.dataType).alias(f.name) for h, f in zip(headers, schemas.SCHEMAS[table].fields)]
-    )
+    parts = []
+    for raw in _read_by_header(spark, path, SOURCE_READ_OPTIONS):
+        _check_columns(raw, headers, path)
+        columns = zip(headers, schemas.SCHEMAS[table].fields)
+        parts.append(raw.select(*[F.col(f"`{h}`").cast(f.dataType).alias(f.name) for h, f in columns]))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def read_source_portfolio(spark: SparkSession, folder: str, register: bool = True) -> dict[str, DataFrame]:
@@ -100,11 +145,12 @@ def read_inferred(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]
     Returns the typed table and one row per column: ``position`` (from 1), ``column_name``,
     ``column_type``, ``row_count`` and ``null_count``.
     """
-    text = spark.read.options(**SOURCE_READ_OPTIONS).csv(path, inferSchema=False)
+    text = reduce(DataFrame.unionByName, _read_by_header(spark, path, SOURCE_READ_OPTIONS))
     columns = [F.col(f"`{c}`") for c in text.columns]
 
     def fits(c: Column, pattern: str, kind: str) -> Column:
-        return F.coalesce(F.bool_and(c.rlike(pattern) & c.try_cast(kind).isNotNull()), F.lit(False))
+        fitting = F.when(c.isNotNull(), c.rlike(pattern) & c.try_cast(kind).isNotNull())
+        return F.coalesce(F.bool_and(fitting), F.lit(False))
 
     def inferred(c: Column) -> Column:
         return (

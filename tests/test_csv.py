@@ -127,11 +127,66 @@ def test_missing_source_column_or_file_is_an_error(spark, tmp_path):
 def test_types_are_found_from_every_record(spark, tmp_path):
     # Made-up files for the test: one misfit in the last record widens a column.
     header = "a,b,c,d,e,f,g\n"
-    rows = ["1,1,2020-02-29,,9223372036854775807,1,x"] * 3 + ["-2,1.5,2021-02-28,,9223372036854775808,2021-02-30,"]
+    rows = ["1,1,2020-02-29,,9223372036854775807,1,x"] * 3 + [",,,,,,", "-2,1.5,2021-02-28,,9223372036854775808,2021-02-30,"]
     for name in schemas.SOURCE_FILE_NAMES.values():
         (tmp_path / f"{name}.csv").write_text(header + "\n".join(rows) + "\n")
     found = [tuple(r)[1:] for r in csv_io.read_inferred_portfolio(spark, str(tmp_path)).collect() if r.file == "clientes"]
     kinds = ["bigint", "double", "date", "string", "double", "string", "string"]
-    nulls = [0, 0, 0, 4, 0, 0, 1]
-    assert found == [(i + 1, "abcdefg"[i], kinds[i], 4, nulls[i]) for i in range(7)]
+    nulls = [1, 1, 1, 5, 1, 1, 2]
+    assert found == [(i + 1, "abcdefg"[i], kinds[i], 5, nulls[i]) for i in range(7)]
     assert spark.sql("select sum(a) s, max(c) c from clientes").first() == (1, dt.date(2021, 2, 28))
+
+
+def test_types_of_exported_tables_are_found_despite_empty_fields(spark, odd_dir, tmp_path):
+    portfolio = read_portfolio(spark, odd_dir)
+    csv_io.write_source_portfolio(portfolio.tables(), str(tmp_path))
+    found = {(r.file, r.column_name): r.column_type for r in csv_io.read_inferred_portfolio(spark, str(tmp_path)).collect()}
+    for table, name in schemas.SOURCE_FILE_NAMES.items():
+        for header, field in zip(schemas.SOURCE_HEADERS[table], schemas.SCHEMAS[table].fields):
+            assert found[name, header] == field.dataType.simpleString(), header
+
+
+def test_files_of_one_folder_may_order_their_columns_differently(spark, tmp_path):
+    # Made-up payments for the test.
+    folder = tmp_path / "mês 1" / "pagamentos"
+    folder.mkdir(parents=True)
+    (folder / "a.csv").write_text("pagamento_id,apolice_id,valor,data_vencimento,status\n1,10,5.5,2021-01-01,Pago\n")
+    (folder / "b.csv").write_text('status,extra,valor,data_vencimento,apolice_id,pagamento_id\n"Pa\ngo",x,,2021-01-02,20,2\n')
+    (folder / "c.csv").write_text("")
+    loaded = csv_io.read_source_csv(spark, str(folder), "premium_payments")
+    day = dt.date(2021, 1, 1)
+    assert sorted(map(tuple, loaded.collect())) == [(1, 10, 5.5, day, "Pago"), (2, 20, None, dt.date(2021, 1, 2), "Pa\ngo")]
+    with pytest.raises(ValueError, match="valor"):
+        (folder / "d.csv").write_text("pagamento_id,apolice_id,data_vencimento,status\n1,10,2021-01-01,Pago\n")
+        csv_io.read_source_csv(spark, str(folder), "premium_payments")
+
+
+def test_large_files_are_read_by_many_tasks(spark, tmp_path):
+    lines = "".join(f"{i},\"Silva, {i}\",SP,PF,2020-01-02,{i % 10}\n" for i in range(100_000))
+    (tmp_path / "clientes.csv").write_text("cliente_id,nome,estado,segmento,data_cadastro,score_risco\n" + lines)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:
+        loaded = csv_io.read_source_csv(spark, str(tmp_path / "clientes.csv"), "policyholders")
+        assert loaded.rdd.getNumPartitions() > 10
+        assert loaded.selectExpr("count(*)", "count(distinct customer_id)", "sum(customer_id)").first() == (100_000, 100_000, 4_999_950_000)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_statements_with_chained_parts_run_over_the_loaded_tables(spark, odd_dir, tmp_path):
+    csv_io.write_source_portfolio(read_portfolio(spark, odd_dir).tables(), str(tmp_path))
+    csv_io.read_source_portfolio(spark, str(tmp_path))
+    ratio = spark.sql("""
+        WITH premium AS (
+            SELECT line, count(*) AS policy_count, sum(annual_premium) AS premium FROM policies WHERE status = 'Ativa' GROUP BY line
+        ), paid AS (
+            SELECT line, sum(paid_amount) AS paid FROM claims JOIN policies USING (policy_id) WHERE claims.status = 'Pago' GROUP BY line
+        ), ratio AS (
+            SELECT premium.line, policy_count, round(100 * coalesce(paid, 0) / premium, 1) AS pct FROM premium LEFT JOIN paid ON premium.line = paid.line
+        )
+        SELECT * FROM ratio
+    """)
+    expected = {(r.line, r.policy_count, round(r.loss_ratio_pct, 1)) for r in jobs.loss_ratio_by_line(spark, odd_dir).collect()}
+    got = {(r.line, r.policy_count): r.pct for r in ratio.collect()}
+    assert all(abs(got[line, n] - pct) < 0.11 for line, n, pct in expected) and len(got) == len(expected)
