@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carteira.plans import actuarial, approx, generate, kpis, portfolio, quality, runs, stages
+from carteira.plans import actuarial, approx, generate, kpis, matching, portfolio, quality, runs, stages, timelines
 from carteira.session import new_work_dir
 from carteira.sources import csv as source_csv
 from carteira.sources.tables import read_portfolio, read_table
@@ -180,8 +180,8 @@ def policy_start_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.policy_start_cohorts(read_table(spark, data_dir, "policies"))
 
 
-def late_claims_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return portfolio.late_claims_by_month(read_table(spark, data_dir, "claims"))
+def late_claims_by_month(spark: SparkSession, data_dir: str, lag_days: int = 90) -> DataFrame:
+    return portfolio.late_claims_by_month(read_table(spark, data_dir, "claims"), lag_days)
 
 
 def lines_without_active_premium(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,6 +208,32 @@ def payments_outside_policy_term(spark: SparkSession, data_dir: str) -> DataFram
     return portfolio.payments_outside_policy_term(p.premium_payments, p.policies)
 
 
+# ------------------------------------------------------------- histories of policies
+
+
+def cover_gaps_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timelines.cover_gaps_by_customer(read_table(spark, data_dir, "policies"))
+
+
+def claims_policy_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = read_portfolio(spark, data_dir)
+    return timelines.claims_policy_in_force(p.claims, p.policies)
+
+
+def default_before_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = read_portfolio(spark, data_dir)
+    return timelines.default_before_loss(p.claims, p.premium_payments)
+
+
+def default_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timelines.default_streaks(read_table(spark, data_dir, "premium_payments"))
+
+
+def lapse_survival_by_line(spark: SparkSession, data_dir: str, as_of="2024-01-31") -> DataFrame:
+    p = read_portfolio(spark, data_dir)
+    return timelines.lapse_survival_by_line(p.policies, p.premium_payments, as_of)
+
+
 # ------------------------------------------------------------- data quality
 
 
@@ -387,3 +413,24 @@ def claims_feed_apply(spark: SparkSession, data_dir: str, out_dir: str | None =
 def portfolio_cleaning_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the cleaned portfolio; count the label values that it holds."""
     return runs.portfolio_cleaning_run(read_portfolio(spark, data_dir), out_dir or new_work_dir(spark, "cleaned"))
+
+
+def portfolio_daily_run(spark: SparkSession, data_dir: str, as_of=None, out_dir: str | None = None) -> DataFrame:
+    """Apply the claims feed, clean the portfolio and renew the five analyses; one row per row of each."""
+    feed = read_table(spark, data_dir, "claim_feed")
+    return runs.portfolio_daily_run(spark, read_portfolio(spark, data_dir), feed, out_dir or new_work_dir(spark, "daily-run"), as_of)
+
+
+def claim_versions(spark: SparkSession, data_dir: str, out_dir: str | None = None, earlier_dir: str | None = None) -> DataFrame:
+    """Write and return every version of each claim's record in the feed, with the lines that began and ended it."""
+    return runs.claim_versions_run(spark, read_table(spark, data_dir, "claim_feed"), out_dir or new_work_dir(spark, "claim-versions"), earlier_dir)
+
+
+def policyholder_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Policyholders registered under several ids, with the group that each belongs to."""
+    return matching.policyholder_matches(read_table(spark, data_dir, "policyholders"))
+
+
+def annual_loss_quantiles_by_line(spark: SparkSession, data_dir: str, first_year: int = 2020, last_year: int = 2023) -> DataFrame:
+    p = read_portfolio(spark, data_dir)
+    return actuarial.annual_loss_quantiles_by_line(p.claims, p.policies, first_year, last_year)

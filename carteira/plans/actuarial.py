@@ -2,17 +2,21 @@
 
 * earned premium spreads each policy's premium over the days it covers;
 * the reserve estimates, from past reporting delays, what has occurred but is not yet reported;
-* expected claims tell which policyholders claim more than their score explains.
+* expected claims tell which policyholders claim more than their score explains;
+* loss quantiles tell how bad a year of paid claims can get.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carteira import schemas
 from carteira.functions import columns as C
 from carteira.plans import stages
+from carteira.session import materialize
 
 
 def earned_premium_by_month(policies: DataFrame) -> DataFrame:
@@ -128,3 +132,69 @@ def _poisson_fit(x: np.ndarray, exposure: np.ndarray, counts: np.ndarray) -> lis
         if np.abs(step).max() < 1e-12:
             break
     return [float(v) for v in beta]
+
+
+LOSS_CELLS = 1 << 20
+FEW_AMOUNTS, DRAWN_YEARS = 400, 200_000
+
+
+def drawn_quantiles(cents: np.ndarray, a_year: np.ndarray, levels: tuple[float, ...]) -> list[float]:
+    """Quantiles of a year's loss by drawing many years, exact to the cent: sums of few different
+    amounts leave gaps, and a quantile must be a sum that can occur."""
+    random, years = np.random.default_rng(0), np.zeros(DRAWN_YEARS, dtype=np.int64)
+    for amount, times in sorted(zip(cents.tolist(), a_year.tolist())):
+        years += amount * random.poisson(times, DRAWN_YEARS)
+    years.sort()
+    return [years[int(np.ceil(level * DRAWN_YEARS)) - 1] / 100 for level in levels]
+
+
+def summed_quantiles(cells: np.ndarray, a_year: np.ndarray, width: float, levels: tuple[float, ...]) -> list[float]:
+    """Quantiles of a year's loss from the Fourier transform of its amounts, which are whole cells of ``width``."""
+    amounts = np.bincount(cells, a_year, minlength=LOSS_CELLS)
+    loss = np.fft.irfft(np.exp(np.fft.rfft(amounts) - a_year.sum()), LOSS_CELLS)
+    upto = np.cumsum(np.maximum(loss, 0))
+    return [float(np.searchsorted(upto, level) * width) for level in levels]
+
+
+def annual_loss_quantiles_by_line(claims: DataFrame, policies: DataFrame, first_year: int = 2020, last_year: int = 2023) -> DataFrame:
+    """The expected, 1-in-20 and 1-in-200 year sum of paid claims per line of business.
+
+    A year has a Poisson number of claims, as many as the years ``first_year`` to ``last_year`` had
+    on average, each with the amount of one of theirs. Claims count once. The amounts of a line are
+    first summed up in cells of equal width, over a million up to a loss beyond all likely ones; an
+    amount between two cells is shared out so that its mean stays exact. So a task holds a line's
+    cells, however many claims it has. Lines of few different amounts keep them to the cent.
+    """
+    years = last_year - first_year + 1
+    paid = materialize(
+        claims.where(C.is_label("status", schemas.CLAIM_PAID) & F.col("paid_amount").isNotNull() & F.year("occurred_on").between(first_year, last_year))
+        .groupBy("policy_id", "claim_id").agg(F.max(C.money("paid_amount")).alias("cents"))
+        .groupBy("policy_id", "cents").agg(F.count(F.lit(1)).alias("n"))
+        .join(policies.select("policy_id", "line"), "policy_id")
+        .groupBy("line", "cents").agg(F.sum("n").alias("n")),
+        "paid-amounts",
+    )
+    mean = F.sum(F.col("n") * F.col("cents")) / years
+    spread = F.sqrt(F.sum(F.col("n") * F.col("cents").cast("double") * F.col("cents")) / years)
+    width = F.when(F.count(F.lit(1)) <= FEW_AMOUNTS, F.lit(1.0)).otherwise((mean + 12 * (spread + F.max("cents"))) / LOSS_CELLS)
+    lines = paid.groupBy(F.col("line").alias("_line")).agg(
+        F.sum("n").alias("paid_claims"), (mean / 100).alias("expected_loss"), (F.count(F.lit(1)) <= FEW_AMOUNTS).alias("few"), width.alias("width")
+    )
+    place = F.col("cents") / F.col("width")
+    above = place - F.floor(place)
+    shares = F.array(
+        F.struct(F.floor(place).alias("cell"), ((1 - above) * F.col("n")).alias("share")), F.struct((F.floor(place) + 1).alias("cell"), (above * F.col("n")).alias("share"))
+    )
+    line = ["line", "paid_claims", "expected_loss", "few", "width"]
+    cells = (
+        paid.join(F.broadcast(lines), F.col("_line").eqNullSafe(F.col("line")))  # one row per line of business
+        .select(*line, F.inline(shares)).where("share > 0").groupBy(*line, "cell").agg(F.sum("share").alias("share"))
+    )
+
+    def quantiles(one: pd.DataFrame) -> pd.DataFrame:
+        first, cell, a_year = one.iloc[0], one["cell"].to_numpy(), one["share"].to_numpy() / years
+        levels = (0.95, 0.995)
+        found = drawn_quantiles(cell, a_year, levels) if first["few"] else summed_quantiles(cell, a_year, first["width"] / 100, levels)
+        return pd.DataFrame([[first["line"], first["paid_claims"], first["expected_loss"], *found]])
+
+    return cells.groupBy("line").applyInPandas(quantiles, "line string, paid_claims long, expected_loss double, loss_p95 double, loss_p995 double")

@@ -9,6 +9,7 @@ back cuts the lineage of the computation, so later actions do not recompute it.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -195,3 +196,91 @@ def portfolio_cleaning_run(portfolio: Portfolio, out_dir: str) -> DataFrame:
         for name, df in portfolio.tables().items()
     }
     return quality.label_counts(cleaned)
+
+
+def portfolio_daily_run(spark: SparkSession, portfolio: Portfolio, feed: DataFrame, out_dir: str, as_of=None) -> DataFrame:
+    """The daily run: bring the claims up to date from the feed, clean the portfolio, and renew the
+    five full analyses from the result.
+
+    Writes below ``out_dir``, replacing an earlier run: ``updated`` (claims and rejected feed
+    lines), ``cleaned`` (the four tables) and ``analyses`` (a table for each). Returns one row for
+    each row of an analysis: what it is about (``item``) and its main ``figure``.
+    """
+    base = out_dir.rstrip("/")
+    as_of = as_of or spark.range(1).select(F.current_date()).first()[0]
+    claims = claims_feed_apply(spark, portfolio.claims, feed, f"{base}/updated")
+    portfolio_cleaning_run(replace(portfolio, claims=claims), f"{base}/cleaned")
+    p = Portfolio(**{name: spark.read.parquet(f"{base}/cleaned/{name}") for name in schemas.PORTFOLIO_TABLES})
+    everyone = (p.policyholders, p.policies, p.claims, p.premium_payments)
+    analyses = [
+        ("loss_ratio_by_line", kpis.loss_ratio_by_line(p.policies, p.claims), "line", "loss_ratio_pct"),
+        ("customer_risk_ranking_all", kpis.customer_risk_ranking(*everyone, limit=None), "customer_id", "risk_rank"),
+        ("monthly_claims_trend", kpis.monthly_claims_trend(p.claims), "month", "claim_count"),
+        ("lapse_risk", kpis.lapse_risk(p.policies, p.premium_payments, as_of), "policy_id", "days_since_payment"),
+        ("customer_ltv_all", kpis.customer_ltv(p.policyholders, p.policies, limit=None), "customer_id", "ltv"),
+    ]
+    figures = []
+    for name, result, item, figure in analyses:
+        written = write_table(result, f"{base}/analyses/{name}")
+        figures.append(written.select(F.lit(name).alias("analysis"), F.col(item).cast("string").alias("item"), F.col(figure).cast("double").alias("figure")))
+    return reduce(DataFrame.unionByName, figures)
+
+
+def portfolio_changes(earlier: Portfolio, later: Portfolio, out_dir: str) -> DataFrame:
+    """What differs between two deliveries of the portfolio, written as a table to ``out_dir``.
+
+    One row for each row of a table that was added, removed or changed, found by the table's first
+    column. ``changed_columns`` names the columns that differ, in table order. Repeated deliveries
+    count once; NULL equals NULL, and text differs by case, blanks and accent form too.
+    """
+    changes = []
+    for name, before in earlier.tables().items():
+        key, *values = before.columns
+        both = before.select(key, F.struct(*values).alias("before"), F.lit(None).alias("after")).unionByName(
+            later.tables()[name].select(key, F.lit(None).alias("before"), F.struct(*values).alias("after"))
+        )
+        rows = both.groupBy(F.col(key).alias("row_key")).agg(F.max("before").alias("before"), F.max("after").alias("after"))
+        different = F.array_compact(F.array(*[F.when(~F.col(f"before.{c}").eqNullSafe(F.col(f"after.{c}")), F.lit(c)) for c in values]))
+        change = F.when(F.col("before").isNull(), "added").when(F.col("after").isNull(), "removed").otherwise("changed")
+        changes.append(
+            rows.where(~F.col("before").eqNullSafe(F.col("after"))).select(
+                F.lit(name).alias("table_name"), "row_key", change.alias("change"),
+                F.when(change == "changed", F.array_join(different, ",")).alias("changed_columns"),
+            )
+        )
+    return write_table(reduce(DataFrame.unionByName, changes), out_dir)
+
+
+def claim_versions(lines: DataFrame) -> DataFrame:
+    """Every version of each claim's record in ``lines`` (loaded feed lines) and when it was current.
+
+    Lines count by file, then line. A line starts a version if any value differs from the line of
+    the claim before it; ``to_batch`` and ``to_line`` tell which line ended the version, NULL if none did.
+    """
+    values = [c for c in schemas.FEED_CLAIM_COLUMNS if c != "claim_id"]
+    order = Window.partitionBy("claim_id").orderBy("batch_id", "line_no")
+    row = F.struct(*values)
+    starts = lines.withColumn("_before", F.lag(row).over(order)).where(~row.eqNullSafe(F.col("_before")))
+    following = F.lead(F.struct("batch_id", "line_no")).over(order)
+    return starts.select(
+        "claim_id", F.row_number().over(order).cast("long").alias("version"), *values,
+        F.col("batch_id").alias("from_batch"), F.col("line_no").alias("from_line"), following.alias("_next"),
+    ).select("*", F.col("_next.batch_id").alias("to_batch"), F.col("_next.line_no").alias("to_line")).drop("_next")
+
+
+def claim_versions_run(spark: SparkSession, feed: DataFrame, out_dir: str, earlier_dir: str | None = None) -> DataFrame:
+    """Write the history of every claim of the feed to ``out_dir/versions``.
+
+    ``earlier_dir`` is the output of an earlier run, which this one extends and corrects: its files
+    may be newer or older than those in ``feed``, and files that it already has change nothing.
+    It must be another folder, so a run that fails leaves it whole.
+    """
+    base = out_dir.rstrip("/")
+    if earlier_dir and earlier_dir.rstrip("/") == base:
+        raise ValueError("an earlier run is extended into a new folder")
+    lines = claim_feed_ingest(spark, feed, f"{base}/feed")["loaded"]
+    if earlier_dir:
+        lines = lines.unionByName(spark.read.parquet(f"{earlier_dir.rstrip('/')}/lines"))
+    # the versions alone would not do: a late file can fall between two equal lines
+    lines = write_table(lines.dropDuplicates(["batch_id", "line_no"]), f"{base}/lines")
+    return write_table(claim_versions(lines), f"{base}/versions")

@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 
 from carteira import schemas
@@ -57,3 +58,24 @@ def test_expected_claims(spark):
     assert expected[0] + expected[1] == pytest.approx(4) and expected[2] + expected[3] == pytest.approx(26)
     assert expected[0] + 2 * expected[1] + expected[2] + 2 * expected[3] == pytest.approx(1 + 6 + 6 + 40)
     assert math.log(expected[1] / 2 / expected[0]) == pytest.approx(math.log(expected[3] / 4 / (expected[2] / 3)))
+
+
+def test_loss_quantiles_of_few_claims_are_sums_that_can_occur(spark):
+    paid = [(1, 10, "2020-05-01", "Pago", 1797.33), (1, 10, "2020-05-01", "Pago", 1797.33), (2, 20, "2023-05-01", "Negado", 5.0), (3, 10, "2019-12-31", "Pago", 5.0), (4, 99, "2021-01-01", "Pago", 5.0)]
+    at = dt.datetime(2023, 1, 1)
+    claims = spark.createDataFrame([(c, p, None, 1.0, dt.date.fromisoformat(d), s, 1, a, at) for c, p, d, s, a in paid], schemas.CLAIMS)
+    start = dt.date(2020, 1, 1)
+    policies = spark.createDataFrame([(p, 1, "Auto", 1.0, 1.0, start, "Ativa", None) for p in (10, 20)], schemas.POLICIES)
+    found = actuarial.annual_loss_quantiles_by_line(claims, policies).collect()
+    # one claim in four years: no claim in 78 % of years, up to one in 97 %, up to two in 99.8 %
+    assert [tuple(r) for r in found] == [("Auto", 1, 1797.33 / 4, 1797.33, 2 * 1797.33)]
+
+
+def test_both_ways_to_loss_quantiles_agree():
+    random = np.random.default_rng(1)
+    cents = np.unique(random.integers(10_000, 2_000_000, 300))
+    a_year = np.full(len(cents), 0.4)
+    width = 200.0  # of a cell, in cents
+    drawn = actuarial.drawn_quantiles(cents, a_year, (0.95, 0.995))
+    summed = actuarial.summed_quantiles(np.round(cents / width).astype(int), a_year, width / 100, (0.95, 0.995))
+    assert np.allclose(drawn, summed, rtol=0.005)
