@@ -177,3 +177,23 @@ def lapse_survival_by_line(policies: DataFrame, payments: DataFrame, as_of="2024
     )
     so_far = Window.partitionBy("line").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     return per_month.withColumn("share_without_default", F.product(1 - F.col("defaults") / F.col("at_risk")).over(so_far))
+
+
+def claim_windows(claims: DataFrame, window_days: int, new: str | None = None) -> DataFrame:
+    """Each claim with the number of claims of its policy reported in the ``window_days`` times 24
+    hours up to and including its own report (``claims_in_window``).
+
+    ``claims`` has one row per claim. With a boolean column ``new``, that column tells whether any
+    claim in the window is new. Claims are dealt out by policy and stretches as long as a window,
+    each also to the next stretch, so the claims of a fleet policy spread over many tasks.
+    """
+    length = window_days * 86_400_000_000
+    at = F.unix_micros(F.col("reported_at").cast("timestamp"))
+    stretch = F.floor(F.col("_at") / length)
+    dealt = claims.withColumn("_at", at).withColumn("_own", F.explode(F.array(F.lit(True), F.lit(False))))
+    dealt = dealt.withColumn("_stretch", F.when(F.col("_own"), stretch).otherwise(stretch + 1))
+    window = Window.partitionBy("policy_id", "_stretch").orderBy("_at").rangeBetween(1 - length, 0)
+    counted = dealt.withColumn("claims_in_window", F.count(F.lit(1)).over(window))
+    if new:
+        counted = counted.withColumn(new, F.max(new).over(window))
+    return counted.where("_own").select("claim_id", "policy_id", "reported_at", "claims_in_window", *([new] if new else []))
