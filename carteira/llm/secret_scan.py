@@ -18,13 +18,16 @@ from carteira.session import materialize
 ASSIGNED = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS_KEY = r"AKIA[A-Z0-9]{14,}"
 HEX_RUN = r"[0-9a-f]{16,}"
-# Strings that services issue with a fixed start, and long mixed strings with both letters and digits.
-# Either may follow "=", as in NAME=value; a fixed start is told also after "/" or "-".
+# Private keys, names with passwords in addresses, strings that services issue with a fixed start, and
+# long mixed strings with digits and letters of both cases. The last two may follow "=", as in
+# NAME=value; a fixed start is told also after "/" or "-".
 KEY_LIKE = (
-    r"(?:(?<![A-Za-z0-9+_])(?:gh[pousr]_[A-Za-z0-9]{20,}|sk[-_][A-Za-z0-9_-]{16,}|xox[abprs]-[A-Za-z0-9-]{10,}|"
+    r"(?:-----BEGIN (?:[A-Z]+ )?PRIVATE KEY-----[^-]*+(?:-[^-]++){0,12}+-----END (?:[A-Z]+ )?PRIVATE KEY-----|"
+    r"(?<=://)[^\s/:@]{1,64}+:[^\s/@]{4,}+(?=@)|"
+    r"(?<![A-Za-z0-9+_])(?:gh[pousr]_[A-Za-z0-9]{20,}|sk[-_][A-Za-z0-9_-]{16,}|xox[abprs]-[A-Za-z0-9-]{10,}|"
     r"eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]*)|"
     r"(?<![A-Za-z0-9+/_-])"
-    r"(?=[A-Za-z+/_-]{0,60}[0-9])(?=[0-9a-z+/_-]{0,60}[A-Z])(?=[0-9A-Z+/_-]{0,60}[a-z])[A-Za-z0-9+/_-]{24,}={0,2})"
+    r"(?=[A-Za-z+/_-]*+[0-9])(?=[0-9a-z+/_-]*+[A-Z])(?=[0-9A-Z+/_-]*+[a-z])[A-Za-z0-9+/_-]{24,}={0,2})"
 )
 KINDS = ("assign", "access", "hex", "key")
 SPAN = "array<struct<start:int,rank:int,end:int,value:string>>"
