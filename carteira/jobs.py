@@ -307,6 +307,13 @@ def resolution_days_quantiles_by_cause(spark: SparkSession, data_dir: str) -> Da
     return approx.resolution_days_quantiles_by_cause(read_table(spark, data_dir, "claims"))
 
 
+def portfolio_totals_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the portfolio's cells and return all totals and subtotals over them."""
+    p = read_portfolio(spark, data_dir)
+    cells = runs.write_result(spark, approx.portfolio_cells(p.policies, p.claims, p.policyholders), "portfolio-cells")
+    return approx.portfolio_totals_cube(cells)
+
+
 # ------------------------------------------------------------- feed, files and runs
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from carteira import jobs
 from carteira.functions import columns as C
-from carteira.plans import kpis, stages
+from carteira.plans import approx, kpis, stages
 from carteira.sources.tables import read_portfolio
 
 
@@ -81,3 +81,18 @@ def test_resolution_days_quantiles_rank_error(spark, folder):
         assert r.claims == len(groups[r.cause])
         assert _within_rank(groups[r.cause], r.days_p50, 0.5)
         assert _within_rank(groups[r.cause], r.days_p95, 0.95)
+
+
+def test_cube_has_every_subtotal_and_counts_holders_once(spark, odd_dir):
+    p = read_portfolio(spark, odd_dir)
+    cells = approx.portfolio_cells(p.policies, p.claims, p.policyholders)
+    found = {(r.line, r.state, r.segment, r.summed_over): r for r in approx.portfolio_totals_cube(cells).collect()}
+    total = found[None, None, None, "line,state,segment"]
+    assert total.policies == p.policies.count()
+    assert abs(total.approx_holders / p.policies.select("customer_id").distinct().count() - 1) < 0.03
+    premium = p.policies.groupBy("line").agg({"annual_premium": "sum"}).collect()
+    for line, expected in premium:
+        assert abs(found[line, None, None, "state,segment"].total_premium - (expected or 0)) < 0.01
+    # adding a portfolio to itself doubles the sums, but not the holders
+    twice = approx.portfolio_totals_cube(cells.unionByName(cells)).where("summed_over = 'line,state,segment'").first()
+    assert (twice.policies, twice.approx_holders) == (2 * total.policies, total.approx_holders)
