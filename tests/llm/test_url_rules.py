@@ -1,5 +1,8 @@
+import random
 import re
 
+import pytest
+
 from carteira.llm import url_rules
 from carteira.llm.queries import PLACE_RULES
 
@@ -50,3 +53,59 @@ def test_place_rule_for_hyphenated_names_and_part_of_a_folder(spark):
         [(1, "http://a.my-site.org/top-news/"), (2, "http://site.org/top-news/"), (3, "http://my-site.org/top-")], "page_id long, url string"
     )
     assert {r.page_id: r.verdict for r in url_rules.judge_urls(pages, rules).collect()} == {1: "block", 2: "allow", 3: "allow"}
+
+
+def fits(rule, site):
+    """Whether a line of a filter list fits ``host/path``, worked out character by character."""
+    rule, site = rule.removeprefix("@@").lower(), site.lower()
+    host = site.split("/")[0]
+    if rule.startswith("||"):
+        starts = [0] + [i + 1 for i, c in enumerate(host) if c == "."]
+        rule = rule[2:]
+    elif rule.startswith("|"):
+        starts, rule = [0], rule[1:]
+    else:
+        starts = range(len(site) + 1)
+    ends = rule.endswith("|")
+    at = set(starts)
+    for c in rule.removesuffix("|"):
+        if c == "*":
+            at = set(range(min(at), len(site) + 1)) if at else at
+        elif c == "^":
+            at = {i + 1 for i in at if i < len(site) and not (site[i].isalnum() or site[i] in "_-.%")} | (at & {len(site)})
+        else:
+            at = {i + 1 for i in at if site[i : i + 1] == c}
+    return len(site) in at if ends else bool(at)
+
+
+@pytest.mark.parametrize("most_sent", [100_000, 0])
+def test_filter_lists_match_trying_every_rule(spark, most_sent):
+    rng = random.Random(4)
+    names = ["ads", "Ad", "shop", "news", "x1", "cdn-2", "a_b", "é"]
+
+    def some(joint, least, most):
+        return joint.join(rng.choices(names, k=rng.randint(least, most)))
+
+    sites = sorted({f"{some('.', 1, 3).lower()}.{rng.choice(['com', 'org'])}/{some('/', 0, 3)}" for _ in range(160)})
+    lines = {"||shop.com^"}
+    while len(lines) < 3000:
+        middle = rng.choice([f"{some('.', 1, 2)}.com", some("/", 1, 3), f"{some('.', 1, 1)}.org^{some('*', 1, 2)}", some("^", 2, 3), f"/{some('.', 1, 1)}/"])
+        lines.add(("@@" if rng.random() < 0.01 else "") + rng.choice(["||", "||", "|", "", "*"]) + middle + rng.choice(["^", "", "|", "*"]))
+    expected = []
+    for i, site in enumerate(sites):
+        found = [(r.startswith("@@"), len(r), r) for r in lines if fits(r, site)]
+        best = max(found, default=None)
+        expected.append((i, best and best[2], "block" if best and not best[0] else "allow"))
+    remarks = ["! a remark", "[list]", "", None, "  ", "site.com##.banner", "||com^$script", "*", "||"]
+    rules = url_rules.filter_rules(spark.createDataFrame([(r,) for r in [*lines, *remarks, "  ||shop.com^ "]], "value string"))
+    pages = spark.createDataFrame([(i, f"https://{s}?q=ads") for i, s in enumerate(sites)], "page_id long, url string")
+    got = url_rules.judge_urls(pages, rules, most_sent=most_sent).select("page_id", "rule", "verdict")
+    assert len({e[2] for e in expected}) == 2
+    assert sorted(map(tuple, got.collect())) == expected
+
+
+def test_place_rules_outrank_filter_lists(spark):
+    filters = url_rules.filter_rules(spark.createDataFrame([("@@||example.com^",), ("||good.com^",), ("@@||casino.org^",)], "value string"))
+    urls = ["http://example.com/en/a", "http://good.com/", "http://casino.org/", "http://good.org/"]
+    got = url_rules.judge_pages(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), PLACE_RULES, filters)
+    assert [(r.rule, r.verdict) for r in got.sort("page_id").collect()] == [("example.com/en/", "block"), ("com/", "allow"), (None, "allow"), (None, "allow")]
