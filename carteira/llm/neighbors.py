@@ -203,6 +203,7 @@ def link_vectors(
     ``component_id`` is the smallest id reachable by links, ``kept`` whether that is the
     vector's own. A vector that is NULL, zero, or holds a NULL or non-finite component has no
     links, nor does one without id or label. Vectors of different lengths aren't compared.
+    Rows that repeat an id are vectors like any others, so they count as links of each other.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vector"), F.col(label_col).alias("label"))
     plain = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.abs(x))

@@ -153,7 +153,8 @@ def pack_documents(
     """One row per piece: what :func:`cut_pieces` gives, with sequence_id and offset.
 
     Pieces fill each sequence from offset 0 without gaps. Rows that repeat an id are packed
-    like any others. The histogram has at most ``capacity`` rows, whatever the input.
+    like any others. Ids are whole numbers: a text id that isn't one fails the job. The
+    histogram has at most ``capacity`` rows, whatever the input.
     """
     pieces = materialize(cut_pieces(documents, tokenizer_path, capacity, end_id, id_col, text_col), "pieces")
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}

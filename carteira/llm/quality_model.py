@@ -158,7 +158,8 @@ def score_quality(
     """One row per document: doc_id and score, the chance (0 to 1) that its label would be 1.
 
     The model is learned from the texts of ``labelled`` that ``labels`` has a label for. NULL
-    and empty texts are scored like any other; without labels every score is 0.5.
+    and empty texts are scored like any other; without labels every score is 0.5. Of several
+    labels for one document the largest counts.
     """
     model = train(labelled, labels, id_col, text_col, label_col, sample_rows)
 
