@@ -1,11 +1,11 @@
 """Near-duplicate vectors with navigable small-world graphs.
 
-Vectors of one label are dealt into shards, and each shard gets a hierarchy of graphs in which
-a search walks from far to near. The graphs are built once and written with their shard; then
-every shard's vectors query every shard of their label. A search keeps a beam of the nearest
-vectors seen; it widens while the beam is full of matches. Where an audit finds that searches
-miss too much, the two shards are compared in full. What is found is verified in double precision. A task reports counts and, for the links, only its local groups, so a large
-group of near copies never becomes a list of pairs.
+Vectors of one label are dealt into shards. In each shard a task inserts the vectors one block
+after the other into a graph, and widens the beam of its searches until an audit finds what it
+planted there. Then every shard's vectors query their own graph and those of the label's other
+shards; a graph is sent once for several shards of queries. What is found is verified in double
+precision. A task reports counts and, for the links, only its local groups, so a large group of
+near copies never becomes a list of pairs.
 """
 
 from __future__ import annotations
@@ -21,161 +21,228 @@ from pyspark.sql import functions as F
 from carteira.llm.components import components
 from carteira.session import materialize
 
-NEAREST, LAYER_SHARE = 12, 16
+# Links of a vector to others, links back to it, and how much smaller each higher layer is.
+FORWARD, BACK, LAYER_SHARE = 10, 20, 8
+# A layer of this size is compared as a whole; that many of the best lead into the one below.
+TOP_LAYER, ENTRIES = 1024, 4
+# A beam of more than this share of the graph takes in all of it.
+WIDEST = 1 / 64
+# Queries searched at a time, and shards whose vectors are sent to a graph together.
+BLOCK, TOGETHER = 512, 8
+# Columns of a stored shard, and of the links found.
+STORED, LINKS = ["nodes", "counts", "vectors", "graph"], ["node", "links", "near"]
 
 
-def neighbour_lists(vectors: np.ndarray) -> np.ndarray:
-    """For every vector its nearest ones, and ever farther ones at growing ranks.
+def unit(values: np.ndarray) -> np.ndarray:
+    values = values / np.abs(values).max(axis=1, keepdims=True)
+    return values / np.linalg.norm(values, axis=1, keepdims=True)
 
-    The ranks grow by half each time, which gives links of every length and lets a greedy walk
-    reach any vector in few steps, also within a large group of near copies. The last columns
-    lead back: they hold vectors that have this one among their nearest, first those that are on
-    the fewest lists, so that a vector beside a large group can be reached from it. Free places
-    there hold the vector itself.
-    """
-    n = len(vectors)
-    ranks = list(range(min(NEAREST, n - 1)))
-    step = float(NEAREST)
-    while step < n - 1:
-        ranks.append(int(step))
-        step *= 1.5
-    lists = np.empty((n, len(ranks)), dtype=np.int32)
-    for start in range(0, n, 512):
-        rows = np.arange(start, min(start + 512, n))
-        near = vectors[rows] @ vectors.T
-        near[np.arange(len(rows)), rows] = np.inf
-        lists[rows] = np.argsort(-near, axis=1)[:, 1:][:, ranks]
-    nearest = lists[:, :NEAREST]
-    listed = np.bincount(nearest.ravel(), minlength=n)
-    source, rank = np.divmod(np.arange(nearest.size), max(1, nearest.shape[1]))
-    order = np.lexsort((rank, listed[source], nearest.ravel()))
-    target, source = nearest.ravel()[order], source[order]
-    place = np.arange(len(target)) - np.searchsorted(target, target)
-    back = np.repeat(np.arange(n, dtype=np.int32)[:, None], NEAREST, axis=1)
-    back[target[place < NEAREST], place[place < NEAREST]] = source[place < NEAREST]
-    return np.concatenate([lists, back], axis=1)
 
+def best_of(near: np.ndarray, count: int) -> np.ndarray:
+    """The columns of the ``count`` largest values of every row, in any order."""
+    if count >= near.shape[1]:
+        return np.broadcast_to(np.arange(near.shape[1]), near.shape)
+    return np.argpartition(-near, count - 1, axis=1)[:, :count]
 
-def build_layers(vectors: np.ndarray, seed: int = 0) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The layers of a hierarchy of graphs, the fullest first: members and their neighbour lists.
 
-    Each layer holds a sixteenth of the one before.
-    """
-    order = np.random.default_rng(seed).permutation(len(vectors))
-    layers, size = [], len(vectors)
-    while True:
-        members = np.sort(order[:size])
-        layers.append((members, neighbour_lists(vectors[members])))
-        if size <= 4 * LAYER_SHARE:
-            return layers
-        size //= LAYER_SHARE
+def spread_out(vectors: np.ndarray, ids: np.ndarray, near: np.ndarray) -> np.ndarray:
+    """Of every row's candidates, best first, the ``FORWARD`` to link to.
 
+    A candidate that is nearer to one already taken than to the row's own vector comes after all
+    others, so that links lead out of a group of near copies too.
+    """
+    around = vectors[ids]
+    between = around @ around.transpose(0, 2, 1)
+    taken = np.zeros(ids.shape, dtype=bool)
+    for place in range(ids.shape[1]):
+        nearest_taken = np.where(taken, between[:, place], -np.inf).max(axis=1)
+        taken[:, place] = near[:, place] > nearest_taken
+    order = np.argsort(~taken, axis=1, kind="stable")[:, :FORWARD]
+    return np.take_along_axis(ids, order, axis=1)
+
+
+class Graph:
+    """Unit vectors in random order, linked so that a search walks from far to near.
+
+    The layers above are the graph as it was when it held an eighth of the vectors, an eighth of
+    those, and so on. Each is a random sample, as the order is random. ``compared_in_full`` counts
+    the queries for which no beam was wide enough.
+    """
 
-class Graphs:
-    """Searches unit vectors by the layers that :func:`build_layers` made of them."""
-
-    def __init__(self, vectors: np.ndarray, layers: list[tuple[np.ndarray, np.ndarray]]):
-        self.vectors, self.layers = vectors, layers
+    def __init__(self, vectors: np.ndarray, layers: list[np.ndarray] | None = None, beam: int = 0):
+        self.vectors, self.layers, self.beam, self.compared_in_full = vectors, layers or [], beam, 0
+
+    @classmethod
+    def build(cls, vectors: np.ndarray, recall: float = 0.99, beam: int = 16, seed: int = 0) -> Graph:
+        """Inserts the vectors and finds the beam with which searches reach ``recall``."""
+        graph, n = cls(vectors, beam=beam), len(vectors)
+        sizes = [n]
+        while sizes[-1] > TOP_LAYER:
+            sizes.append(max(TOP_LAYER // 4, sizes[-1] // LAYER_SHARE))
+        if len(sizes) > 1:
+            forward = np.repeat(np.arange(n, dtype=np.int32)[:, None], FORWARD, axis=1)
+            size = 0
+            for layer in reversed(sizes):
+                while size < layer:
+                    block = np.arange(size, min(layer, max(2 * size, TOP_LAYER // 4), size + 2 * BLOCK))
+                    graph.insert(forward, block)
+                    size = block[-1] + 1
+                    graph.layers[-1:] = [with_links_back(forward[:size])]
+                if layer < n:
+                    graph.layers.append(graph.layers[-1])
+            # The first vectors were linked when most others weren't there yet.
+            graph.insert(forward, np.arange(n // 4))
+            graph.layers[-1] = with_links_back(forward)
+            while graph.beam <= n * WIDEST and not graph.audit(recall, seed):
+                graph.beam *= 2
+        return graph
+
+    def insert(self, forward: np.ndarray, block: np.ndarray) -> None:
+        """Links the block's vectors to near ones among those inserted before and among each other."""
+        queries = self.vectors[block]
+        among = queries @ queries.T
+        np.fill_diagonal(among, -np.inf)
+        columns = best_of(among, 2 * FORWARD)
+        ids, near = block[columns], np.take_along_axis(among, columns, axis=1)
+        if self.layers:
+            found, found_near = self.search(queries, 2 * FORWARD)
+            found_near = np.where(np.isin(found, block), -np.inf, found_near)
+            ids, near = np.concatenate([found, ids], axis=1), np.concatenate([found_near, near], axis=1)
+        order = np.argsort(-near, axis=1)[:, : 2 * FORWARD]
+        ids, near = np.take_along_axis(ids, order, axis=1), np.take_along_axis(near, order, axis=1)
+        for start in range(0, len(block), 128):
+            part = slice(start, start + 128)
+            chosen = spread_out(self.vectors, ids[part], near[part])
+            forward[block[part], : chosen.shape[1]] = chosen
+
+    def audit(self, recall: float, seed: int = 0, count: int = 512) -> bool:
+        """Whether searches find the vectors that planted queries were made from.
+
+        Each query is a stored vector turned by as much as near-duplicates may differ. The share
+        ``recall`` of vectors drawn at random must be found, and of those to which the fewest links
+        lead, all but five times as many as may be missed otherwise.
+        """
+        rng, n = np.random.default_rng(seed), len(self.vectors)
+        links = np.bincount(self.layers[-1].ravel(), minlength=n)
+
+        def found(planted: np.ndarray) -> float:
+            stored = self.vectors[planted]
+            aside = rng.normal(size=stored.shape).astype(np.float32)
+            aside -= np.einsum("ij,ij->i", aside, stored)[:, None] * stored
+            length = np.linalg.norm(aside, axis=1, keepdims=True)
+            queries = 0.98 * stored + np.float32(np.sqrt(1 - 0.98**2)) * aside / np.maximum(length, 1e-6)
+            ids, near = self.search(queries, self.beam)
+            # A beam full of vectors as near as the planted one is widened in a real search.
+            full = near[:, -1] >= np.einsum("ij,ij->i", queries, stored) - 1e-6
+            return ((ids == planted[:, None]).any(axis=1) | full).mean()
+
+        rare = np.argsort(links, kind="stable")[: count // 2]
+        return found(rng.integers(0, n, count)) >= recall and found(rare) >= 1 - 5 * (1 - recall)
 
     def search(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and similarities of the nearest vectors found for every query, best first."""
-        members, _ = self.layers[-1]
-        entry = members[np.argmax(queries @ self.vectors[members].T, axis=1)]
-        for depth in range(len(self.layers) - 2, -1, -1):
-            members, lists = self.layers[depth]
-            start = np.searchsorted(members, entry)
-            width = beam if depth == 0 else 1
-            found, near = self._walk(queries, self.vectors[members], lists, start, width)
-            entry = members[found[:, 0]]
-        if len(self.layers) == 1:
-            near = queries @ self.vectors.T
-            found = np.argsort(-near, axis=1)[:, :beam]
-            return found, np.take_along_axis(near, found, axis=1)
-        return found, near
-
-    @staticmethod
-    def _walk(queries, vectors, lists, start, width):
-        n, count = len(vectors), len(queries)
-        rows = np.arange(count)
-        width = min(width, n)
-        take = min(width, max(4, width // 12))
-        seen = np.zeros((count, n), dtype=bool)
-        seen[rows, start] = True
-        ids = np.zeros((count, width), dtype=np.int64)
-        near = np.full((count, width), -np.inf, dtype=np.float32)
-        done = np.ones((count, width), dtype=bool)
-        ids[:, 0], near[:, 0], done[:, 0] = start, np.einsum("ij,ij->i", queries, vectors[start]), False
-        active = rows
-        while len(active):
-            # The best vectors of each beam whose neighbours haven't been looked at.
-            rank = np.where(done[active], -np.inf, near[active])
-            best = np.argpartition(-rank, take - 1, axis=1)[:, :take]
-            fresh = np.isfinite(np.take_along_axis(rank, best, axis=1))
-            done[active[:, None], best] = True
-            around = lists[ids[active[:, None], best]].reshape(len(active), -1)
-            new = ~seen[active[:, None], around] & np.repeat(fresh, lists.shape[1], axis=1)
-            # One vector may be the neighbour of several: it counts once.
-            r, c = np.nonzero(new)
-            _, first = np.unique(r * n + around[r, c], return_index=True)
-            r, c = r[first], c[first]
-            seen[active[r], around[r, c]] = True
-            sims = np.full(around.shape, -np.inf, dtype=np.float32)
-            sims[r, c] = np.einsum("ij,ij->i", queries[active[r]], vectors[around[r, c]])
-            all_near = np.concatenate([near[active], sims], axis=1)
-            all_ids = np.concatenate([ids[active], around], axis=1)
-            all_done = np.concatenate([done[active], ~np.isfinite(sims)], axis=1)
-            keep = np.argpartition(-all_near, width - 1, axis=1)[:, :width]
-            near[active], ids[active], done[active] = (np.take_along_axis(x, keep, axis=1) for x in (all_near, all_ids, all_done))
-            active = active[~done[active].all(axis=1)]
+        parts = [self._search(queries[i : i + BLOCK], beam) for i in range(0, len(queries), BLOCK)]
+        return np.concatenate([ids for ids, _ in parts]), np.concatenate([near for _, near in parts])
+
+    def _search(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
+        top = len(self.layers[0])
+        near = queries @ self.vectors[:top].T
+        ids = best_of(near, beam if len(self.layers) == 1 else ENTRIES)
+        near = np.take_along_axis(near, ids, axis=1)
+        for depth, links in enumerate(self.layers[1:], 2):
+            ids, near = self._walk(queries, links, ids, near, beam if depth == len(self.layers) else ENTRIES)
         order = np.argsort(-near, axis=1)
         return np.take_along_axis(ids, order, axis=1), np.take_along_axis(near, order, axis=1)
 
-
-def exact_matches(vectors: np.ndarray, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs (query row, vector id) with a similarity of at least ``least``."""
-    rows, ids = [], []
-    for start in range(0, len(queries), 512):
-        r, c = np.nonzero(queries[start : start + 512] @ vectors.T >= least)
-        rows.append(r + start)
-        ids.append(c)
-    return np.concatenate(rows), np.concatenate(ids)
-
-
-def spread(rows: np.ndarray, count: int) -> np.ndarray:
-    """At most ``count`` of the rows, evenly spread."""
-    return rows[np.unique(np.linspace(0, len(rows) - 1, min(count, len(rows))).astype(int))]
+    def _walk(self, queries: np.ndarray, links: np.ndarray, start: np.ndarray, start_near: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Looks at the neighbours of the best vectors seen until none of the best ``width`` is new."""
+        width = max(min(width, len(links)), start.shape[1])
+        take = max(3, width // 8)
+        seen = np.zeros((len(queries), len(links)), dtype=np.int16)
+        np.put_along_axis(seen, start, -1, axis=1)
+        ids = np.zeros((len(queries), width), dtype=np.int32)
+        near = np.full((len(queries), width), -np.inf, dtype=np.float32)
+        fresh = np.zeros((len(queries), width), dtype=bool)
+        ids[:, : start.shape[1]], near[:, : start.shape[1]], fresh[:, : start.shape[1]] = start, start_near, True
+        active = np.arange(len(queries))
+        while len(active):
+            rank = np.where(fresh[active], near[active], -np.inf)
+            best = best_of(rank, take)
+            r, c = np.nonzero(np.isfinite(np.take_along_axis(rank, best, axis=1)))
+            c = best[r, c]
+            fresh[active[r], c] = False
+            around = links[ids[active[r], c]]
+            # A vector that several links lead to keeps the last mark and counts once.
+            owner = np.repeat(r, links.shape[1])
+            around = around.ravel()
+            mark = (np.arange(len(around)) % 32_749 + 1).astype(np.int16)
+            new = np.flatnonzero(seen[active[owner], around] == 0)
+            owner, around, mark = owner[new], around[new], mark[new]
+            seen[active[owner], around] = mark
+            last = seen[active[owner], around] == mark
+            owner, around = owner[last], around[last]
+            sims = np.einsum("ij,ij->i", queries[active[owner]], self.vectors[around])
+            better = sims > near[active].min(axis=1)[owner]
+            owner, around, sims = owner[better], around[better], sims[better]
+            counts = np.bincount(owner, minlength=len(active))
+            place = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+            more = int(counts.max())
+            if more:
+                new_near = np.full((len(active), more), -np.inf, dtype=np.float32)
+                new_ids = np.zeros((len(active), more), dtype=np.int32)
+                new_near[owner, place], new_ids[owner, place] = sims, around
+                all_near = np.concatenate([near[active], new_near], axis=1)
+                all_ids = np.concatenate([ids[active], new_ids], axis=1)
+                all_fresh = np.concatenate([fresh[active], np.isfinite(new_near)], axis=1)
+                keep = best_of(all_near, width)
+                near[active], ids[active], fresh[active] = (np.take_along_axis(x, keep, axis=1) for x in (all_near, all_ids, all_fresh))
+            active = active[fresh[active].any(axis=1)]
+        return ids, near
+
+
+def with_links_back(forward: np.ndarray) -> np.ndarray:
+    """The lists with columns that lead back: vectors that link to this one, first those to which
+    the fewest links lead, so that one beside a large group can be reached. Free places hold the
+    vector itself."""
+    n = len(forward)
+    linked = np.bincount(forward.ravel(), minlength=n)
+    source, rank = np.divmod(np.arange(forward.size), forward.shape[1])
+    order = np.lexsort((rank, linked[source], forward.ravel()))
+    target, source = forward.ravel()[order], source[order]
+    place = np.arange(len(target)) - np.searchsorted(target, target)
+    back = np.repeat(np.arange(n, dtype=np.int32)[:, None], BACK, axis=1)
+    back[target[place < BACK], place[place < BACK]] = source[place < BACK]
+    return np.concatenate([forward, back], axis=1)
 
 
-def matches(graphs: Graphs, queries: np.ndarray, least: float, recall: float, audit: int = 64, beam: int = 24) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query row, vector id) with a cosine of at least ``least``.
+def matches(graph: Graph, stored: np.ndarray, queries: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs (query row, vector id) with a cosine of at least ``least``, some at a time.
 
-    Beams widen for queries whose beam is full of matches. Then ``audit`` queries of all, and as
-    many of those without a match, are compared with every vector. Each counts by itself: its
-    nearest vector, match or not, and the share ``recall`` of its matches must have been found.
-    If fewer than ``recall`` of them pass, all queries are compared with every vector.
+    ``stored`` are the graph's vectors in double precision, as ``queries`` are. A beam full of
+    matches may have missed some, so it widens. One that would hold a large part of the graph
+    takes in all of it: either the query has that many matches, or the audit asked for it.
     """
-    loose = least - 1e-5  # single precision; the caller verifies
-    left, width, rows, ids = np.arange(len(queries)), beam, [], []
-    best, count = np.empty(len(queries), dtype=np.float32), np.zeros(len(queries), dtype=np.int64)
-    while len(left):
-        step, full = min(max(1, (1 << 22) // max(width, 64)), 1024), []
-        for start in range(0, len(left), step):
-            part = left[start : start + step]
-            found, near = graphs.search(queries[part], width)
-            more = (near[:, -1] >= loose) & (found.shape[1] < len(graphs.vectors))
-            hits = (near >= loose) & ~more[:, None]
-            r, c = np.nonzero(hits)
-            best[part], count[part] = near[:, 0], hits.sum(axis=1)
-            rows.append(part[r])
-            ids.append(found[r, c])
+    single, loose = queries.astype(np.float32), least - 1e-5
+    left, width = np.arange(len(queries)), graph.beam
+    while len(left) and len(graph.layers) > 1 and width <= len(stored) * WIDEST:
+        full = []
+        for start in range(0, len(left), BLOCK):
+            part = left[start : start + BLOCK]
+            found, near = graph.search(single[part], width)
+            more = near[:, -1] >= loose
+            r, c = np.nonzero((near >= loose) & ~more[:, None])
+            rows, ids = part[r], found[r, c]
+            for i in range(0, len(rows), 16_384):
+                a, b = rows[i : i + 16_384], ids[i : i + 16_384]
+                right = np.einsum("ij,ij->i", queries[a], stored[b]) >= least
+                yield a[right], b[right]
             full.append(part[more])
         left, width = np.concatenate(full), width * 4
-    checked = np.union1d(spread(np.arange(len(queries)), audit), spread(np.flatnonzero(count == 0), audit))
-    truth = queries[checked] @ graphs.vectors.T
-    passed = (best[checked] >= truth.max(axis=1) - 1e-5) & (count[checked] >= recall * (truth >= loose).sum(axis=1))
-    if passed.mean() < recall:
-        return exact_matches(graphs.vectors, queries, loose)
-    return np.concatenate(rows), np.concatenate(ids)
+    graph.compared_in_full += len(left)
+    for start in range(0, len(left), BLOCK):
+        part = left[start : start + BLOCK]
+        r, c = np.nonzero(queries[part] @ stored.T >= least)
+        yield part[r], c
 
 
 def local_groups(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -193,9 +260,40 @@ def local_groups(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         group = new
 
 
+class Shard:
+    """The distinct vectors of a shard: their least ids, how many rows have each, and unit vectors."""
+
+    def __init__(self, nodes: bytes, counts: bytes, vectors: bytes, kind: str):
+        self.nodes, self.counts = np.frombuffer(nodes, "<i8"), np.frombuffer(counts, "<i8")
+        self.vectors = unit(np.frombuffer(vectors, kind).reshape(len(self.nodes), -1).astype("<f8"))
+
+    def links(self, graph: Graph, queries: Shard, least: float) -> pd.DataFrame:
+        """The links of ``queries`` with this shard: (node, links, near).
+
+        Each node has one row with the number of its links, and one that names the smallest node
+        of its group among these links. Within one shard each vector counts what its own search finds.
+        """
+        asked, answered = np.zeros(len(queries.nodes), np.int64), np.zeros(len(self.nodes), np.int64)
+        stars = [(np.empty(0, np.int64), np.empty(0, np.int64))]
+        for a, b in matches(graph, self.vectors, queries.vectors, least):
+            other = queries.nodes[a] != self.nodes[b]
+            a, b = a[other], b[other]
+            asked += np.bincount(a, self.counts[b], len(asked)).astype(np.int64)
+            if queries is not self:
+                answered += np.bincount(b, queries.counts[a], len(answered)).astype(np.int64)
+            stars.append(local_groups(queries.nodes[a], self.nodes[b]))
+        members, groups = local_groups(*(np.concatenate(side) for side in zip(*stars)))
+        nodes, links = np.concatenate([queries.nodes, self.nodes]), np.concatenate([asked, answered])
+        nodes, links = nodes[links > 0], links[links > 0]
+        return pd.DataFrame({
+            "node": np.concatenate([nodes, members]), "links": np.concatenate([links, np.zeros(len(members), np.int64)]),
+            "near": np.concatenate([nodes, groups]),
+        })
+
+
 def link_vectors(
     vectors: DataFrame, least: float = 0.98, recall: float = 0.99, id_col: str = "vec_id", vector_col: str = "embedding",
-    label_col: str = "label", shard_rows: int = 4000,
+    label_col: str = "label", shard_rows: int = 10_000,
 ) -> DataFrame:
     """One row per vector: vec_id, n_links, component_id and kept.
 
@@ -205,69 +303,86 @@ def link_vectors(
     links, nor does one without id or label. Vectors of different lengths aren't compared.
     Rows that repeat an id are vectors like any others, so they count as links of each other.
     """
-    rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vector"), F.col(label_col).alias("label"))
-    plain = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.abs(x))
-    usable = rows.where("vec_id is not null and label is not null").where(
-        (plain > 0) & (plain < float("inf")) & ~F.isnan(plain)
+    single = vectors.schema[vector_col].dataType.simpleString() == "array<float>"
+    kind, vector = ("<f4", F.col(vector_col)) if single else ("<f8", F.col(vector_col).cast("array<double>"))
+    rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"), vector.alias("vector"), F.col(label_col).alias("label"))
+    size = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.abs(x.cast("double")))
+    usable = F.coalesce((size > 0) & (size < float("inf")) & ~F.isnan(size) & F.expr("vec_id is not null and label is not null"), F.lit(False))
+    # Equal vectors are one node with a count. Two hashes stand for a vector where only ids are needed.
+    keys = [F.xxhash64("vector").alias("key"), F.xxhash64(F.lit(1), "vector").alias("key2")]
+    group = ["label", "length", "shard"]
+    shards = materialize(
+        rows.where(usable).groupBy("label", F.size("vector").alias("length"))
+        .agg(F.ceil(F.approx_count_distinct(keys[0]) / shard_rows).cast("int").alias("shards")), "shard-counts",
     )
-    # Equal vectors are one node with a count.
-    copies = materialize(
-        usable.groupBy("label", "vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "distinct-vectors"
+    total = shards.agg(F.sum("shards")).first()[0] or 1
+    distinct = (
+        rows.where(usable).withColumn("length", F.size("vector")).join(shards, ["label", "length"])
+        .withColumn("shard", F.pmod(keys[0], "shards").cast("int"))
+        .groupBy(*group, "shards", "vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     )
-    kind = [F.col("label"), F.size("vector").alias("length")]
-    shards = copies.groupBy(*kind).agg(F.ceil(F.count("*") / shard_rows).alias("shards"))
-    dealt = copies.select("*", kind[1]).join(shards, ["label", "length"]).withColumn("shard", F.pmod(F.xxhash64("node"), F.col("shards")))
-
-    def unit(values: np.ndarray) -> np.ndarray:
-        values = values / np.abs(values).max(axis=1, keepdims=True)
-        return values / np.linalg.norm(values, axis=1, keepdims=True)
-
-    def block(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values("node")
-        vectors = unit(np.stack(frame["vector"].to_list()).astype("<f8"))
-        return pd.DataFrame({
-            "label": frame["label"].iloc[:1], "length": frame["length"].iloc[:1],
-            "nodes": [frame["node"].to_numpy("<i8").tobytes()], "counts": [frame["copies"].to_numpy("<i8").tobytes()],
-            "vectors": [vectors.tobytes()], "layers": [pickle.dumps(build_layers(vectors.astype(np.float32)))],
-        })
 
-    label_type = rows.schema["label"].dataType.simpleString()
-    blocks = materialize(
-        dealt.select("label", "length", "shard", "node", "copies", "vector").groupBy("label", "length", "shard")
-        .applyInPandas(block, f"label {label_type}, length int, nodes binary, counts binary, vectors binary, layers binary"),
+    def build(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values("node").sample(frac=1, random_state=0)
+        first = frame.iloc[0]
+        stored = [frame["node"].to_numpy("<i8").tobytes(), frame["copies"].to_numpy("<i8").tobytes(), np.stack(frame["vector"].to_list()).astype(kind).tobytes()]
+        shard = Shard(*stored, kind)
+        graph = Graph.build(shard.vectors.astype(np.float32), recall)
+        links = shard.links(graph, shard, least)
+        # The graph is only of use to other shards.
+        if first["shards"] > 1:
+            own = pd.DataFrame([[*first[[*group, "shards"]], *stored, pickle.dumps((graph.layers, graph.beam))]], columns=[*group, "shards", *STORED])
+            links = pd.concat([own, links])
+        return links.reindex(columns=[*group, "shards", *STORED, *LINKS]).astype({c: "Int64" for c in ["length", "shard", "shards", *LINKS]})
+
+    label = f"label {rows.schema['label'].dataType.simpleString()}"
+    tasks = min(4 * total, 10_000)
+    built = materialize(
+        distinct.repartition(tasks, *group).groupBy(*group).applyInPandas(
+            build, f"{label}, length int, shard int, shards int, nodes binary, counts binary, vectors binary, graph binary, node long, links long, near long"
+        ),
         "vector-shards",
     )
-
-    def query(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples(index=False):
-                queries, stored = (np.frombuffer(x, "<f8").reshape(-1, row.length) for x in (row.vectors, row.shard_vectors))
-                asked, nodes, counts = (np.frombuffer(x, "<i8") for x in (row.nodes, row.shard_nodes, row.shard_counts))
-                a, b = matches(Graphs(stored.astype(np.float32), pickle.loads(row.shard_layers)), queries.astype(np.float32), least, recall)
-                right = np.concatenate([
-                    np.einsum("ij,ij->i", queries[a[i : i + 100_000]], stored[b[i : i + 100_000]]) >= least for i in range(0, len(a), 100_000)
-                ] or [np.empty(0, dtype=bool)]) & (asked[a] != nodes[b])
-                a, b = a[right], b[right]
-                links = np.bincount(a, counts[b], len(asked)).astype(np.int64)
-                members, groups = local_groups(asked[a], nodes[b])
-                yield pd.DataFrame({
-                    "node": np.concatenate([asked[links > 0], members]),
-                    "links": np.concatenate([links[links > 0], np.zeros(len(members), np.int64)]),
-                    "near": np.concatenate([asked[links > 0], groups]),
-                })
-
-    stored = blocks.select("label", "length", *[F.col(c).alias(f"shard_{c}") for c in ("nodes", "counts", "vectors", "layers")])
-    sizes = blocks.count()
-    meetings = blocks.drop("counts", "layers").join(stored, ["label", "length"]).repartition(max(1, min(4 * sizes, 10_000)), F.xxhash64("nodes", "shard_nodes"))
-    found = materialize(meetings.mapInPandas(query, "node long, links long, near long"), "vector-links")
+    found = built.where("node is not null").select(*LINKS)
+    if not shards.where("shards > 1").isEmpty():
+        found = found.unionByName(materialize(links_across(built.where("nodes is not null"), kind, least, tasks), "vector-links"))
     groups = components(found.select(F.col("node").alias("a"), F.col("near").alias("b")))
-    links = found.groupBy("node").agg(F.sum("links").alias("links"))
+    ids = rows.where(usable).select("vec_id", "label", *keys)
     known = (
-        copies.join(links, "node", "left").join(groups.withColumnRenamed("node", "_node"), F.col("node") == F.col("_node"), "left")
-        .select("label", "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "node").alias("component_id"))
+        ids.groupBy("label", "key", "key2").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+        .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left").join(groups, "node", "left")
+        .select("label", "key", "key2", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "node").alias("component_id"))
     )
-    linked = usable.join(known, ["label", "vector"]).select("vec_id", "n_links", "component_id")
-    alone = rows.where(~F.coalesce((plain > 0) & (plain < float("inf")) & ~F.isnan(plain) & F.expr("vec_id is not null and label is not null"), F.lit(False)))
-    return linked.unionByName(alone.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))).withColumn(
-        "kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True))
+    linked = ids.join(known, ["label", "key", "key2"]).select("vec_id", "n_links", "component_id")
+    alone = rows.where(~usable).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    return linked.unionByName(alone).withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
+
+
+def links_across(blocks: DataFrame, kind: str, least: float, tasks: int) -> DataFrame:
+    """The links between different shards of a label.
+
+    Each pair of shards meets once: the vectors of the lower one query the graph of the other.
+    """
+    meeting = ["label", "length", "target", "part"]
+    part = F.floor(F.col("shard") / TOGETHER).cast("int")
+    asked = blocks.where("shard > 0").select(
+        "label", "length", F.col("shard").alias("target"),
+        F.explode(F.sequence(F.lit(0), F.floor((F.col("shard") - 1) / TOGETHER).cast("int"))).alias("part"), *STORED,
+    )
+    asking = blocks.where("shard < shards - 1").select(
+        "label", "length", F.explode(F.expr("sequence(shard + 1, shards - 1)")).alias("target"), part.alias("part"),
+        "nodes", "counts", "vectors", F.lit(None).cast("binary").alias("graph"),
     )
+
+    def meet(frame: pd.DataFrame) -> pd.DataFrame:
+        known = frame["graph"].notna()
+        if not known.any():
+            return pd.DataFrame({c: pd.Series(dtype="int64") for c in LINKS})
+        target = frame[known].iloc[0]
+        shard = Shard(target["nodes"], target["counts"], target["vectors"], kind)
+        graph = Graph(shard.vectors.astype(np.float32), *pickle.loads(target["graph"]))
+        return pd.concat([
+            shard.links(graph, Shard(row.nodes, row.counts, row.vectors, kind), least) for row in frame[~known].itertuples()
+        ] or [pd.DataFrame({c: pd.Series(dtype="int64") for c in LINKS})])
+
+    return asked.unionByName(asking).repartition(min(4 * tasks, 10_000), *meeting).groupBy(*meeting).applyInPandas(meet, "node long, links long, near long")
