@@ -58,8 +58,8 @@ def test_random_and_clustered_vectors_are_found_by_walking():
 def test_wider_beams_mend_a_failed_audit():
     rng = np.random.default_rng(6)
     # Groups so tight that a narrow beam stops at another member.
-    stored = rng.normal(size=(100, 48))[rng.integers(0, 100, 6000)] + rng.normal(size=(6000, 48)) * 0.18
-    queries = stored[:2000] + rng.normal(size=(2000, 48)) * 0.1
+    stored = rng.normal(size=(15, 96))[rng.integers(0, 15, 6000)] + rng.normal(size=(6000, 96)) * 0.22
+    queries = stored[:2000] + rng.normal(size=(2000, 96)) * 0.19
     narrow, _ = search(stored, queries, beam=4, recall=0)
     recall, graph = search(stored, queries, beam=4)
     assert narrow < 0.99 <= recall
