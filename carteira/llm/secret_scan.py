@@ -123,16 +123,18 @@ def live_candidates(found: DataFrame, max_owners: int = 2) -> DataFrame:
     return places.join(shared, "value", "left_anti").groupBy("key").agg(F.collect_list("span").alias("live"))
 
 
-def with_secrets(documents: DataFrame, id_col: str, text_col: str, owner_col: str, limits: dict) -> tuple[DataFrame, DataFrame]:
-    """The written table (doc_id, key, _base, _candidates) and the live candidates per text key."""
-    rows = documents.select(
-        F.col(id_col).alias("doc_id"), F.col(owner_col).alias("owner"), F.col(text_col).alias("text")
-    )
-    found = materialize(
-        find_spans(rows).select("doc_id", "owner", text_key(F.col("text")).alias("key"), "_base", "_candidates"),
-        "secret-spans",
-    )
-    return found, live_candidates(found, **limits)
+def with_spans(documents: DataFrame, id_col: str, text_col: str, owner_col: str, limits: dict, *kept: Column) -> DataFrame:
+    """One row (doc_id, _base, spans and the columns ``kept``) per document.
+
+    Each text is scanned once; the spans are written before the owners are counted. Only
+    documents that hold key-like strings are joined with the corpus-wide counts.
+    """
+    rows = documents.select(F.col(id_col).alias("doc_id"), F.col(owner_col).alias("owner"), F.col(text_col).alias("text"), *kept)
+    found = materialize(find_spans(rows).withColumn("key", text_key(F.col("text"))).drop("text"), "secret-spans")
+    few = found.where(F.size("_candidates") > 0).join(live_candidates(found, **limits), "key", "left")
+    none = found.where(F.size("_candidates") == 0).withColumn("live", F.lit(None).cast(SPAN))
+    spans = F.array_sort(F.concat("_base", F.coalesce("live", F.array().cast(SPAN))))
+    return none.unionByName(few).withColumn("spans", spans).drop("owner", "key", "_candidates", "live")
 
 
 def secret_report(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source", **limits) -> DataFrame:
@@ -142,17 +144,13 @@ def secret_report(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     digest of them; ``spans`` adds the key-like strings that few owners have. A NULL or empty
     text has none. A document's source counts as its owner.
     """
-    found, live = with_secrets(documents, id_col, text_col, owner_col, limits)
-    few = found.where(F.size("_candidates") > 0).join(live, "key", "left")
-    none = found.where(F.size("_candidates") == 0).withColumn("live", F.lit(None).cast(SPAN))
 
     def count(rank: int) -> Column:
         return F.size(F.filter("_base", lambda s: s["rank"] == rank)).cast("long")
 
-    spans = F.array_sort(F.concat("_base", F.coalesce("live", F.array().cast(SPAN))))
-    return none.unionByName(few).select(
+    return with_spans(documents, id_col, text_col, owner_col, limits).select(
         "doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
-        F.sha2(joined(F.col("_base")), 256).alias("base_sha256"), joined(spans).alias("spans"),
+        F.sha2(joined(F.col("_base")), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"),
     )
 
 
@@ -192,17 +190,13 @@ def mask_secrets(
 ) -> DataFrame:
     """All documents, with every reported span replaced in the text; columns as they came.
 
-    ``length_col``, where the input has it, is set to the new length. Only documents that hold
-    key-like strings are joined with the corpus-wide counts; the others never leave their task.
+    ``length_col``, where the input has it, is set to the new length.
     """
-    _, live = with_secrets(documents, id_col, text_col, owner_col, limits)
-    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"), F.col(f"`{text_col}`").alias("text"))
-    key_like = F.coalesce(F.col("text"), F.lit("")).rlike(KEY_LIKE)
-    few = rows.where(key_like).withColumn("key", text_key(F.col("text"))).join(live, "key", "left").drop("key")
-    spotted = find_spans(rows.where(~key_like).withColumn("live", F.lit(None).cast(SPAN)).unionByName(few)).select(
-        "row", "text", F.array_sort(F.concat("_base", F.coalesce("live", F.array().cast(SPAN)))).alias("spans")
+    row = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row")
+    text = F.col("row")[text_col]
+    masked = with_spans(documents, id_col, text_col, owner_col, limits, row).select(
+        "row", F.when(F.size("spans") == 0, text).otherwise(mask(text, F.col("spans"), replacement)).alias("text")
     )
-    masked = spotted.select("row", F.when(F.size("spans") == 0, F.col("text")).otherwise(mask(F.col("text"), F.col("spans"), replacement)).alias("text"))
     changed = {text_col: F.col("text")}
     if length_col in documents.columns:
         changed[length_col] = F.length("text").cast(documents.schema[length_col].dataType)
