@@ -17,7 +17,7 @@ that fit in memory:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -112,7 +112,7 @@ def earlier_runs(hashes: np.ndarray, lengths: np.ndarray, doc_ids: np.ndarray, d
     return np.split(first[node] < owner, ends[:-1])
 
 
-def _rows(ids: pd.Series, found: list[tuple[np.ndarray, np.ndarray]]) -> pd.DataFrame:
+def _rows(ids: pd.Series, found: Iterable[tuple[np.ndarray, np.ndarray]]) -> pd.DataFrame:
     """Rows (doc_id, prefix, stretch), each stretch once for a document."""
     kept = []
     for prefix, key in found:
@@ -125,6 +125,17 @@ def _rows(ids: pd.Series, found: list[tuple[np.ndarray, np.ndarray]]) -> pd.Data
     })
 
 
+def stretch_rows(batch: pd.DataFrame, depth: int, short: int) -> pd.DataFrame:
+    """The stretches of all texts of ``batch``. The words and hashes of a text take many times its
+    size, so they are let go before the next text is cut."""
+
+    def found(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
+        stretches = Stretches(text, depth, short)
+        return stretches.prefix, stretches.key
+
+    return _rows(batch["doc_id"], map(found, batch["text"]))
+
+
 def fold_copies(places: DataFrame) -> DataFrame:
     """Each distinct stretch with the first and the last document that has it."""
     return places.groupBy("prefix", "stretch").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
@@ -139,8 +150,7 @@ def find_repeats(documents: DataFrame, depth: int, short: int, group_rows: int)
 
     def all_stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = [Stretches(t, depth, short) for t in batch["text"]]
-            yield _rows(batch["doc_id"], [(t.prefix, t.key) for t in texts])
+            yield stretch_rows(batch, depth, short)
 
     def single_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -1,7 +1,9 @@
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from carteira.llm import repeats
@@ -55,3 +57,16 @@ def test_subtrees_match_a_comparison_of_all_runs(depth):
     got = repeats.earlier_runs(np.array(sum(stretches, []), np.uint64), np.array([len(s) for s in stretches]), np.array(ids), depth)
     expected = [[first[tuple(s[k : k + depth])] < i for k in range(len(s) - depth + 1)] for i, s in zip(ids, stretches)]
     assert [g.tolist() for g in got] == expected
+
+
+def test_texts_of_a_batch_are_cut_one_at_a_time():
+    numbers = np.random.default_rng(5).integers(0, 99_999, (500, 300))  # words made up for the test
+    batch = pd.DataFrame({"doc_id": range(500), "text": [" ".join(map(str, row)).encode() for row in numbers]})
+    tracemalloc.start()
+    try:
+        found = repeats.stretch_rows(batch, 50, 12)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert set(found["doc_id"]) == set(range(500))
+    assert peak < 2 * batch["text"].str.len().sum()
