@@ -100,18 +100,21 @@ def default_before_loss(claims: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
-def default_streaks(payments: DataFrame) -> DataFrame:
+def default_streaks(payments: DataFrame, task_rows: int = 500_000) -> DataFrame:
     """Longest and current run of consecutive defaulted instalments per policy that has any.
 
     Instalments are ordered by due date, then id. The runs within one day are summed up first: one
     that touches neither end of the day is complete, the others may go on in the days beside it.
+    Ordering takes much more memory than the rows do, so they are dealt to as many tasks as give
+    each about ``task_rows`` instalments, however many there are.
     """
+    tasks = max(16, -(-payments.count() // task_rows))
     defaulted = F.coalesce(C.is_label("status", schemas.PAYMENT_DEFAULTED), F.lit(False))
     day = Window.partitionBy("policy_id", "due_date")
     rows = (
-        payments.repartition("policy_id", "due_date")  # serves the two windows and both groupings below
+        payments.select("policy_id", "due_date", "payment_id", defaulted.alias("defaulted"))
+        .repartition(tasks, "policy_id", "due_date")  # serves the two windows and both groupings below
         .dropDuplicates(["policy_id", "due_date", "payment_id"])
-        .select("policy_id", "due_date", "payment_id", defaulted.alias("defaulted"))
     )
     ended = F.when(~F.col("defaulted"), F.lit(1)).otherwise(F.lit(0))
     runs = (
@@ -124,7 +127,7 @@ def default_streaks(payments: DataFrame) -> DataFrame:
         F.max(F.when(F.col("run") == 0, F.col("length"))).alias("head"),
         F.max(F.when(F.col("run") == F.col("ends"), F.col("length"))).alias("tail"),
         F.max(F.when(~touches, F.col("length"))).alias("inner"),
-    )
+    ).repartition(tasks, "policy_id")
     before = F.coalesce(F.sum("ends").over(Window.partitionBy("policy_id").orderBy("due_date").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     total = F.sum("ends").over(Window.partitionBy("policy_id"))
 

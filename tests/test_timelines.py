@@ -94,6 +94,13 @@ def test_streaks_run_over_days_and_break_within_them(spark):
     assert timelines.default_streaks(table)._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
 
 
+def test_streaks_take_more_tasks_for_more_instalments(spark):
+    table = payments(spark, *[(i, i % 30, "2021-01-01", "Inadimplente") for i in range(120)])
+    found = timelines.default_streaks(table, task_rows=3)
+    assert rows(found) == [(i, 4, day("2021-01-01"), day("2021-01-01"), 4) for i in range(30)]
+    assert found.rdd.getNumPartitions() == 40
+
+
 def test_survival_counts_running_policies_while_they_are_watched(spark):
     table = policies(
         spark, (1, 1, "Auto", "2021-01-01", "2021-02-20"), (2, 1, "Auto", "2021-01-01", None), (3, 1, "Auto", "2021-06-01", "2022-06-01"),
